@@ -11,14 +11,16 @@ from curbside.sources.tables import (PICKUP_COUNT_MESSAGES, PICKUP_SUM_MESSAGES,
 from curbside.sources.topics import FileTopics
 
 
-def data_topics(data_dir: str, root: str | None = None) -> FileTopics:
-    """The four topics as recorded in a data folder; new topics go to ``root``."""
-    return FileTopics({
-        FHV_TOPIC: table_path(data_dir, TRIP_MESSAGES),
-        GREEN_TOPIC: table_path(data_dir, TRIP_MESSAGES),
-        COUNTS_TOPIC: table_path(data_dir, PICKUP_COUNT_MESSAGES),
-        SUMS_TOPIC: table_path(data_dir, PICKUP_SUM_MESSAGES),
-    }, root=root)
+def data_topics(data_dir: str, root: str | None = None,
+                topics=(FHV_TOPIC, GREEN_TOPIC, COUNTS_TOPIC, SUMS_TOPIC)) -> FileTopics:
+    """Topics as recorded in a data folder; records written go under ``root``.
+
+    Only ``topics`` are read from the data folder; others are read from
+    ``root``, where a pipeline's own stages write them.
+    """
+    tables = {FHV_TOPIC: TRIP_MESSAGES, GREEN_TOPIC: TRIP_MESSAGES,
+              COUNTS_TOPIC: PICKUP_COUNT_MESSAGES, SUMS_TOPIC: PICKUP_SUM_MESSAGES}
+    return FileTopics({t: table_path(data_dir, tables[t]) for t in topics}, root=root)
 
 
 def trip_records(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS) -> DataFrame:

@@ -138,3 +138,15 @@ def jdbc_totals_export(spark: SparkSession, data_dir: str, url: str, table: str,
     """Replace a database table with the totals per location and read it back."""
     replace_table(location_totals(spark, data_dir), url, table, properties)
     return read_jdbc_table(spark, url, table, properties)
+
+DECODED_WINDOW_SUMS_SQL = f"""WITH {_decoded_results_sql('pickup_sum_messages')}
+SELECT pickup_location_id, pickup_count,
+       CASE WHEN json_type(j, '$.window_start') = 'VARCHAR'
+             AND regexp_full_match(j ->> '$.window_start',
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(replace(j ->> '$.window_start', 'T', ' ') AS TIMESTAMP) END AS window_start,
+       CASE WHEN json_type(j, '$.window_end') = 'VARCHAR'
+             AND regexp_full_match(j ->> '$.window_end',
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(replace(j ->> '$.window_end', 'T', ' ') AS TIMESTAMP) END AS window_end
+FROM decoded"""

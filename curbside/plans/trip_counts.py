@@ -233,3 +233,7 @@ def sql_popularity_10m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly decoded 10-minute counts; evaluation fails on a rejected message."""
     trips = decoding.strict_trip_arrivals(trip_records(spark, data_dir))
     return popularity.window_counts(trips, "arrival_ts", "10 minutes")
+
+
+TRIP_TOTALS_PER_LOCATION_SQL = f"""WITH {DECODED_TRIPS_SQL}
+SELECT pickup_location_id, count(*) AS total_pickup_count FROM decoded GROUP BY ALL"""

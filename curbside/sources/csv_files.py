@@ -2,35 +2,60 @@
 
 Fields are read by an explicit all-text schema (nothing is inferred).  An
 empty field reads as ``''`` and a field missing from the end of a short line
-as NULL, so the raw text reaches the cleaning rules unchanged.  Gzip files
-cannot be split, so a large feed should arrive as many files: each file is
-one task, and Spark reads them in parallel.
+as NULL, so the raw text reaches the cleaning rules unchanged.
+
+Spark's CSV parser gives NULL for both an unquoted empty field and a missing
+one, but it flags short lines in a corrupt-record column.  A NULL field of a
+complete line is therefore an empty field; on a flagged line the fields
+present are counted (commas outside quotes) and only those beyond the count
+stay NULL.  The count runs only on the rare flagged lines.
+
+Gzip files cannot be split, so a large feed should arrive as many files:
+each file is one task, and Spark reads them in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A null marker no CSV field holds, so that an empty field stays ''.
-_NO_NULL_TEXT = "\u0000"
+_CORRUPT = "_corrupt_record"
+# A comma outside double quotes: a field separator.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _options() -> dict[str, str]:
     return {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-            "nullValue": _NO_NULL_TEXT, "emptyValue": "", "mode": "PERMISSIVE",
-            "multiLine": "false", "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "enforceSchema": "true"}
+            "emptyValue": "", "mode": "PERMISSIVE", "multiLine": "false",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "enforceSchema": "true", "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def _with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
+    corrupt = F.col(_CORRUPT)
+    present = F.size(F.split(corrupt, _SEPARATOR, -1))
+    cols = []
+    for i, f in enumerate(schema.fields):
+        c = F.col(f.name)
+        field_present = corrupt.isNull() | (present > F.lit(i))
+        cols.append(F.when(c.isNull() & field_present, F.lit("")).otherwise(c).alias(f.name))
+    return df.select(*cols)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_options()).csv(path)
+    raw = spark.read.schema(_with_corrupt(schema)).options(**_options()).csv(path)
+    return _restore_empty(raw, schema)
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Files arriving in a folder, each read once (tracked by the checkpoint)."""
-    reader = spark.readStream.schema(schema).options(**_options())
+    reader = spark.readStream.schema(_with_corrupt(schema)).options(**_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path), schema)

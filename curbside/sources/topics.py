@@ -14,13 +14,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.schemas import TOPIC_RECORD_SCHEMA
 from curbside.sources import fs
 
-_NO_TOPIC = T.StructType([f for f in TOPIC_RECORD_SCHEMA.fields if f.name != "topic"])
 
 
 def as_records(df: DataFrame, topic: str, value: Column, timestamp: Column) -> DataFrame:
@@ -63,13 +61,20 @@ class FileTopics(TopicStore):
     def __init__(self, locations: dict[str, str] | None = None, root: str | None = None):
         self.locations = dict(locations or {})
         self.root = root.rstrip("/") if root else None
-        self._partitioned: set[str] = set()
 
     def location(self, topic: str) -> str:
+        """Where a topic is read from: its mapped location, else its own folder."""
         if topic in self.locations:
             return self.locations[topic]
+        return self.write_location(topic)
+
+    def write_location(self, topic: str) -> str:
+        """Where new records of a topic go: always a folder under ``root``.
+
+        Mapped locations (recorded input tables) are only ever read.
+        """
         if self.root is None:
-            raise KeyError(f"no location for topic {topic!r}")
+            raise KeyError(f"no folder to write topic {topic!r} to")
         return f"{self.root}/{topic}"
 
     def _by_location(self, topics: Iterable[str]) -> dict[str, list[str]]:
@@ -79,16 +84,11 @@ class FileTopics(TopicStore):
         return grouped
 
     def read(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
-        parts = []
-        for loc, names in self._by_location(topics).items():
-            if names[0] in self._partitioned:
-                # A topic=<name> part of a folder written by write_all.
-                part = (spark.read.schema(_NO_TOPIC)
-                        .parquet(loc).withColumn("topic", F.lit(names[0])))
-                parts.append(part.select(*TOPIC_RECORD_SCHEMA.fieldNames()))
-            else:
-                parts.append(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(loc)
-                             .where(F.col("topic").isin(names)))
+        # A location is a record table, or a folder partitioned by topic; in
+        # both cases the topic column is there to filter on (and to prune by).
+        parts = [spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(loc)
+                 .where(F.col("topic").isin(names))
+                 for loc, names in self._by_location(topics).items()]
         return _union_all(parts)
 
     def read_stream(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
@@ -100,7 +100,7 @@ class FileTopics(TopicStore):
         return _union_all(parts)
 
     def write(self, records: DataFrame, topic: str) -> None:
-        records.write.mode("append").parquet(self.location(topic))
+        records.write.mode("append").parquet(self.write_location(topic))
 
     def write_all(self, records: DataFrame, folder: str) -> None:
         """Write records of several topics in one job into ``folder``.
@@ -109,17 +109,29 @@ class FileTopics(TopicStore):
         that topic's location, so later reads see it.
         """
         records.write.mode("append").partitionBy("topic").parquet(folder)
-        for name in fs.list_names(records.sparkSession, folder):
+        self.register_partitioned(records.sparkSession, folder)
+
+    def write_stream_all(self, records: DataFrame, folder: str,
+                         checkpoint: str) -> DataStreamWriter:
+        """Stream records of several topics into one folder partitioned by topic.
+
+        Call ``register_partitioned`` once the query has written, to read them.
+        """
+        return (records.writeStream.format("parquet").outputMode("append")
+                .partitionBy("topic").option("path", folder)
+                .option("checkpointLocation", checkpoint))
+
+    def register_partitioned(self, spark: SparkSession, folder: str) -> None:
+        """Make every ``topic=<name>`` part of a folder the location of that topic."""
+        for name in fs.list_names(spark, folder):
             if name.startswith("topic="):
-                t = name[len("topic="):]
-                self.locations[t] = f"{folder.rstrip('/')}/{name}"
-                self._partitioned.add(t)
+                self.locations[name[len("topic="):]] = folder.rstrip("/")
 
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         # The file sink commits each micro-batch through its metadata log, so a
         # restarted query never writes a batch twice.
         return (records.writeStream.format("parquet").outputMode("append")
-                .option("path", self.location(topic))
+                .option("path", self.write_location(topic))
                 .option("checkpointLocation", checkpoint))
 
 
