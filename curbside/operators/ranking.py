@@ -6,28 +6,40 @@ id; a NULL location ranks after every id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOCATION = "pickup_location_id"
-_NULL_RANK = -(2 ** 62)
+# A count and a location packed into one number whose order is the ranking
+# order: count * 2^33 + rank, where rank = 2^31 - id (1 .. 2^32, larger for a
+# lower id) and 0 for NULL.  DECIMAL(38, 0) holds counts up to about 10^28.
+_SHIFT = 2 ** 33
+_ID_BASE = 2 ** 31
 
 
-def _tie_key():
-    # Larger is better: -id prefers low ids; NULL gets the smallest key.
-    return F.coalesce(-F.col(LOCATION).cast("bigint"), F.lit(_NULL_RANK))
+def rank_key(count: Column, location: Column) -> Column:
+    rank = F.coalesce(F.lit(_ID_BASE) - location.cast("bigint"), F.lit(0))
+    return count.cast("decimal(38,0)") * F.lit(_SHIFT) + rank
+
+
+def unpack_rank_key(key: Column) -> tuple[Column, Column]:
+    """(location, count) of a packed key."""
+    rank = (key % F.lit(_SHIFT)).cast("bigint")
+    location = F.when(rank == 0, F.lit(None)).otherwise(F.lit(_ID_BASE) - rank).cast("int")
+    count = F.floor(key / F.lit(_SHIFT)).cast("bigint")
+    return location, count
 
 
 def busiest(counts: DataFrame, window_keys=("window_start", "window_end")) -> DataFrame:
-    """The top location per window, as one aggregation.
+    """The top location per window, as one hash aggregation.
 
-    ``max`` over ``(count, tie key, location)`` is an ordinary aggregate, so it
-    is computed partially before the shuffle; no window is ever sorted.
+    ``max`` of the packed (count, tie-break) key is an ordinary aggregate over
+    one number, so it runs partially before the shuffle and nothing is sorted.
     """
-    best = F.max(F.struct(F.col("pickup_count"), _tie_key().alias("k"), F.col(LOCATION)))
-    return (counts.groupBy(*window_keys).agg(best.alias("_best"))
-            .select(*window_keys, F.col("_best").getField(LOCATION).alias(LOCATION),
-                    F.col("_best").getField("pickup_count").alias("pickup_count")))
+    best = F.max(rank_key(F.col("pickup_count"), F.col(LOCATION))).alias("_best")
+    location, count = unpack_rank_key(F.col("_best"))
+    return (counts.groupBy(*window_keys).agg(best)
+            .select(*window_keys, location.alias(LOCATION), count.alias("pickup_count")))
 
 
 def top_k(counts: DataFrame, k: int, window_keys=("window_start", "window_end")) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbside.functions.messages import encode_json
 from curbside.functions.windows import utc_wall_clock_to_instant
 from curbside.operators.popularity import LOCATION, _bounds
+from curbside.operators.ranking import rank_key, unpack_rank_key
 from curbside.sources.topics import as_records
 from curbside.streaming.control import with_control
 
@@ -53,21 +54,19 @@ def busiest_stage(counts_rows: DataFrame, time_col: str, size: str,
     """The busiest location per window, as two chained stateful aggregations.
 
     The first counts per window and location; the second takes the maximum of
-    (count, tie key, location) per window, keyed by the first window's event
-    time, so each window's winner is emitted once, when it closes.
+    the packed (count, tie-break) key per window, keyed by the first window's
+    event time, so each window's winner is emitted once, when it closes.
     """
     both = with_control(counts_rows.select(time_col, LOCATION), time_col, control)
     counted = (both.withWatermark(time_col, lateness)
                .groupBy(F.window(time_col, size).alias("_w"), LOCATION)
                .agg(F.count_if(F.col("is_real")).alias("pickup_count")))
-    tie = F.coalesce(-F.col(LOCATION).cast("bigint"), F.lit(-(2 ** 62)))
     best = (counted.where(F.col("pickup_count") > 0)
             .groupBy(F.window(F.window_time("_w"), size).alias("_w2"))
-            .agg(F.max(F.struct(F.col("pickup_count"), tie.alias("k"), F.col(LOCATION)))
-                 .alias("_best")))
-    return best.select(*_bounds(F.col("_w2"), True),
-                       F.col("_best").getField(LOCATION).alias(LOCATION),
-                       F.col("_best").getField("pickup_count").alias("pickup_count"))
+            .agg(F.max(rank_key(F.col("pickup_count"), F.col(LOCATION))).alias("_best")))
+    location, count = unpack_rank_key(F.col("_best"))
+    return best.select(*_bounds(F.col("_w2"), True), location.alias(LOCATION),
+                       count.alias("pickup_count"))
 
 
 def window_result_records(results: DataFrame, topic: str, columns: list[str]) -> DataFrame:
