@@ -38,12 +38,16 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     corrupt = F.col(_CORRUPT)
-    present = F.size(F.split(corrupt, _SEPARATOR, -1))
+    fields = [F.col(f.name) for f in schema.fields]
+    # A flagged line holds at least the fields the parser returned.  Making
+    # the count depend on every field also keeps the scan parsing whole
+    # lines: with CSV column pruning the parser does not flag short lines.
+    parsed = F.size(F.array_compact(F.array(*fields)))
+    present = F.when(corrupt.isNull(), F.lit(len(fields))).otherwise(
+        F.greatest(F.size(F.split(corrupt, _SEPARATOR, -1)), parsed))
     cols = []
-    for i, f in enumerate(schema.fields):
-        c = F.col(f.name)
-        field_present = corrupt.isNull() | (present > F.lit(i))
-        cols.append(F.when(c.isNull() & field_present, F.lit("")).otherwise(c).alias(f.name))
+    for i, (f, c) in enumerate(zip(schema.fields, fields)):
+        cols.append(F.when(c.isNull() & (present > F.lit(i)), F.lit("")).otherwise(c).alias(f.name))
     return df.select(*cols)
 
 
