@@ -7,7 +7,8 @@ field that is missing, null or of the wrong JSON type.
 The value is parsed once with ``from_json`` (which keeps partial results).
 Only values the parser flags as corrupt -- garbage, arrays, bare strings, or
 objects with a mistyped field -- are parsed a second time, with
-``json_object_keys``, to tell objects from non-objects.
+``json_object_keys``, to tell objects from non-objects; those are a small
+fraction of a topic.
 """
 
 from __future__ import annotations
@@ -49,11 +50,15 @@ def decode_lenient(records: DataFrame, fields: T.StructType,
 
     Returns ``keep`` columns followed by the message ``fields`` (date-time
     fields still as text), one row per record whose value is a JSON object.
+
+    The parsed struct is passed through a generator (one element for an
+    object, none otherwise) rather than a filter: Catalyst would push such a
+    filter below the projection and parse every value twice.
     """
-    text = value_text()
-    parsed = parse_object(text, fields)
-    decoded = records.select(*keep, text.alias("_text"), parsed.alias("_msg"))
-    decoded = decoded.where(is_json_object(F.col("_text"), F.col("_msg")))
+    staged = records.select(*keep, value_text().alias("_text"),
+                            parse_object(value_text(), fields).alias("_p"))
+    objects = F.when(is_json_object(F.col("_text"), F.col("_p")), F.array(F.col("_p")))
+    decoded = staged.select(*keep, F.explode(objects).alias("_msg"))
     return decoded.select(*keep, *[F.col("_msg").getField(f.name).alias(f.name)
                                    for f in fields.fields])
 
