@@ -169,7 +169,7 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     out = run.path("busiest")
     query = (best.writeStream.format("parquet").outputMode("append").option("path", out)
              .option("checkpointLocation", run.checkpoint("busiest")).start())
-    run_to_end(spark, [Stage(query, end)], signals=3)
+    run_to_end(spark, [Stage(query, end)], settle=2)
     return spark.read.parquet(out).select(*COUNT_COLUMNS)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside.streaming.control import InputEnd
 
+FINAL_WATERMARK = "2900-01-01"
+
 
 @dataclass
 class Stage:
@@ -29,24 +31,37 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def close_windows(spark: SparkSession, stage: Stage, signals: int = 2) -> None:
-    """Signal end of input until the stage has evicted every open window.
+def _final_watermark(progress: dict) -> bool:
+    # The end-of-input marker is in year 3000; its watermark is still far
+    # beyond any record time after subtracting the allowed lateness.
+    return progress.get("eventTime", {}).get("watermark", "") >= FINAL_WATERMARK
+
+
+def close_windows(spark: SparkSession, stage: Stage, settle: int = 1,
+                  max_signals: int = 4) -> None:
+    """Read all available input, then signal its end until the windows are out.
 
-    The first marker moves the watermark; the next batch evicts with it.
-    Chained stateful stages need one more round per extra aggregation.
+    A window is evicted by the first batch that runs with a watermark past
+    its end.  Spark usually runs such a batch on its own right after the
+    marker's batch; a further marker forces one when it does not.  Chained
+    stateful stages need ``settle`` batches with the final watermark.
     """
     drain(stage.query)
     if stage.end is None:
         return
-    for _ in range(signals):
+    for _ in range(max_signals):
         stage.end.signal(spark)
         drain(stage.query)
+        recent = stage.query.recentProgress[-settle:]
+        if len(recent) == settle and all(_final_watermark(p) for p in recent):
+            return
+    raise RuntimeError("the end-of-input marker did not move the watermark")
 
 
-def run_to_end(spark: SparkSession, stages: list[Stage], signals: int = 2) -> None:
+def run_to_end(spark: SparkSession, stages: list[Stage], settle: int = 1) -> None:
     try:
         for stage in stages:
-            close_windows(spark, stage, signals)
+            close_windows(spark, stage, settle)
     finally:
         for stage in stages:
             if stage.query.isActive:
