@@ -59,10 +59,19 @@ def decode_lenient(records: DataFrame, fields: T.StructType,
                             parse_object(value_text(), fields).alias("_p"))
     objects = F.when(is_json_object(F.col("_text"), F.col("_p")), F.array(F.col("_p")))
     decoded = staged.select(*keep, F.explode(objects).alias("_msg"))
-    return decoded.select(*keep, *[F.col("_msg").getField(f.name).alias(f.name)
+    return decoded.select(*keep, *[_field(F.col("_msg").getField(f.name), f).alias(f.name)
                                    for f in fields.fields])
 
 
+def _field(value: Column, field: T.StructField) -> Column:
+    # Text fields are read as VARIANT so that only a JSON string counts; a
+    # number or an object in their place gives NULL.
+    if isinstance(field.dataType, T.VariantType):
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"),
+                      F.variant_get(value, "$", "string"))
+    return value
+
+
 def with_message_datetimes(df: DataFrame, names: list[str]) -> DataFrame:
     """Replace date-time text fields by TIMESTAMP_NTZ (T or space layout)."""
     return df.withColumns({n: parse_message_datetime(F.col(n)) for n in names})

@@ -44,18 +44,19 @@ COUNTS_TOPIC = "popular-pickup-location"
 SUMS_TOPIC = "top-pickup-location"
 
 # Fields of published trip messages, in message order.  Date-times travel as
-# text and are parsed by the decoders, so both layouts can be accepted.
+# text and are parsed by the decoders, so both layouts can be accepted.  Text
+# fields are read as VARIANT and kept only when they hold a JSON string.
 FHV_MESSAGE_FIELDS = T.StructType([
     T.StructField("pickup_location_id", T.IntegerType()),
-    T.StructField("dispatch_num", T.StringType()),
+    T.StructField("dispatch_num", T.VariantType()),
     T.StructField("pickup_datetime", T.StringType()),
     T.StructField("dropoff_datetime", T.StringType()),
-    T.StructField("affiliated_num", T.StringType()),
+    T.StructField("affiliated_num", T.VariantType()),
 ])
 GREEN_MESSAGE_FIELDS = T.StructType([
     T.StructField("pickup_location_id", T.IntegerType()),
     T.StructField("passenger_count", T.IntegerType()),
-    T.StructField("vendor_id", T.StringType()),
+    T.StructField("vendor_id", T.VariantType()),
     T.StructField("pickup_datetime", T.StringType()),
     T.StructField("dropoff_datetime", T.StringType()),
     T.StructField("trip_distance", T.DoubleType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from curbside.plans import catalog, result_topics, trip_counts
+from curbside.plans import catalog, ingest, ingest_sql, result_topics, trip_counts
 from curbside.streaming import jobs
 from tests.conftest import rows_of, sql_rows
 
@@ -30,6 +30,15 @@ CASES = [
     (result_topics.rollup_dedup_redelivered, result_topics.COUNT_SUMS_PER_HOUR_FIRST_COPIES_SQL),
     (result_topics.py_location_totals, result_topics.TOTALS_PER_LOCATION_SQL),
     (result_topics.location_totals_dedup, result_topics.TOTALS_PER_LOCATION_FIRST_COPIES_SQL),
+    (ingest.clean_fhv_trips_lenient, ingest_sql.LENIENT_FHV_TRIPS_SQL),
+    (ingest.clean_green_trips_lenient, ingest_sql.LENIENT_GREEN_TRIPS_SQL),
+    (ingest.publish_fhv_trips, ingest_sql.PUBLISHED_FHV_TRIPS_SQL),
+    (ingest.publish_green_trips, ingest_sql.PUBLISHED_GREEN_TRIPS_SQL),
+    (ingest.publish_trip_feeds, ingest_sql.PUBLISHED_TRIP_FEEDS_SQL),
+    (ingest.csv_reject_report, ingest_sql.CSV_REJECTS_SQL),
+    (trip_counts.decode_fhv_messages_full, ingest_sql.DECODED_FHV_MESSAGES_SQL),
+    (trip_counts.decode_green_messages_full, ingest_sql.DECODED_GREEN_MESSAGES_SQL),
+    (trip_counts.strict_decode_rejects, ingest_sql.STRICT_REJECTS_SQL),
 ]
 
 STREAM_CASES = [

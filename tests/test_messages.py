@@ -62,3 +62,15 @@ def test_encode_keeps_order_nulls_and_t(spark):
                                "a int, b string, t timestamp_ntz, d double")
     text = df.select(encode_json(["a", "b", "t", "d"]).alias("j")).first()["j"]
     assert text == '{"a":264,"b":null,"t":"2018-12-21T15:17:29","d":0.0}'
+
+
+def test_text_fields_must_be_json_strings(spark):
+    from curbside.schemas import FHV_MESSAGE_FIELDS
+    # Made-up FHV messages with a number and an object where text belongs.
+    values = ['{"dispatch_num": "B1", "affiliated_num": ""}',
+              '{"dispatch_num": 5, "affiliated_num": {"a": 1}}']
+    records = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)],
+                                    "offset bigint, value binary")
+    out = decode_lenient(records, FHV_MESSAGE_FIELDS, keep=("offset",))
+    got = {r["offset"]: (r["dispatch_num"], r["affiliated_num"]) for r in out.collect()}
+    assert got == {0: ("B1", ""), 1: (None, None)}
