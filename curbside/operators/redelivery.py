@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    first = F.min(F.struct("offset", "timestamp")).alias("_first")
-    return (records.groupBy("topic", "partition", "value").agg(first)
-            .select("topic", "partition", F.col("_first.offset").alias("offset"),
-                    F.col("_first.timestamp").alias("timestamp"), "value"))
+    """One record per (topic, partition, value): the copy at the lowest offset.
+
+    ``min`` and ``min_by`` keep fixed-width buffers, so this stays a hash
+    aggregation with map-side combining: a value re-sent a billion times
+    leaves one partial row per task.
+    """
+    return (records.groupBy("topic", "partition", "value")
+            .agg(F.min("offset").alias("offset"),
+                 F.min_by("timestamp", "offset").alias("timestamp"))
+            .select("topic", "partition", "offset", "timestamp", "value"))

@@ -59,12 +59,19 @@ def declare_result_tables(spark: SparkSession, store) -> None:
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10-minute stage-1 count, as SQL text over declared tables in tripsdb."""
+    """The 10-minute stage-1 count, as SQL text over declared tables in tripsdb.
+
+    The session's current database is restored afterwards.
+    """
+    previous = spark.catalog.currentDatabase()
     use_database(spark, location=new_run_dir(spark, "tripsdb"))
-    declare_trip_tables(spark, data_topics(data_dir))
-    for view in ("fhv_trips", "green_trips"):
-        spark.table(view).printSchema()
-    counts = spark.sql(POPULARITY_10M_SQL_TEXT)
+    try:
+        declare_trip_tables(spark, data_topics(data_dir))
+        for view in ("fhv_trips", "green_trips"):
+            spark.table(view).printSchema()
+        counts = spark.sql(POPULARITY_10M_SQL_TEXT)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
     return counts.select(instant_to_utc_wall_clock(F.col("window_start")).alias("window_start"),
                          instant_to_utc_wall_clock(F.col("window_end")).alias("window_end"),
                          "pickup_location_id", "pickup_count")

@@ -17,13 +17,17 @@ BATCH_QUERIES = [
     trip_counts.approx_top_locations_per_day, trip_counts.decode_trips_lenient,
     ingest.clean_fhv_trips_lenient, ingest.csv_reject_report,
     result_topics.rollup_dedup_redelivered, result_topics.location_totals,
+    result_topics.location_totals_dedup, trip_counts.approx_distinct_locations_per_hour,
+    trip_counts.daily_location_popularity, trip_counts.popularity_pickup_time_10m,
+    trip_counts.rank_as_written_30m, ingest.publish_fhv_trips,
 ]
 
 
 @pytest.mark.parametrize("query", BATCH_QUERIES, ids=[q.__name__ for q in BATCH_QUERIES])
-def test_no_python_evaluation(spark, small_dir, query):
+def test_no_python_and_no_sort_aggregation(spark, small_dir, query):
     text = plan(query(spark, small_dir))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                   "SortAggregate"):
         assert marker not in text
 
 
