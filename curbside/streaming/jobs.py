@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.windows import utc_wall_clock_to_instant
-from curbside.operators import decoding, publishing
+from curbside.operators import decoding, popularity, publishing
 from curbside.operators.popularity import LOCATION
 from curbside.plans.common import data_topics
 from curbside.runtime import new_run_dir
@@ -369,13 +369,34 @@ def late_pickup_counts(spark: SparkSession, store: TopicStore, run: Run, latenes
 
 def late_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """Per micro-batch: watermark and rows dropped as too late."""
-    rows = []
+    by_batch = {}
     for p in query.recentProgress:
         dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
-        rows.append((int(p["batchId"]), p.get("eventTime", {}).get("watermark"), dropped,
-                     int(p.get("numInputRows", 0))))
-    return spark.createDataFrame(rows, "batch_id BIGINT, watermark STRING, "
-                                       "rows_dropped BIGINT, input_rows BIGINT")
+        row = (int(p["batchId"]), p.get("eventTime", {}).get("watermark"), dropped,
+               int(p.get("numInputRows", 0)))
+        # An idle trigger reports the last batch id again, with no input.
+        if row[0] not in by_batch or row[3] or row[2]:
+            by_batch[row[0]] = row
+    return spark.createDataFrame(sorted(by_batch.values()), "batch_id BIGINT, watermark STRING, "
+                                 "rows_dropped BIGINT, input_rows BIGINT")
+
+
+def late_trips_by_window(spark: SparkSession, store: TopicStore, emitted: DataFrame,
+                         size: str = "10 minutes") -> DataFrame:
+    """Trips dropped as late, per pickup-time window and location.
+
+    The stream's emitted counts are compared with the same counts over every
+    trip the topics hold; the difference is what the lateness limit dropped.
+    """
+    trips = decoding.trip_keys(store.read(spark, TRIP_TOPICS), keep=())
+    timed = trips.where(F.col("pickup_datetime").isNotNull())
+    full = popularity.window_counts(timed, "pickup_datetime", size, instant=False)
+    keys = ["window_start", "window_end", LOCATION]
+    joined = full.join(emitted.withColumnRenamed("pickup_count", "_emitted"),
+                       on=[full[k].eqNullSafe(emitted[k]) for k in keys], how="left")
+    late = F.col("pickup_count") - F.coalesce(F.col("_emitted"), F.lit(0))
+    return (joined.select(*[full[k] for k in keys], late.alias("late_trips"))
+            .where(F.col("late_trips") > 0))
 
 
 def late_trip_drop_stream(spark: SparkSession, data_dir: str,
