@@ -74,11 +74,13 @@ def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: st
 # ---------------------------------------------------------------- stage 2
 def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
                     lateness: str = stages.ARRIVAL_LATENESS, name: str = "sums",
-                    in_topic: str = COUNTS_TOPIC, out_topic: str = SUMS_TOPIC) -> Stage:
+                    in_topic: str = COUNTS_TOPIC, out_topic: str = SUMS_TOPIC,
+                    bounded: bool = True) -> Stage:
     """Window counts summed per ``size`` window of their arrival, to a topic."""
     counts = decoding.result_counts(store.read_stream(spark, [in_topic]))
-    end = run.end(name)
-    sums = stages.sums_stage(counts, "timestamp", size, lateness, end.stream(spark))
+    end = run.end(name) if bounded else None
+    sums = stages.sums_stage(counts, "timestamp", size, lateness,
+                             end.stream(spark) if end else None)
     out = stages.window_result_records(sums, out_topic, SUM_COLUMNS)
     query = store.write_stream(out, out_topic, run.checkpoint(name)).start()
     return Stage(query, end)
@@ -232,30 +234,26 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     The three queries run at once; each reads the previous one's topic.  The
     result is the last totals snapshot.
     """
+    from curbside.streaming.presets import PYTHON_PRESET, start_preset
     run = Run(spark, "py-preset")
     store = _trip_store(data_dir, run)
-    snapshots = CsvSnapshots(run.path("totals-csv"))
-    pipeline = [start_count_stage(spark, store, run, "3 minutes"),
-                start_sum_stage(spark, store, run, "20 minutes"),
-                start_totals_stage(spark, store, run, snapshots)]
-    run_to_end(spark, pipeline)
-    return snapshots.latest(spark)
+    run_to_end(spark, start_preset(spark, store, run, PYTHON_PRESET))
+    return CsvSnapshots(run.path("totals-csv")).latest(spark)
 
 
 def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """The SQL preset: strict 10-minute counts, hourly sums, and the live view.
 
-    Stage 1 decodes strictly, so the run fails on the first rejected message.
-    The result is stage 2's output.
+    The four tables are declared over the topics.  Stage 1 decodes strictly,
+    so the run fails on the first rejected message.  The result is stage 2's
+    output.
     """
     from curbside.plans.catalog import declare_result_tables, declare_trip_tables
+    from curbside.streaming.presets import SQL_PRESET, start_preset
     run = Run(spark, "sql-preset")
     store = _trip_store(data_dir, run)
-    pipeline = [start_count_stage(spark, store, run, "10 minutes", strict=True),
-                start_sum_stage(spark, store, run, "60 minutes"),
-                *start_top_location_view(spark, store, run, show=show)]
-    run_to_end(spark, pipeline)
     declare_trip_tables(spark, store)
+    run_to_end(spark, start_preset(spark, store, run, SQL_PRESET, show=show))
     declare_result_tables(spark, store)
     return read_sums_topic(spark, store)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from curbside.plans import catalog, ingest, ingest_sql, result_topics, trip_counts
+from curbside.plans import catalog, ingest, ingest_sql, quality, result_topics, trip_counts
 from curbside.streaming import jobs
 from tests.conftest import rows_of, sql_rows
 
@@ -39,6 +39,8 @@ CASES = [
     (trip_counts.decode_fhv_messages_full, ingest_sql.DECODED_FHV_MESSAGES_SQL),
     (trip_counts.decode_green_messages_full, ingest_sql.DECODED_GREEN_MESSAGES_SQL),
     (trip_counts.strict_decode_rejects, ingest_sql.STRICT_REJECTS_SQL),
+    (quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
+    (quality.redelivery_report, quality.REDELIVERY_REPORT_SQL),
 ]
 
 STREAM_CASES = [
