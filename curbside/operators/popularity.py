@@ -18,7 +18,8 @@ from curbside.functions.windows import (instant_to_utc_wall_clock, window_end_ut
 LOCATION = "pickup_location_id"
 
 
-def _bounds(win: Column, instant: bool) -> list[Column]:
+def window_bounds(win: Column, instant: bool = True) -> list[Column]:
+    """``window_start, window_end`` of a window struct, as UTC wall-clock NTZ."""
     if instant:
         return [window_start_utc(win).alias("window_start"),
                 window_end_utc(win).alias("window_end")]
@@ -36,7 +37,7 @@ def window_counts(rows: DataFrame, time_col: str, size: str, keys=(LOCATION,),
     """
     win = F.window(time_col, size)
     counted = rows.groupBy(win.alias("_w"), *keys).agg(F.count(F.lit(1)).alias("pickup_count"))
-    return counted.select(*_bounds(F.col("_w"), instant), *keys, "pickup_count")
+    return counted.select(*window_bounds(F.col("_w"), instant), *keys, "pickup_count")
 
 
 def window_sums(rows: DataFrame, time_col: str, size: str, value: str = "pickup_count",
@@ -47,7 +48,7 @@ def window_sums(rows: DataFrame, time_col: str, size: str, value: str = "pickup_
     """
     win = F.window(time_col, size)
     summed = rows.groupBy(win.alias("_w"), *keys).agg(F.sum(value).alias(value))
-    return summed.select(*keys, value, *_bounds(F.col("_w"), instant))
+    return summed.select(*keys, value, *window_bounds(F.col("_w"), instant))
 
 
 def cascade_window(ts: Column, inner: str, outer: str, place: str = "end") -> Column:
@@ -73,7 +74,7 @@ def rollup_counts(rows: DataFrame, time_col: str, inner: str, outer: str,
     """
     win = cascade_window(F.col(time_col), inner, outer, place)
     summed = rows.groupBy(win.alias("_w"), LOCATION).agg(F.count(F.lit(1)).alias("pickup_count"))
-    return summed.select(LOCATION, "pickup_count", *_bounds(F.col("_w"), True))
+    return summed.select(LOCATION, "pickup_count", *window_bounds(F.col("_w"), True))
 
 
 def location_totals(rows: DataFrame, value: str = "pickup_count") -> DataFrame:

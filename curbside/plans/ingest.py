@@ -37,12 +37,15 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv.unionByName(green)
 
 
-def publish_feed(rows: DataFrame, feed: str, store: FileTopics, folder: str) -> None:
-    """Publish one feed: trip messages and quarantined lines, in one job."""
+def publish_feed(rows: DataFrame, feed: str, store: TopicStore, folder: str) -> None:
+    """Publish one feed: trip messages and quarantined lines, in one job.
+
+    ``folder`` is where a file-backed store writes; Kafka ignores it.
+    """
     store.write_all(publish_records(rows, feed), folder)
 
 
-def publish_feeds(feeds: dict[str, tuple[DataFrame, FileTopics, str]]) -> None:
+def publish_feeds(feeds: dict[str, tuple[DataFrame, TopicStore, str]]) -> None:
     """Publish several feeds at once, one Spark job per feed.
 
     The jobs run concurrently from separate threads; if any feed fails, the

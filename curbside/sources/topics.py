@@ -46,6 +46,10 @@ class TopicStore:
     def write(self, records: DataFrame, topic: str) -> None:
         raise NotImplementedError
 
+    def write_all(self, records: DataFrame, folder: str) -> None:
+        """Write records of several topics (the ``topic`` column) in one job."""
+        raise NotImplementedError
+
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         raise NotImplementedError
 
@@ -160,6 +164,11 @@ class KafkaTopics(TopicStore):
          .option("kafka.bootstrap.servers", self.bootstrap_servers)
          .option("topic", topic).save())
 
+    def write_all(self, records: DataFrame, folder: str | None = None) -> None:
+        # The Kafka sink sends each row to the topic named in its topic column.
+        (records.select("topic", "key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", self.bootstrap_servers).save())
+
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         return (records.select("key", "value").writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.bootstrap_servers)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.messages import encode_json
 from curbside.functions.windows import utc_wall_clock_to_instant
-from curbside.operators.popularity import LOCATION, _bounds
+from curbside.operators.popularity import LOCATION, window_bounds
 from curbside.operators.ranking import rank_key, unpack_rank_key
 from curbside.sources.topics import as_records
 from curbside.streaming.control import with_control
@@ -34,7 +34,7 @@ def counts_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRI
                .groupBy(F.window(time_col, size).alias("_w"), *keys)
                .agg(F.count_if(F.col("is_real")).alias("pickup_count")))
     return (counted.where(F.col("pickup_count") > 0)
-            .select(*_bounds(F.col("_w"), True), *keys, "pickup_count"))
+            .select(*window_bounds(F.col("_w"), True), *keys, "pickup_count"))
 
 
 def sums_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRIVAL_LATENESS,
@@ -46,7 +46,7 @@ def sums_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRIVA
               .agg(F.sum(F.when(F.col("is_real"), F.col("pickup_count"))).alias("pickup_count"),
                    F.count_if(F.col("is_real")).alias("_n")))
     return (summed.where(F.col("_n") > 0)
-            .select(LOCATION, "pickup_count", *_bounds(F.col("_w"), True)))
+            .select(LOCATION, "pickup_count", *window_bounds(F.col("_w"), True)))
 
 
 def busiest_stage(counts_rows: DataFrame, time_col: str, size: str,
@@ -65,7 +65,7 @@ def busiest_stage(counts_rows: DataFrame, time_col: str, size: str,
             .groupBy(F.window(F.window_time("_w"), size).alias("_w2"))
             .agg(F.max(rank_key(F.col("pickup_count"), F.col(LOCATION))).alias("_best")))
     location, count = unpack_rank_key(F.col("_best"))
-    return best.select(*_bounds(F.col("_w2"), True), location.alias(LOCATION),
+    return best.select(*window_bounds(F.col("_w2"), True), location.alias(LOCATION),
                        count.alias("pickup_count"))
 
 
