@@ -114,3 +114,22 @@ def test_stream_busiest(spark, golden_dir):
 def test_python_preset_pipeline(spark, golden_dir):
     totals = {r[0]: r[1] for r in jobs.run_py_preset(spark, golden_dir).collect()}
     assert totals == {7: 6, 9: 4, None: 1}
+
+
+def test_strict_stage_and_sql_preset_on_clean_input(spark, golden_dir):
+    got = rows_of(jobs.sql_popularity_10m(spark, golden_dir))
+    assert _by_window(got, 0, 2, 3) == A1_10
+    sums = rows_of(jobs.run_sql_preset(spark, golden_dir))
+    assert _by_window(sums, 2, 0, 1) == A3_10_60
+
+
+def test_strict_stage_fails_naming_the_message(spark, tmp_path):
+    folder = str(tmp_path / "bad")
+    # A made-up message whose location is text: strict decoding must reject it.
+    rows = [("fhv-trips", 0, 0, _ts("00:00:00"), 0, None, bytearray(b'{"pickup_location_id": 1}')),
+            ("fhv-trips", 0, 1, _ts("00:01:00"), 0, None, bytearray(b'{"pickup_location_id": "x"}'))]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                "timestampType int, key binary, value binary") \
+        .write.parquet(f"{folder}/trip_messages.parquet")
+    with pytest.raises(Exception, match="fhv-trips/0@1: bad_location"):
+        jobs.sql_popularity_10m(spark, folder)
