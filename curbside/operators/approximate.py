@@ -34,14 +34,15 @@ def heavy_hitters_per_day(rows: DataFrame, time_col: str = "arrival_ts",
     A frequent-items sketch (``approx_top_k``) tracks at most ``max_items``
     candidates per day; its count error is a small fraction of the day's
     total (well under 0.1% at the default size), so reporting at 1.5% keeps
-    every location above 2% and none below 1%.  The NULL location is counted
-    exactly alongside, as its own candidate.
+    every location above 2% and none below 1%.  The NULL location is kept out
+    of the sketch and counted exactly alongside, as its own candidate.
     """
     n_items = int(1 / report_share) + 1
     per_day = (rows.groupBy(day_of_instant_utc(F.col(time_col)).alias("day"))
                .agg(F.count(F.lit(1)).alias("n"),
                     F.count_if(F.col(LOCATION).isNull()).alias("n_null"),
-                    F.expr(f"approx_top_k({LOCATION}, {n_items}, {max_items})").alias("top")))
+                    F.expr(f"approx_top_k({LOCATION}, {n_items}, {max_items}) "
+                           f"FILTER (WHERE {LOCATION} IS NOT NULL)").alias("top")))
     ids = (per_day.select("day", "n", F.explode("top").alias("t"))
            .select("day", "n", F.col("t.item").cast("int").alias(LOCATION),
                    F.col("t.count").cast("bigint").alias("approx_count")))
