@@ -121,8 +121,11 @@ TOTALS_CSV_SCHEMA = "pickup_location_id INT, total_pickup_count BIGINT"
 
 
 def export_totals_csv(totals: DataFrame, folder: str) -> None:
-    """Write location and total as CSV: no header, no index column."""
-    totals.select("pickup_location_id", "total_pickup_count").write.mode("overwrite") \
+    """Write location and total as CSV: no header, no index column.
+
+    The folder must not exist yet; an export never replaces earlier files.
+    """
+    totals.select("pickup_location_id", "total_pickup_count").write \
         .option("header", "false").csv(folder)
 
 

@@ -410,7 +410,7 @@ def late_trip_drop_stream(spark: SparkSession, data_dir: str,
     stage = Stage(query, end)
     try:
         close_windows(spark, stage)
-        late_report(spark, query).write.mode("overwrite").parquet(run.path("late_report"))
+        late_report(spark, query).write.parquet(run.path("late_report"))
     finally:
         query.stop()
     return spark.read.parquet(run.path("counts")).select(*COUNT_COLUMNS)

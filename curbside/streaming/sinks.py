@@ -1,13 +1,18 @@
 """Batch-wise sinks for streaming results that are updated, not appended.
 
-Each writes one folder per micro-batch, named by the batch id and replaced
-if the batch runs again, so a query restarted from its checkpoint never
-doubles or loses a batch.  The tables they hold are small: one row per
-location.
+Each micro-batch is written once, to a new attempt folder
+``<prefix>=<batch id>/attempt=<id>``; the attempt counts once Spark has
+marked it complete (``_SUCCESS``).  A batch replayed after a restart writes a
+second attempt only if none completed, and readers take exactly one
+complete attempt per batch, so a restarted query never doubles or loses a
+batch and nothing is ever overwritten or deleted.  The tables these sinks
+hold are small: one row per location.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,74 +22,99 @@ LOCATION = "pickup_location_id"
 TOTALS_SCHEMA = "pickup_location_id INT, total_pickup_count BIGINT"
 
 
-def _batch_dir(folder: str, prefix: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/{prefix}={batch_id:012d}"
+class BatchFolders:
+    """Write-once folders, one complete attempt per batch id."""
+
+    def __init__(self, folder: str, prefix: str):
+        self.folder = folder.rstrip("/")
+        self.prefix = prefix
+
+    def batch_dir(self, batch_id: int) -> str:
+        return f"{self.folder}/{self.prefix}={batch_id:012d}"
+
+    def new_attempt(self, batch_id: int) -> str:
+        return f"{self.batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"
 
+    def committed(self, spark: SparkSession, batch_id: int) -> str | None:
+        """The first complete attempt of a batch, if any."""
+        base = self.batch_dir(batch_id)
+        for name in fs.list_names(spark, base):
+            if name.startswith("attempt=") and fs.exists(spark, f"{base}/{name}/_SUCCESS"):
+                return f"{base}/{name}"
+        return None
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    names = [n for n in fs.list_names(spark, folder) if n.startswith(prefix + "=")]
-    return [n for n in names if fs.exists(spark, f"{folder.rstrip('/')}/{n}/_SUCCESS")]
+    def committed_batches(self, spark: SparkSession) -> dict[int, str]:
+        out = {}
+        for name in fs.list_names(spark, self.folder):
+            if name.startswith(self.prefix + "="):
+                batch_id = int(name.split("=", 1)[1])
+                path = self.committed(spark, batch_id)
+                if path:
+                    out[batch_id] = path
+        return out
 
 
 class CsvSnapshots:
     """A full headerless CSV snapshot of a result table after every batch."""
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        self.batches = BatchFolders(folder, "batch")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.coalesce(1).write.mode("overwrite").option("header", "false")
-         .csv(_batch_dir(self.folder, "batch", batch_id)))
+        if self.batches.committed(df.sparkSession, batch_id):
+            return
+        df.coalesce(1).write.option("header", "false").csv(self.batches.new_attempt(batch_id))
 
     def latest(self, spark: SparkSession, schema: str = TOTALS_SCHEMA) -> DataFrame:
-        done = _committed(spark, self.folder, "batch")
+        done = self.batches.committed_batches(spark)
         if not done:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("header", "false").csv(
-            f"{self.folder}/{done[-1]}")
+        return spark.read.schema(schema).option("header", "false").csv(done[max(done)])
 
 
 class ChangeLog:
     """Rows emitted by an update-mode query, kept with their batch id."""
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        self.batches = BatchFolders(folder, "batch_id")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_dir(self.folder, "batch_id", batch_id))
+        if self.batches.committed(df.sparkSession, batch_id):
+            return
+        df.write.parquet(self.batches.new_attempt(batch_id))
 
     def latest_per_key(self, spark: SparkSession, key: str, value: str,
                        schema: str = TOTALS_SCHEMA) -> DataFrame:
         """The last emitted value of each key."""
-        if not _committed(spark, self.folder, "batch_id"):
+        done = self.batches.committed_batches(spark)
+        if not done:
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.folder)
+        log = spark.read.option("basePath", self.batches.folder).parquet(*done.values())
         return log.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
 class VersionedTotals:
     """A totals table kept up to date by merging each batch into it.
 
-    Version ``v`` is the table after batch ``v``; it is written next to the
-    previous version and becomes current once complete.  A batch whose
-    version already exists was merged before a restart and is skipped.
+    Version ``v`` is the table after batch ``v``, written next to the
+    previous version; it becomes current once complete.  A batch whose
+    version is already complete was merged before a restart and is skipped.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        self.versions = BatchFolders(folder, "v")
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        done = _committed(spark, self.folder, "v")
+        done = self.versions.committed_batches(spark)
         if before is not None:
-            done = [n for n in done if int(n.split("=")[1]) < before]
+            done = {v: p for v, p in done.items() if v < before}
         if not done:
             return spark.createDataFrame([], TOTALS_SCHEMA)
-        return spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.folder}/{done[-1]}")
+        return spark.read.schema(TOTALS_SCHEMA).parquet(done[max(done)])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = _batch_dir(self.folder, "v", batch_id)
-        if fs.exists(spark, f"{target}/_SUCCESS"):
+        if self.versions.committed(spark, batch_id):
             return
         delta = batch.groupBy(LOCATION).agg(F.sum("pickup_count").alias("_add"))
         old = self.current(spark, before=batch_id).withColumnRenamed(LOCATION, "_loc")
@@ -95,4 +125,4 @@ class VersionedTotals:
             + F.coalesce(F.col("_add"), F.lit(0)))
         merged = joined.select(F.coalesce(F.col("_loc"), F.col(LOCATION)).alias(LOCATION),
                                total.alias("total_pickup_count"))
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.parquet(self.versions.new_attempt(batch_id))

@@ -116,6 +116,12 @@ def test_python_preset_pipeline(spark, golden_dir):
     assert totals == {7: 6, 9: 4, None: 1}
 
 
+def test_strict_batch_counts_on_clean_input(spark, golden_dir):
+    from curbside.plans import trip_counts
+    got = rows_of(trip_counts.sql_popularity_10m_batch(spark, golden_dir))
+    assert _by_window(got, 0, 2, 3) == A1_10
+
+
 def test_strict_stage_and_sql_preset_on_clean_input(spark, golden_dir):
     got = rows_of(jobs.sql_popularity_10m(spark, golden_dir))
     assert _by_window(got, 0, 2, 3) == A1_10
