@@ -93,10 +93,12 @@ def count_sums(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
 
 
 def rollup_60m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window counts summed per hour of their arrival and location."""
     return count_sums(spark, data_dir, "60 minutes")
 
 
 def rollup_20m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window counts summed per 20 minutes of their arrival and location."""
     return count_sums(spark, data_dir, "20 minutes")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import approximate, decoding, popularity, ranking
 from curbside.plans.common import arrivals, trip_records
-from curbside.schemas import FHV_TOPIC
+from curbside.schemas import FHV_TOPIC, GREEN_TOPIC
 
 # Leniently decoded trip messages as DuckDB SQL over the record table; the
 # building block of the reference SQL below.
@@ -216,11 +216,12 @@ def decode_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_fhv_messages_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the fhv-trips messages, typed, with partition and offset."""
     return decoding.fhv_messages(trip_records(spark, data_dir, [FHV_TOPIC]))
 
 
 def decode_green_messages_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    from curbside.schemas import GREEN_TOPIC
+    """Every field of the green-trips messages, typed, with partition and offset."""
     return decoding.green_messages(trip_records(spark, data_dir, [GREEN_TOPIC]))
 
 
