@@ -1,7 +1,7 @@
 """Run one job over a data folder and write its result.
 
-    spark-submit -m curbside list
-    spark-submit -m curbside run popularity-10m /data/trips /out/popularity --format parquet
+    python -m curbside list
+    spark-submit --py-files curbside.zip curbside/__main__.py run popularity-10m /data/trips /out/p
 """
 
 from __future__ import annotations
