@@ -83,18 +83,30 @@ BAD_LOCATION = "bad_location"
 BAD_PICKUP_DATETIME = "bad_pickup_datetime"
 
 
-def strict_reject_reason(text: Column) -> Column:
+STRICT_FIELDS = T.StructType([
+    T.StructField("pickup_location_id", T.IntegerType()),
+    T.StructField("pickup_datetime", T.StringType()),
+])
+
+
+def strict_parts(text: Column) -> dict[str, Column]:
+    """What strict decoding needs from a value: the text, the parse, the raw location.
+
+    Stage these as columns once, then pass them to ``strict_reject_reason``.
+    """
+    return {"_text": text,
+            "_p": parse_object(text, STRICT_FIELDS),
+            # The location's raw text: NULL when the field is missing or null.
+            "_raw_location": F.get_json_object(text, "$.pickup_location_id")}
+
+
+def strict_reject_reason(text: Column, parsed: Column, raw_location: Column) -> Column:
     """Why strict trip decoding rejects a value, or NULL when it accepts it.
 
     NULL and empty values are skipped, not rejected.  A present, non-null
     location must be a JSON integer; a present, non-null pickup time must be a
     date-time with a ``T`` or a space.  Other fields are not checked.
     """
-    parsed = F.from_json(text, _with_corrupt(T.StructType([
-        T.StructField("pickup_location_id", T.IntegerType()),
-        T.StructField("pickup_datetime", T.StringType()),
-    ])), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    raw_location = F.get_json_object(text, "$.pickup_location_id")
     pickup_text = parsed.getField("pickup_datetime")
     return (F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast("string"))
             .when(~is_json_object(text, parsed), F.lit(NOT_OBJECT))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.functions.messages import (decode_lenient, strict_reject_reason,
+from curbside.functions.messages import (decode_lenient, strict_parts, strict_reject_reason,
                                          value_text, with_message_datetimes)
 from curbside.schemas import (FHV_MESSAGE_FIELDS, FHV_TOPIC, GREEN_MESSAGE_FIELDS,
                               GREEN_TOPIC, TRIP_KEY_FIELDS, WINDOW_RESULT_FIELDS)
@@ -64,10 +64,22 @@ def result_counts(records: DataFrame) -> DataFrame:
     return decode_lenient(records, fields, keep=("timestamp",))
 
 
+def _strict_staged(records: DataFrame, keep) -> tuple[DataFrame, Column]:
+    parts = strict_parts(value_text())
+    staged = records.select(*keep, *[c.alias(n) for n, c in parts.items()])
+    reason = strict_reject_reason(F.col("_text"), F.col("_p"), F.col("_raw_location"))
+    return staged, reason
+
+
 def strict_rejects(records: DataFrame) -> DataFrame:
-    """Trip messages strict decoding rejects, with the reason."""
-    return (records.select(*RECORD_KEYS, strict_reject_reason(value_text()).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """Trip messages strict decoding rejects, with the reason.
+
+    Each value is parsed once; the rejects come out of a generator so that
+    the reason is not recomputed by a pushed-down filter.
+    """
+    staged, reason = _strict_staged(records, RECORD_KEYS)
+    return staged.select(*RECORD_KEYS,
+                         F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
 def strict_trip_arrivals(records: DataFrame) -> DataFrame:
@@ -76,18 +88,14 @@ def strict_trip_arrivals(records: DataFrame) -> DataFrame:
     NULL and empty values are skipped; a missing or null location is NULL.
     The error names the topic, partition and offset of the message.
     """
-    text = value_text()
-    reason = strict_reject_reason(text)
-    checked = records.select(
-        "topic", "partition", "offset", "timestamp", text.alias("_text"),
-        F.when(reason.isNotNull(),
-               F.raise_error(F.concat(F.lit("strict decoding rejected message "),
-                                      F.col("topic"), F.lit("/"),
-                                      F.col("partition").cast("string"), F.lit("@"),
-                                      F.col("offset").cast("string"), F.lit(": "), reason)))
-        .alias("_check"))
-    checked = checked.where(F.col("_text").isNotNull() & (F.col("_text") != F.lit(""))
-                            & F.col("_check").isNull())
-    parsed = F.from_json(F.col("_text"), TRIP_KEY_FIELDS)
-    return checked.select("topic", F.col("timestamp").alias("arrival_ts"),
-                          parsed.getField("pickup_location_id").alias("pickup_location_id"))
+    staged, reason = _strict_staged(records, RECORD_KEYS + ("timestamp",))
+    failure = F.raise_error(F.concat(
+        F.lit("strict decoding rejected message "), F.col("topic"), F.lit("/"),
+        F.col("partition").cast("string"), F.lit("@"), F.col("offset").cast("string"),
+        F.lit(": "), reason))
+    text = F.col("_text")
+    accepted = (F.when(reason.isNotNull(), failure)
+                .when(text.isNotNull() & (text != F.lit("")),
+                      F.array(F.col("_p").getField("pickup_location_id"))))
+    return staged.select("topic", F.col("timestamp").alias("arrival_ts"),
+                         F.explode(accepted).alias("pickup_location_id"))

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from curbside.functions.messages import (decode_lenient, encode_json, strict_reject_reason,
-                                         with_message_datetimes)
+from curbside.functions.messages import (decode_lenient, encode_json, strict_parts,
+                                         strict_reject_reason, with_message_datetimes)
 from curbside.schemas import TRIP_KEY_FIELDS
 
 # Made-up topic values covering every kind of damage.
@@ -50,8 +50,10 @@ def test_message_datetimes_accept_t_and_space(spark):
 
 
 def test_strict_reasons(spark):
-    out = _records(spark).select("offset", strict_reject_reason(F.col("value").cast("string"))
-                                 .alias("r"))
+    parts = strict_parts(F.col("value").cast("string"))
+    staged = _records(spark).select("offset", *[c.alias(n) for n, c in parts.items()])
+    out = staged.select("offset", strict_reject_reason(F.col("_text"), F.col("_p"),
+                                                       F.col("_raw_location")).alias("r"))
     got = {r["offset"]: r["r"] for r in out.collect()}
     expected = {i: (None if reason == "ok" else reason) for i, (*_x, reason) in enumerate(VALUES)}
     assert got == expected

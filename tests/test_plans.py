@@ -59,3 +59,16 @@ def test_fhv_only_query_pushes_the_topic(spark, small_dir):
     text = plan(trip_counts.fhv_popularity_1m(spark, small_dir))
     assert "PushedFilters: [In(topic, [fhv-trips])" in text or \
         "EqualTo(topic,fhv-trips)" in text
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [trip_counts.popularity_10m, trip_counts.decode_trips_lenient,
+                                   trip_counts.strict_decode_rejects,
+                                   trip_counts.sql_popularity_10m_batch,
+                                   trip_counts.decode_green_messages_full],
+                         ids=lambda q: q.__name__)
+def test_each_message_is_parsed_once(spark, small_dir, query):
+    assert _optimized(query(spark, small_dir)).count("from_json(") == 1
