@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.rows import keep_rows
 from curbside.functions.text import (is_blank_or_null, parse_datetime, parse_decimal,
                                      parse_int)
 
@@ -68,38 +69,47 @@ def first_failure(conversions) -> Column:
     return expr
 
 
+def _converted_columns(feed: str) -> dict[str, Column]:
+    conversions, fields, location, pickup = _spec(feed)
+    typed = {name: parser(F.col(raw)) for name, raw, parser in conversions}
+    typed.update(_passthrough(feed))
+    return {**{f: typed[f] for f in fields},
+            "failed_field": first_failure(conversions),
+            "location_text": F.col(location), "pickup_text": F.col(pickup)}
+
+
 def convert(rows: DataFrame, feed: str) -> DataFrame:
     """Rows with a non-blank location, typed, with ``failed_field`` (or NULL).
 
     Also carries ``location_text`` and ``pickup_text``, the raw texts, for
-    quarantine reports.
+    quarantine reports.  Every field is parsed once per row.
     """
-    conversions, fields, location, pickup = _spec(feed)
-    typed = {name: parser(F.col(raw)) for name, raw, parser in conversions}
-    typed.update(_passthrough(feed))
-    return (rows.where(~is_blank_or_null(F.col(location)))
-            .select(*[typed[f].alias(f) for f in fields],
-                    first_failure(conversions).alias("failed_field"),
-                    F.col(location).alias("location_text"),
-                    F.col(pickup).alias("pickup_text")))
+    location = _spec(feed)[2]
+    return rows.where(~is_blank_or_null(F.col(location))).select(
+        *[c.alias(n) for n, c in _converted_columns(feed).items()])
 
 
 def publishable(rows: DataFrame, feed: str) -> DataFrame:
     """Rows that pass strict conversion, as the typed message fields."""
-    _, fields, _, _ = _spec(feed)
-    return convert(rows, feed).where(F.col("failed_field").isNull()).select(*fields)
+    _, fields, location, _ = _spec(feed)
+    columns = _converted_columns(feed)
+    kept = keep_rows(rows.where(~is_blank_or_null(F.col(location))), columns,
+                     F.col("failed_field").isNull())
+    return kept.select(*fields)
 
 
 def rejected(rows: DataFrame, feed: str) -> DataFrame:
     """Rows with a location that fail strict conversion, and the first failure."""
-    return (convert(rows, feed).where(F.col("failed_field").isNotNull())
-            .select(F.lit(feed).alias("feed"), "location_text", "pickup_text", "failed_field"))
+    location = _spec(feed)[2]
+    kept = keep_rows(rows.where(~is_blank_or_null(F.col(location))), _converted_columns(feed),
+                     F.col("failed_field").isNotNull())
+    return kept.select(F.lit(feed).alias("feed"), "location_text", "pickup_text", "failed_field")
 
 
 def clean_lenient(rows: DataFrame, feed: str) -> DataFrame:
     """Rows whose location is an integer; other unparsable fields become NULL."""
-    conversions, fields, location, _ = _spec(feed)
+    conversions, fields, _, _ = _spec(feed)
     typed = {name: parser(F.col(raw)) for name, raw, parser in conversions}
     typed.update(_passthrough(feed))
-    return (rows.select(*[typed[f].alias(f) for f in fields])
-            .where(F.col("pickup_location_id").isNotNull()))
+    return keep_rows(rows, {f: typed[f] for f in fields},
+                     F.col("pickup_location_id").isNotNull())
