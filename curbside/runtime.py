@@ -49,3 +49,24 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the working root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for streaming queries, with its own state partition count.
+
+    A stateful stream keeps as many state partitions as
+    ``spark.sql.shuffle.partitions`` says when its checkpoint is first
+    written, and every micro-batch runs one task per partition.  The child
+    session shares the SparkContext, copies the caller's settings, and sets
+    that number to ``state_partitions`` -- by default the cluster's cores,
+    capped by the caller's setting -- without changing the caller's session.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    if state_partitions is None:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state_partitions = max(1, min(spark.sparkContext.defaultParallelism, configured))
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child

@@ -21,7 +21,7 @@ from curbside.functions.windows import utc_wall_clock_to_instant
 from curbside.operators import decoding, popularity, publishing
 from curbside.operators.popularity import LOCATION
 from curbside.plans.common import data_topics
-from curbside.runtime import new_run_dir
+from curbside.runtime import new_run_dir, streaming_session
 from curbside.schemas import (COUNTS_TOPIC, FHV_CSV_SCHEMA, FHV_TOPIC, SUMS_TOPIC,
                               TRIP_TOPICS)
 from curbside.sources.csv_files import read_csv_stream
@@ -36,11 +36,18 @@ SUM_COLUMNS = [LOCATION, "pickup_count", "window_start", "window_end"]
 
 
 class Run:
-    """Folders of one run: checkpoints, end-of-input controls, outputs."""
+    """One run of a job: its folders and the session its streams run in.
 
-    def __init__(self, spark: SparkSession, label: str, folder: str | None = None):
-        self.spark = spark
+    Folders: one checkpoint per query, end-of-input controls, outputs.  The
+    streams run in a child session (``runtime.streaming_session``) whose
+    state partitions are sized for the cluster, whatever the caller's
+    shuffle-partition setting.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, folder: str | None = None,
+                 state_partitions: int | None = None):
         self.folder = folder or new_run_dir(spark, label)
+        self.session = streaming_session(spark, state_partitions)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
@@ -117,7 +124,7 @@ def _counts_job(spark: SparkSession, data_dir: str, size: str, label: str,
                 strict: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = _trip_store(data_dir, run)
-    run_to_end(spark, [start_count_stage(spark, store, run, size, strict=strict)])
+    run_to_end(spark, [start_count_stage(run.session, store, run, size, strict=strict)])
     return read_counts_topic(spark, store)
 
 
@@ -142,7 +149,7 @@ def sql_popularity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str) -> DataFrame:
     run = Run(spark, label)
     store = data_topics(data_dir, root=run.path("topics"), topics=[COUNTS_TOPIC])
-    run_to_end(spark, [start_sum_stage(spark, store, run, size)])
+    run_to_end(spark, [start_sum_stage(run.session, store, run, size)])
     return read_sums_topic(spark, store)
 
 
@@ -166,8 +173,8 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     run = Run(spark, "stream-busiest-30m")
     store = _trip_store(data_dir, run)
     end = run.end("busiest")
-    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
-    best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", control=end.stream(spark))
+    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
+    best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", control=end.stream(run.session))
     out = run.path("busiest")
     query = (best.writeStream.format("parquet").outputMode("append").option("path", out)
              .option("checkpointLocation", run.checkpoint("busiest")).start())
@@ -179,7 +186,7 @@ def stream_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per location re-emitted whenever they change; the last emission each."""
     run = Run(spark, "stream-totals")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
-    sums = decoding.result_counts(store.read_stream(spark, [SUMS_TOPIC]))
+    sums = decoding.result_counts(store.read_stream(run.session, [SUMS_TOPIC]))
     totals = sums.groupBy(LOCATION).agg(F.sum("pickup_count").alias("total_pickup_count"))
     log = ChangeLog(run.path("changes"))
     query = (totals.writeStream.outputMode("update").foreachBatch(log.write)
@@ -202,7 +209,7 @@ def location_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "totals-upsert")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
     table = VersionedTotals(run.path("totals"))
-    run_to_end(spark, [start_totals_upsert(spark, store, run, table)])
+    run_to_end(spark, [start_totals_upsert(run.session, store, run, table)])
     return table.current(spark)
 
 
@@ -224,7 +231,7 @@ def sql_top_location_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live view of the sums topic: every decoded message, as it arrived."""
     run = Run(spark, "top-location-view")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
-    run_to_end(spark, start_top_location_view(spark, store, run, show=False))
+    run_to_end(spark, start_top_location_view(run.session, store, run, show=False))
     return spark.read.parquet(run.path("view"))
 
 
@@ -237,7 +244,7 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbside.streaming.presets import PYTHON_PRESET, start_preset
     run = Run(spark, "py-preset")
     store = _trip_store(data_dir, run)
-    run_to_end(spark, start_preset(spark, store, run, PYTHON_PRESET))
+    run_to_end(spark, start_preset(run.session, store, run, PYTHON_PRESET))
     return CsvSnapshots(run.path("totals-csv")).latest(spark)
 
 
@@ -253,7 +260,7 @@ def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = False) -> Da
     run = Run(spark, "sql-preset")
     store = _trip_store(data_dir, run)
     declare_trip_tables(spark, store)
-    run_to_end(spark, start_preset(spark, store, run, SQL_PRESET, show=show))
+    run_to_end(spark, start_preset(run.session, store, run, SQL_PRESET, show=show))
     declare_result_tables(spark, store)
     return read_sums_topic(spark, store)
 
@@ -269,8 +276,8 @@ def rolling_csv_sink_counts(spark: SparkSession, data_dir: str,
     run = Run(spark, "rolling-csv")
     store = _trip_store(data_dir, run)
     end = run.end("counts")
-    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
-    counts = stages.counts_stage(trips, "arrival_ts", "10 minutes", control=end.stream(spark))
+    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
+    counts = stages.counts_stage(trips, "arrival_ts", "10 minutes", control=end.stream(run.session))
     out = run.path("rolling_pickup_counts")
     query = (counts.withColumn(LOCATION, F.col(LOCATION).cast("bigint")).repartition(writers)
              .writeStream.format("csv").option("path", out)
@@ -291,9 +298,9 @@ def processing_time_popularity(spark: SparkSession, data_dir: str,
     run = Run(spark, "processing-time")
     store = _trip_store(data_dir, run)
     end = run.end("counts")
-    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
+    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     stamped = trips.withColumn("proctime", F.current_timestamp())
-    counts = stages.counts_stage(stamped, "proctime", size, "0 seconds", end.stream(spark))
+    counts = stages.counts_stage(stamped, "proctime", size, "0 seconds", end.stream(run.session))
     out = run.path("counts")
     query = (counts.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", run.checkpoint("counts")).start())
@@ -313,9 +320,9 @@ def idle_window_close_live(spark: SparkSession, data_dir: str, size: str = "10 m
     """
     run = Run(spark, "idle-close")
     store = _trip_store(data_dir, run)
-    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
+    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     counts = stages.counts_stage(trips, "arrival_ts", size,
-                                 f"{int(lateness.total_seconds())} seconds", heartbeat(spark))
+                                 f"{int(lateness.total_seconds())} seconds", heartbeat(run.session))
     out = run.path("counts")
     started = dt.datetime.now(dt.timezone.utc)
     query = (counts.writeStream.format("parquet").option("path", out)
@@ -406,7 +413,7 @@ def late_trip_drop_stream(spark: SparkSession, data_dir: str,
     """
     run = Run(spark, "late-drop")
     store = _trip_store(data_dir, run)
-    query, end = late_pickup_counts(spark, store, run, lateness)
+    query, end = late_pickup_counts(run.session, store, run, lateness)
     stage = Stage(query, end)
     try:
         close_windows(spark, stage)
