@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest and full-decode jobs, used by tests.
+"""Expected-result SQL (DuckDB) for the ingest and full-decode jobs, used by tests.
 
 Each statement restates a job's rules over the raw tables: integer texts,
 plain decimals, exact date-time layouts, JSON type checks.

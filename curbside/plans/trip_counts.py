@@ -15,7 +15,7 @@ from curbside.plans.common import arrivals, trip_records
 from curbside.schemas import FHV_TOPIC, GREEN_TOPIC
 
 # Leniently decoded trip messages as DuckDB SQL over the record table; the
-# building block of the reference SQL below.
+# building block of the expected-result SQL below.
 DECODED_TRIPS_SQL = """
 decoded AS (
   SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS arrival, j,

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement, against DuckDB on small data."""
+"""Every query with an expected-result SQL statement, against DuckDB on small data."""
 
 from __future__ import annotations
 
