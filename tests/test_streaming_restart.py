@@ -72,3 +72,19 @@ def test_upsert_skips_a_batch_already_merged(spark, tmp_path):
                                       "pickup_count bigint"), 1)
     got = {r[0]: r[1] for r in table.current(spark).collect()}
     assert got == {1: 6, None: 2, 3: None, 4: None}
+
+
+def test_replayed_batches_are_written_once(spark, tmp_path):
+    from curbside.streaming.sinks import ChangeLog, CsvSnapshots
+    log = ChangeLog(str(tmp_path / "log"))
+    snaps = CsvSnapshots(str(tmp_path / "snaps"))
+    first = spark.createDataFrame([(1, 5), (None, 1)], "pickup_location_id int, "
+                                  "total_pickup_count bigint")
+    second = spark.createDataFrame([(1, 7)], "pickup_location_id int, total_pickup_count bigint")
+    for df, batch in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        log.write(df, batch)   # each batch delivered twice, as after a restart
+        snaps.write(df, batch)
+    got = {r[0]: r[1] for r in log.latest_per_key(spark, "pickup_location_id",
+                                                   "total_pickup_count").collect()}
+    assert got == {1: 7, None: 1}
+    assert [tuple(r) for r in snaps.latest(spark).collect()] == [(1, 7)]
