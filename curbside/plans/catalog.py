@@ -48,6 +48,12 @@ def declare_trip_tables(spark: SparkSession, store) -> None:
                      F.col("arrival_ts").alias("proctime")).createOrReplaceTempView(view)
 
 
+def drop_declarations(spark: SparkSession, names=tuple(DECLARED_TABLES)) -> None:
+    """Drop table declarations; the topics they were declared over are untouched."""
+    for name in names:
+        spark.catalog.dropTempView(name)
+
+
 def declare_result_tables(spark: SparkSession, store) -> None:
     """Declare popular_pickup_location and top_pickup_location over their topics."""
     counts = decoding.window_results(store.read(spark, [COUNTS_TOPIC]), keep=())

@@ -30,3 +30,14 @@ def test_sql_over_views_keeps_the_current_database(spark, small_dir):
     catalog.sql_over_views(spark, small_dir).count()
     assert spark.catalog.currentDatabase() == before
     assert spark.catalog.databaseExists("tripsdb")
+
+
+def test_dropping_a_declaration_leaves_the_data(spark, small_dir):
+    from curbside.plans.common import data_topics
+    store = data_topics(small_dir)
+    catalog.declare_trip_tables(spark, store)
+    before = spark.table("fhv_trips").count()
+    catalog.drop_declarations(spark, ["fhv_trips"])
+    assert not spark.catalog.tableExists("fhv_trips")
+    catalog.declare_trip_tables(spark, store)
+    assert spark.table("fhv_trips").count() == before
