@@ -43,6 +43,22 @@ class BatchFolders:
                 return f"{base}/{name}"
         return None
 
+    def latest_committed(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """The newest batch (below ``before``) with a complete attempt.
+
+        Batches are tried newest first, so a long-running stream does not
+        check every earlier batch on each new one.
+        """
+        ids = sorted((int(n.split("=", 1)[1]) for n in fs.list_names(spark, self.folder)
+                      if n.startswith(self.prefix + "=")), reverse=True)
+        for batch_id in ids:
+            if before is not None and batch_id >= before:
+                continue
+            path = self.committed(spark, batch_id)
+            if path:
+                return path
+        return None
+
     def committed_batches(self, spark: SparkSession) -> dict[int, str]:
         out = {}
         for name in fs.list_names(spark, self.folder):
@@ -66,10 +82,10 @@ class CsvSnapshots:
         df.coalesce(1).write.option("header", "false").csv(self.batches.new_attempt(batch_id))
 
     def latest(self, spark: SparkSession, schema: str = TOTALS_SCHEMA) -> DataFrame:
-        done = self.batches.committed_batches(spark)
-        if not done:
+        path = self.batches.latest_committed(spark)
+        if path is None:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("header", "false").csv(done[max(done)])
+        return spark.read.schema(schema).option("header", "false").csv(path)
 
 
 class ChangeLog:
@@ -105,12 +121,10 @@ class VersionedTotals:
         self.versions = BatchFolders(folder, "v")
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        done = self.versions.committed_batches(spark)
-        if before is not None:
-            done = {v: p for v, p in done.items() if v < before}
-        if not done:
+        path = self.versions.latest_committed(spark, before)
+        if path is None:
             return spark.createDataFrame([], TOTALS_SCHEMA)
-        return spark.read.schema(TOTALS_SCHEMA).parquet(done[max(done)])
+        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
