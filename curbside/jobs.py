@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "rollup-3m-20m": trip_counts.rollup_3m_20m_cascade,
     "rank-as-written-30m": trip_counts.rank_as_written_30m,
     "busiest-30m": trip_counts.busiest_location_30m,
+    "busiest-per-day": trip_counts.busiest_location_per_day,
     "top3-per-hour": trip_counts.top3_locations_per_hour,
     "approx-distinct-per-hour": trip_counts.approx_distinct_locations_per_hour,
     "approx-top-per-day": trip_counts.approx_top_locations_per_day,

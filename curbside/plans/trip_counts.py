@@ -238,3 +238,30 @@ def sql_popularity_10m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIP_TOTALS_PER_LOCATION_SQL = f"""WITH {DECODED_TRIPS_SQL}
 SELECT pickup_location_id, count(*) AS total_pickup_count FROM decoded GROUP BY ALL"""
+
+
+BUSIEST_LOCATION_PER_DAY_AND_FEED_SQL = f"""WITH {DECODED_TRIPS_SQL},
+counts AS (
+  SELECT time_bucket(INTERVAL '1 day', arrival, TIMESTAMP '1970-01-01') AS window_start,
+         CASE topic WHEN 'fhv-trips' THEN 'fhv' ELSE 'green' END AS feed,
+         pickup_location_id, count(*) AS pickup_count
+  FROM decoded GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, feed
+             ORDER BY pickup_count DESC, pickup_location_id ASC NULLS LAST) AS rank
+  FROM counts
+)
+SELECT window_start, window_start + INTERVAL '1 day' AS window_end, feed,
+       pickup_location_id, pickup_count
+FROM ranked WHERE rank = 1"""
+
+
+def busiest_location_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest location of each UTC day of arrival, per feed."""
+    trips = arrivals(spark, data_dir).withColumn(
+        "feed", F.when(F.col("topic") == F.lit(FHV_TOPIC), F.lit("fhv")).otherwise(F.lit("green")))
+    counts = popularity.window_counts(trips, "arrival_ts", "1 day",
+                                      keys=("feed", "pickup_location_id"))
+    best = ranking.busiest(counts, window_keys=("window_start", "window_end", "feed"))
+    return best.select("window_start", "window_end", "feed", "pickup_location_id", "pickup_count")

@@ -41,6 +41,7 @@ CASES = [
     (trip_counts.strict_decode_rejects, ingest_sql.STRICT_REJECTS_SQL),
     (quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
     (quality.redelivery_report, quality.REDELIVERY_REPORT_SQL),
+    (trip_counts.busiest_location_per_day, trip_counts.BUSIEST_LOCATION_PER_DAY_AND_FEED_SQL),
 ]
 
 STREAM_CASES = [
