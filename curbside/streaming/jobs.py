@@ -265,27 +265,42 @@ def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = False) -> Da
     return read_sums_topic(spark, store)
 
 
-def rolling_csv_sink_counts(spark: SparkSession, data_dir: str,
-                            rows_per_file: int = 2_000_000, writers: int = 4) -> DataFrame:
-    """10-minute counts written as rolling CSV files by at most ``writers`` tasks.
+ROLLING_CSV_SCHEMA = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
+                      "pickup_location_id BIGINT, pickup_count BIGINT")
 
-    A new file starts every micro-batch (a trigger interval bounds a file's
-    age) and after ``rows_per_file`` rows (about 128 MB of these rows).  The
+
+def start_rolling_csv_counts(spark: SparkSession, store: TopicStore, run: Run, folder: str,
+                             size: str = "10 minutes", writers: int = 4,
+                             rows_per_file: int = 2_000_000, roll_interval: str | None = None,
+                             bounded: bool = True) -> Stage:
+    """Window counts written as rolling CSV files by at most ``writers`` tasks.
+
+    A file never holds more than ``rows_per_file`` rows (about 128 MB of
+    these rows), and every micro-batch starts new files, so a trigger of
+    ``roll_interval`` (say "1 hour") bounds a file's age in a live run.  The
     file sink's commit log makes a restarted query skip committed batches.
+    The location is widened to BIGINT, as the file table declares it.
     """
+    end = run.end("rolling") if bounded else None
+    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
+    counts = stages.counts_stage(trips, "arrival_ts", size,
+                                 control=end.stream(spark) if end else None)
+    writer = (counts.withColumn(LOCATION, F.col(LOCATION).cast("bigint")).repartition(writers)
+              .writeStream.format("csv").option("path", folder)
+              .option("maxRecordsPerFile", str(rows_per_file))
+              .option("checkpointLocation", run.checkpoint("rolling")))
+    if roll_interval:
+        writer = writer.trigger(processingTime=roll_interval)
+    return Stage(writer.start(), end)
+
+
+def rolling_csv_sink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-minute counts as rolling CSV files by at most 4 writers, read back."""
     run = Run(spark, "rolling-csv")
     store = _trip_store(data_dir, run)
-    end = run.end("counts")
-    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
-    counts = stages.counts_stage(trips, "arrival_ts", "10 minutes", control=end.stream(run.session))
     out = run.path("rolling_pickup_counts")
-    query = (counts.withColumn(LOCATION, F.col(LOCATION).cast("bigint")).repartition(writers)
-             .writeStream.format("csv").option("path", out)
-             .option("maxRecordsPerFile", str(rows_per_file))
-             .option("checkpointLocation", run.checkpoint("counts")).start())
-    run_to_end(spark, [Stage(query, end)])
-    return spark.read.schema("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
-                             "pickup_location_id BIGINT, pickup_count BIGINT").csv(out)
+    run_to_end(spark, [start_rolling_csv_counts(run.session, store, run, out)])
+    return spark.read.schema(ROLLING_CSV_SCHEMA).csv(out)
 
 
 def processing_time_popularity(spark: SparkSession, data_dir: str,

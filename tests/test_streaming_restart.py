@@ -88,3 +88,14 @@ def test_replayed_batches_are_written_once(spark, tmp_path):
                                                    "total_pickup_count").collect()}
     assert got == {1: 7, None: 1}
     assert [tuple(r) for r in snaps.latest(spark).collect()] == [(1, 7)]
+
+
+def test_streaming_session_leaves_the_caller_alone(spark):
+    from curbside.runtime import streaming_session
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    child = streaming_session(spark, state_partitions=3)
+    assert child.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get(
+        "spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert child.sparkContext is spark.sparkContext
