@@ -16,3 +16,22 @@ def test_a_failing_feed_is_reported(spark, small_dir, tmp_path):
                               "green": (broken, stores["green"], str(tmp_path / "green" / "t"))})
     # The healthy feed still published its trips.
     assert ingest.published_trips(spark, stores["fhv"], "fhv").count() > 0
+
+
+def test_published_messages_keep_field_order_and_iso_times(spark, small_dir, tmp_path):
+    import json
+    import re
+    store = FileTopics(root=str(tmp_path / "pub"))
+    ingest.publish_feed(read_table(spark, small_dir, "green_trip_rows"), "green", store,
+                        str(tmp_path / "pub" / "topics"))
+    records = store.read(spark, ["green-trips"]).select("key", "value").collect()
+    assert records and all(r["key"] is None for r in records)
+    order = ["pickup_location_id", "passenger_count", "vendor_id", "pickup_datetime",
+             "dropoff_datetime", "trip_distance", "tip_amount", "fare_amount"]
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
+    for r in records:
+        message = json.loads(bytes(r["value"]).decode(), object_pairs_hook=list)
+        assert [k for k, _ in message] == order
+        fields = dict(message)
+        assert iso.match(fields["pickup_datetime"]) and iso.match(fields["dropoff_datetime"])
+        assert isinstance(fields["trip_distance"], float)
