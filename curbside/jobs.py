@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "stream-counts-10m-strict": streaming.sql_popularity_10m,
     "stream-sums-20m": streaming.py_rollup_20m,
     "stream-sums-60m": streaming.sql_rollup_60m,
+    "stream-sums-60m-dedup": streaming.stream_rollup_dedup_60m,
     "stream-busiest-30m": streaming.stream_busiest_location_30m,
     "stream-totals": streaming.stream_location_totals,
     "stream-totals-upsert": streaming.location_totals_upsert,

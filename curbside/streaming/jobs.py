@@ -27,7 +27,7 @@ from curbside.schemas import (COUNTS_TOPIC, FHV_CSV_SCHEMA, FHV_TOPIC, SUMS_TOPI
 from curbside.sources.csv_files import read_csv_stream
 from curbside.sources.topics import FileTopics, TopicStore
 from curbside.streaming import stages
-from curbside.streaming.control import InputEnd, heartbeat
+from curbside.streaming.control import InputEnd, heartbeat, with_control
 from curbside.streaming.runner import Stage, close_windows, run_to_end
 from curbside.streaming.sinks import ChangeLog, CsvSnapshots, VersionedTotals
 
@@ -82,12 +82,28 @@ def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: st
 def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
                     lateness: str = stages.ARRIVAL_LATENESS, name: str = "sums",
                     in_topic: str = COUNTS_TOPIC, out_topic: str = SUMS_TOPIC,
-                    bounded: bool = True) -> Stage:
-    """Window counts summed per ``size`` window of their arrival, to a topic."""
-    counts = decoding.result_counts(store.read_stream(spark, [in_topic]))
+                    bounded: bool = True, drop_resent: bool = False) -> Stage:
+    """Window counts summed per ``size`` window of their arrival, to a topic.
+
+    ``drop_resent`` counts a message whose topic, partition and value repeat
+    an earlier one (within ``lateness``) only once: a Kafka sink delivers at
+    least once, so a retried stage-1 batch can send a result again.
+    """
+    records = store.read_stream(spark, [in_topic])
     end = run.end(name) if bounded else None
-    sums = stages.sums_stage(counts, "timestamp", size, lateness,
-                             end.stream(spark) if end else None)
+    control = end.stream(spark) if end else None
+    if drop_resent:
+        # One watermark, defined before the de-duplication; end-of-input
+        # markers move it here even though decoding then skips them.
+        marked = with_control(records.select("topic", "partition", "value", "timestamp"),
+                              "timestamp", control)
+        deduped = (marked.withWatermark("timestamp", lateness)
+                   .dropDuplicatesWithinWatermark(["topic", "partition", "value"]))
+        sums = stages.sums_stage(decoding.result_counts(deduped), "timestamp", size,
+                                 watermarked=True)
+    else:
+        sums = stages.sums_stage(decoding.result_counts(records), "timestamp", size, lateness,
+                                 control)
     out = stages.window_result_records(sums, out_topic, SUM_COLUMNS)
     query = store.write_stream(out, out_topic, run.checkpoint(name)).start()
     return Stage(query, end)
@@ -146,10 +162,12 @@ def sql_popularity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_job(spark, data_dir, "10 minutes", "sql-popularity-10m", strict=True)
 
 
-def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str) -> DataFrame:
+def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str,
+              drop_resent: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = data_topics(data_dir, root=run.path("topics"), topics=[COUNTS_TOPIC])
-    run_to_end(spark, [start_sum_stage(run.session, store, run, size)])
+    run_to_end(spark, [start_sum_stage(run.session, store, run, size,
+                                       drop_resent=drop_resent)])
     return read_sums_topic(spark, store)
 
 
@@ -168,6 +186,19 @@ def stream_rollup_60m(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sums_job(spark, data_dir, "60 minutes", "stream-rollup-60m")
 
 
+def stream_rollup_dedup_60m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous hourly sums of the window counts, each re-sent message counted once.
+
+    Copies of a message (same topic, partition and value) that arrive within
+    the lateness allowance count once.  A copy in a later micro-batch is
+    dropped; among copies in one micro-batch the first one the task meets is
+    kept, which is the lowest offset when a task reads a topic partition in
+    order (a Kafka partition split over several tasks loses that guarantee).
+    """
+    return _sums_job(spark, data_dir, "60 minutes", "stream-rollup-dedup-60m",
+                     drop_resent=True)
+
+
 def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous busiest location per 30-minute window, one row per window."""
     run = Run(spark, "stream-busiest-30m")

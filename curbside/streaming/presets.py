@@ -32,15 +32,18 @@ SQL_PRESET = Preset("sql", "10 minutes", "60 minutes", strict=True, last_step="l
 
 
 def start_preset(spark: SparkSession, store: TopicStore, run: jobs.Run, preset: Preset,
-                 bounded: bool = True, show: bool = True) -> list[Stage]:
+                 bounded: bool = True, show: bool = True, drop_resent: bool = False) -> list[Stage]:
     """Start every query of a preset at once; they run concurrently.
 
     ``bounded`` adds end-of-input controls to the windowed stages (for
-    replays); a live deployment leaves them out.
+    replays); a live deployment leaves them out.  ``drop_resent`` makes the
+    second stage count a re-sent stage-1 result once, as needed when the
+    topics live on Kafka, whose sink delivers at least once.
     """
     stages = [jobs.start_count_stage(spark, store, run, preset.count_window,
                                      strict=preset.strict, bounded=bounded),
-              jobs.start_sum_stage(spark, store, run, preset.sum_window, bounded=bounded)]
+              jobs.start_sum_stage(spark, store, run, preset.sum_window, bounded=bounded,
+                                   drop_resent=drop_resent)]
     if preset.last_step == "totals_csv":
         stages.append(jobs.start_totals_stage(spark, store, run,
                                               CsvSnapshots(run.path("totals-csv"))))

@@ -38,10 +38,18 @@ def counts_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRI
 
 
 def sums_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRIVAL_LATENESS,
-               control: DataFrame | None = None) -> DataFrame:
-    """Sum of ``pickup_count`` per window and location, in the sink column order."""
-    both = with_control(rows.select(time_col, LOCATION, "pickup_count"), time_col, control)
-    summed = (both.withWatermark(time_col, lateness)
+               control: DataFrame | None = None, watermarked: bool = False) -> DataFrame:
+    """Sum of ``pickup_count`` per window and location, in the sink column order.
+
+    ``watermarked`` rows already carry a watermark on ``time_col`` (defined
+    upstream, with any control rows); the stage then adds neither.
+    """
+    if watermarked:
+        both = rows.select(time_col, LOCATION, "pickup_count").withColumn("is_real", F.lit(True))
+    else:
+        both = with_control(rows.select(time_col, LOCATION, "pickup_count"), time_col,
+                            control).withWatermark(time_col, lateness)
+    summed = (both
               .groupBy(F.window(time_col, size).alias("_w"), LOCATION)
               .agg(F.sum(F.when(F.col("is_real"), F.col("pickup_count"))).alias("pickup_count"),
                    F.count_if(F.col("is_real")).alias("_n")))

@@ -47,6 +47,7 @@ CASES = [
 STREAM_CASES = [
     (jobs.py_popularity_3m, trip_counts.TRIP_COUNTS_PER_3_MINUTES_SQL),
     (jobs.sql_rollup_60m, result_topics.COUNT_SUMS_PER_HOUR_SQL),
+    (jobs.stream_rollup_dedup_60m, result_topics.COUNT_SUMS_PER_HOUR_FIRST_COPIES_SQL),
     (jobs.py_rollup_20m, result_topics.COUNT_SUMS_PER_20_MINUTES_SQL),
     (jobs.stream_location_totals, result_topics.TOTALS_PER_LOCATION_SQL),
     (jobs.location_totals_upsert, result_topics.TOTALS_PER_LOCATION_SQL),
