@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from curbside.functions.messages import (decode_lenient, strict_parts, strict_reject_reason,
                                          value_text, with_message_datetimes)
+from curbside.functions.rows import keep_rows
+from curbside.functions.text import parse_message_datetime
 from curbside.schemas import (FHV_MESSAGE_FIELDS, FHV_TOPIC, GREEN_MESSAGE_FIELDS,
                               GREEN_TOPIC, TRIP_KEY_FIELDS, WINDOW_RESULT_FIELDS)
 
@@ -26,6 +28,18 @@ def trip_keys(records: DataFrame, keep=RECORD_KEYS) -> DataFrame:
     return out.withColumnRenamed("timestamp", "arrival_ts")
 
 
+def timed_trips(records: DataFrame) -> DataFrame:
+    """``pickup_location_id, pickup_datetime`` of trips whose pickup time parses.
+
+    The pickup time is parsed once per message and filtered on through
+    ``keep_rows``.
+    """
+    decoded = decode_lenient(records, TRIP_KEY_FIELDS)
+    columns = {"pickup_location_id": F.col("pickup_location_id"),
+               "pickup_datetime": parse_message_datetime(F.col("pickup_datetime"))}
+    return keep_rows(decoded, columns, F.col("pickup_datetime").isNotNull())
+
+
 def trip_arrivals(records: DataFrame) -> DataFrame:
     """The narrowest decode for counting: ``topic, arrival_ts, pickup_location_id``."""
     out = decode_lenient(records, T.StructType([TRIP_KEY_FIELDS["pickup_location_id"]]),

@@ -156,8 +156,7 @@ def daily_location_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_pickup_time_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per 10-minute window of their own pickup time (no time zone)."""
-    trips = decoding.trip_keys(trip_records(spark, data_dir), keep=())
-    trips = trips.where(F.col("pickup_datetime").isNotNull())
+    trips = decoding.timed_trips(trip_records(spark, data_dir))
     return popularity.window_counts(trips, "pickup_datetime", "10 minutes", instant=False)
 
 

@@ -407,10 +407,9 @@ def late_pickup_counts(spark: SparkSession, store: TopicStore, run: Run, latenes
     whose pickup time is behind the watermark when they arrive are dropped
     and reported per batch in the query progress.
     """
-    trips = decoding.trip_keys(store.read_stream(spark, TRIP_TOPICS), keep=())
-    timed = (trips.where(F.col("pickup_datetime").isNotNull())
-             .select(utc_wall_clock_to_instant(F.col("pickup_datetime")).alias("pickup_ts"),
-                     LOCATION))
+    trips = decoding.timed_trips(store.read_stream(spark, TRIP_TOPICS))
+    timed = trips.select(utc_wall_clock_to_instant(F.col("pickup_datetime")).alias("pickup_ts"),
+                         LOCATION)
     end = run.end("late")
     counts = stages.counts_stage(timed, "pickup_ts", size, lateness, end.stream(spark))
     query = (counts.writeStream.format("parquet").option("path", run.path("counts"))
@@ -439,8 +438,7 @@ def late_trips_by_window(spark: SparkSession, store: TopicStore, emitted: DataFr
     The stream's emitted counts are compared with the same counts over every
     trip the topics hold; the difference is what the lateness limit dropped.
     """
-    trips = decoding.trip_keys(store.read(spark, TRIP_TOPICS), keep=())
-    timed = trips.where(F.col("pickup_datetime").isNotNull())
+    timed = decoding.timed_trips(store.read(spark, TRIP_TOPICS))
     full = popularity.window_counts(timed, "pickup_datetime", size, instant=False)
     keys = ["window_start", "window_end", LOCATION]
     joined = full.join(emitted.withColumnRenamed("pickup_count", "_emitted"),
