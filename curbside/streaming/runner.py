@@ -38,17 +38,26 @@ def _final_watermark(progress: dict) -> bool:
 
 
 def close_windows(spark: SparkSession, stage: Stage, settle: int = 1,
-                  max_signals: int = 4) -> None:
+                  max_signals: int = 4, input_complete: bool = False) -> None:
     """Read all available input, then signal its end until the windows are out.
 
     A window is evicted by the first batch that runs with a watermark past
     its end.  Spark usually runs such a batch on its own right after the
     marker's batch; a further marker forces one when it does not.  Chained
     stateful stages need ``settle`` batches with the final watermark.
+
+    ``input_complete`` says every input record is already in place (a
+    recorded topic, or an upstream stage that has finished): the marker is
+    then written first and read in the same micro-batch as the data.
     """
+    if stage.end is not None and input_complete:
+        stage.end.signal(spark)
     drain(stage.query)
     if stage.end is None:
         return
+    recent = stage.query.recentProgress[-settle:]
+    if len(recent) == settle and all(_final_watermark(p) for p in recent):
+        return
     for _ in range(max_signals):
         stage.end.signal(spark)
         drain(stage.query)
@@ -59,9 +68,14 @@ def close_windows(spark: SparkSession, stage: Stage, settle: int = 1,
 
 
 def run_to_end(spark: SparkSession, stages: list[Stage], settle: int = 1) -> None:
+    """Drive started stages over complete input until each has emitted everything.
+
+    The first stage's input must already be complete; each later stage's
+    input is complete once the stages before it are done.
+    """
     try:
         for stage in stages:
-            close_windows(spark, stage, settle)
+            close_windows(spark, stage, settle, input_complete=True)
     finally:
         for stage in stages:
             if stage.query.isActive:
