@@ -38,6 +38,10 @@ class InputEnd:
         fs.make_dirs(spark, self.folder)
         return spark.readStream.schema(CONTROL_SCHEMA).parquet(self.folder)
 
+    def signalled(self, spark: SparkSession) -> bool:
+        """Whether an end-of-input marker has been written."""
+        return any(n.endswith(".parquet") for n in fs.list_names(spark, self.folder))
+
     def signal(self, spark: SparkSession) -> None:
         """Tell the stage its input has ended."""
         marker = spark.range(1).select(

@@ -58,6 +58,14 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def input_complete(self, name: str) -> None:
+        """Mark stage ``name``'s input as complete before the stage starts.
+
+        Replays of recorded topics know this up front; the marker is then
+        read in the first micro-batch, together with the data.
+        """
+        self.end(name).signal(self.session)
+
 
 # ---------------------------------------------------------------- stage 1
 def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
@@ -140,6 +148,7 @@ def _counts_job(spark: SparkSession, data_dir: str, size: str, label: str,
                 strict: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = _trip_store(data_dir, run)
+    run.input_complete("counts")
     run_to_end(spark, [start_count_stage(run.session, store, run, size, strict=strict)])
     return read_counts_topic(spark, store)
 
@@ -166,6 +175,7 @@ def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str,
               drop_resent: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = data_topics(data_dir, root=run.path("topics"), topics=[COUNTS_TOPIC])
+    run.input_complete("sums")
     run_to_end(spark, [start_sum_stage(run.session, store, run, size,
                                        drop_resent=drop_resent)])
     return read_sums_topic(spark, store)
@@ -203,6 +213,7 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     """Continuous busiest location per 30-minute window, one row per window."""
     run = Run(spark, "stream-busiest-30m")
     store = _trip_store(data_dir, run)
+    run.input_complete("busiest")
     end = run.end("busiest")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", control=end.stream(run.session))
@@ -275,6 +286,7 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbside.streaming.presets import PYTHON_PRESET, start_preset
     run = Run(spark, "py-preset")
     store = _trip_store(data_dir, run)
+    run.input_complete("counts")
     run_to_end(spark, start_preset(run.session, store, run, PYTHON_PRESET))
     return CsvSnapshots(run.path("totals-csv")).latest(spark)
 
@@ -290,6 +302,7 @@ def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = False) -> Da
     from curbside.streaming.presets import SQL_PRESET, start_preset
     run = Run(spark, "sql-preset")
     store = _trip_store(data_dir, run)
+    run.input_complete("counts")
     declare_trip_tables(spark, store)
     run_to_end(spark, start_preset(run.session, store, run, SQL_PRESET, show=show))
     declare_result_tables(spark, store)
@@ -329,6 +342,7 @@ def rolling_csv_sink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute counts as rolling CSV files by at most 4 writers, read back."""
     run = Run(spark, "rolling-csv")
     store = _trip_store(data_dir, run)
+    run.input_complete("rolling")
     out = run.path("rolling_pickup_counts")
     run_to_end(spark, [start_rolling_csv_counts(run.session, store, run, out)])
     return spark.read.schema(ROLLING_CSV_SCHEMA).csv(out)
@@ -343,6 +357,7 @@ def processing_time_popularity(spark: SparkSession, data_dir: str,
     """
     run = Run(spark, "processing-time")
     store = _trip_store(data_dir, run)
+    run.input_complete("counts")
     end = run.end("counts")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     stamped = trips.withColumn("proctime", F.current_timestamp())

@@ -50,7 +50,7 @@ def close_windows(spark: SparkSession, stage: Stage, settle: int = 1,
     recorded topic, or an upstream stage that has finished): the marker is
     then written first and read in the same micro-batch as the data.
     """
-    if stage.end is not None and input_complete:
+    if stage.end is not None and input_complete and not stage.end.signalled(spark):
         stage.end.signal(spark)
     drain(stage.query)
     if stage.end is None:
