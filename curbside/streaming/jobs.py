@@ -269,11 +269,15 @@ def start_top_location_view(spark: SparkSession, store: TopicStore, run: Run,
     return out
 
 
-def sql_top_location_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live view of the sums topic: every decoded message, as it arrived."""
+def sql_top_location_view(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """The live view of the sums topic: every decoded message, as it arrived.
+
+    Rows are shown on the console as they arrive (20 per micro-batch) and
+    stored; the stored rows are returned.
+    """
     run = Run(spark, "top-location-view")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
-    run_to_end(spark, start_top_location_view(run.session, store, run, show=False))
+    run_to_end(spark, start_top_location_view(run.session, store, run, show=show))
     return spark.read.parquet(run.path("view"))
 
 
@@ -291,7 +295,7 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvSnapshots(run.path("totals-csv")).latest(spark)
 
 
-def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """The SQL preset: strict 10-minute counts, hourly sums, and the live view.
 
     The four tables are declared over the topics.  Stage 1 decodes strictly,
