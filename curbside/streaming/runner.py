@@ -1,10 +1,13 @@
 """Running streaming stages over bounded input until every window is out.
 
-``run_to_end`` starts nothing itself: it drives already started queries, in
-pipeline order, until each has read all available input, then signals the
-end of input to the stage so its last windows close, and moves on to the
-next stage, which reads the first one's output.  Every stage keeps its
-progress in its own checkpoint, so a stopped run resumes where it left off.
+``run_to_end`` starts nothing itself: it drives already started queries in
+pipeline order.  A stage's input is complete once the stages before it are
+done (the first stage replays input that is already complete), so the
+runner signals the end of input to the stage, unless that was done before
+it started, and drains it until its last windows are out; then it moves on
+to the next stage, which reads the previous one's output.  Every stage
+keeps its progress in its own checkpoint, so a stopped run resumes where it
+left off.
 """
 
 from __future__ import annotations
