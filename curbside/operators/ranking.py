@@ -60,7 +60,7 @@ def rank_within(counts: DataFrame, partition_keys, keep: int = 1) -> DataFrame:
     """Number rows within ``partition_keys`` by count, descending; keep row ``keep``.
 
     With the location among the partition keys every group holds one row, so
-    every count is kept: this is the ranking draft as it was written.
+    every count is kept.
     """
     order = Window.partitionBy(*partition_keys).orderBy(F.col("pickup_count").desc())
     return (counts.withColumn("_row", F.row_number().over(order))
