@@ -15,3 +15,9 @@ def test_run_writes_the_result(spark, small_dir, tmp_path):
     assert main(["run", "busiest-30m", small_dir, out]) == 0
     assert rows_of(spark.read.parquet(out)) == rows_of(
         trip_counts.busiest_location_30m(spark, small_dir))
+
+
+def test_list_prints_every_job(capsys):
+    assert main(["list"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert [line.split()[0] for line in lines] == sorted(JOBS)
