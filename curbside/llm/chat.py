@@ -12,7 +12,8 @@ texts only, and on each of them once: repeated turns are masked.
 Only DataFrame functions run on the executors.  A conversation's running sums
 are taken in blocks of turns, then over blocks, so no task sorts a long
 conversation as a whole.  NULL texts are empty, and NULL roles are the empty
-role; rows with equal turn numbers follow each other by role and text.
+role; rows with equal turn numbers follow each other by role and text, those
+without a number come last.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def estimated_tokens(text: Column) -> Column:
 
 def placed_turns(turns: DataFrame) -> DataFrame:
     """Turns with their number and the tokens before them in the conversation."""
-    order = ["turn", "role", "text"]
+    order = [F.asc_nulls_last("turn"), "role", "text"]
     blocks = turns.groupBy("conv_id", "block").agg(
         F.sum("tokens").alias("block_tokens"), F.count(F.lit(1)).alias("block_turns"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +86,7 @@ def formatted_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKE
     turns = placed_turns(conversations.select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text.alias("text"), estimated_tokens(text).alias("tokens"),
-        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1 << 62)).alias("block")))
+        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 62)).alias("block")))
     own = F.floor(F.col("begin") / window_tokens)
     is_system = (F.col("number") == 0) & (F.col("role") == "system")
     head = F.concat(F.lit(START), escaped_role(F.col("role")), F.lit("\n"))
