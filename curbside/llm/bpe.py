@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -63,15 +66,18 @@ class Codec:
         self.pieces = Remembered(self.merged)
         self.blankless = Remembered(self._blankless_ids)
 
-    def merged(self, piece: str) -> tuple[int, ...]:
-        """Token ids of one piece: merge the leftmost lowest-ranked pair until none is left."""
+    def merged(self, piece: str) -> bytes:
+        """Token ids of one piece, as 32-bit numbers end to end.
+
+        The leftmost lowest-ranked pair is merged until none is left.
+        """
         raw = piece.encode()
         ids = [self.inner[b] for b in raw]
         ids[-1] = self.last[raw[-1]]
         none = len(self.made)
         leaves = [self.ranks.get(pair, none) for pair in pairwise(ids)]
-        return tuple(self._merge_few(ids, leaves) if len(leaves) <= FAN
-                     else self._merge_many(ids, leaves))
+        merge = self._merge_few if len(leaves) <= FAN else self._merge_many
+        return array("I", merge(ids, leaves)).tobytes()
 
     def _merge_few(self, ids: list[int], leaves: list[int]) -> list[int]:
         """Merging where the tree is one node over all leaves."""
@@ -121,29 +127,28 @@ class Codec:
             i = after[i]
         return found
 
-    def _blankless_ids(self, text: str) -> tuple[int, ...]:
+    def _blankless_ids(self, text: str) -> bytes:
         """Token ids of text without blanks."""
-        return tuple(chain.from_iterable(map(self.pieces.__getitem__, PIECES.findall(text))))
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
-    def _plain_ids(self, text: str) -> list[int]:
+    def _plain_ids(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text)
         # str.lower gives a sigma at a word's end another form; letter by letter it doesn't.
         text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        return list(chain.from_iterable(
-            map(self.blankless.__getitem__, text.replace("\n", " ").split(" "))))
+        return b"".join(map(self.blankless.__getitem__, text.replace("\n", " ").split(" ")))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids; the strings of special tokens in the text are those tokens."""
-        if not any(token in text for token in self.special):
-            return self._plain_ids(text)
-        ids, start = [], 0
-        for found in self.specials.finditer(text):
-            ids += self._plain_ids(text[start:found.start()])
-            ids.append(self.special[found[0]])
-            start = found.end()
-        return ids + self._plain_ids(text[start:])
-
-    def decode(self, ids: list[int]) -> str:
+        parts, start = [], 0
+        if any(token in text for token in self.special):
+            for found in self.specials.finditer(text):
+                parts += [self._plain_ids(text[start:found.start()]),
+                          array("I", [self.special[found[0]]]).tobytes()]
+                start = found.end()
+        parts.append(self._plain_ids(text[start:]))
+        return np.frombuffer(b"".join(parts), np.uint32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The tokens as the vocabulary writes them, with a space between."""
         return " ".join(map(self.tokens.__getitem__, ids))
 

@@ -71,7 +71,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = codec.encode(text.as_py())
+                ids = codec.encode(text.as_py()).tolist()
                 rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                              hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
             columns = list(zip(*rows, strict=True)) or [[], [], []]

@@ -157,9 +157,8 @@ def packed_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text.as_py())
-                ids.append(END_TOKEN)
-                if found := packer.add(doc_id.as_py(), np.array(ids, "<u4")):
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(END_TOKEN)).astype("<u4", copy=False)
+                if found := packer.add(doc_id.as_py(), ids):
                     yield table(found)
         if found := packer.finish():
             yield table(found)
