@@ -1,9 +1,10 @@
 """Removing passages that repeat across documents, by content-defined chunks of lines.
 
-A text's lines are hashed, and a rolling hash over each line and the one before
-it decides where chunks end.  So chunks depend on the lines around them alone:
-text put in front of a passage does not shift the passage's chunks.  A line of
-many words is a chunk of its own.
+A text's lines are hashed, and a chunk ends where a rolling hash over each line
+and the one before it is lower than at both neighbours: every third line on
+average, and never two in a row.  So chunks depend on the lines around them
+alone: text put in front of a passage does not shift the passage's chunks.  A
+line of many words is a chunk of its own.
 
 Chunks of several lines, or of one long line, that occur more than once are
 compared byte by byte.  The first occurrence stays, by document id and place;
@@ -22,29 +23,26 @@ from pyspark.sql import functions as F
 from curbside.llm.common import fresh_name, text_of
 
 LONG_LINE_WORDS = 50
-# On average a chunk ends after so many lines.
-CHUNK_LINES = 3
 
 
-def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES,
+def line_chunks(text: Column,
                 long_words: int = LONG_LINE_WORDS) -> Column:
     """A text's chunks in order: array of ``lines``, a string, and ``counts``, a boolean.
 
     ``counts`` marks chunks of several lines or of one long line.
     """
-    def ends(lines: Column) -> Column:
-        """For each line: its hash, and whether it is long."""
-        return F.transform(lines, lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
+    def marked(hashes: Column, lines: Column) -> Column:
+        """For each line: the rolling hash there, and whether the line is long."""
+        return F.transform(lines, lambda line, n: F.struct(
+            F.xxhash64(F.coalesce(F.get(hashes, n - 1), F.lit(0)), F.get(hashes, n)).alias("rolling"),
             (F.size(F.split(line, r"\s+")) >= long_words).alias("long")))
 
     def last_lines(marks: Column) -> Column:
         """Places, from 1, of the lines that end a chunk."""
         def is_last(n: Column) -> Column:
-            this, following = F.get(marks, n - 1), F.get(marks, n)
-            rolling = F.xxhash64(F.coalesce(F.get(marks, n - 2)["hash"], F.lit(0)), this["hash"])
-            return (F.pmod(rolling, F.lit(chunk_lines)) == 0) | this["long"] | F.coalesce(
-                following["long"], F.lit(True))
+            before, this, after = (F.get(marks, n + k) for k in (-2, -1, 0))
+            lowest = (this["rolling"] < before["rolling"]) & (this["rolling"] <= after["rolling"])
+            return F.coalesce(lowest, F.lit(False)) | this["long"] | F.coalesce(after["long"], F.lit(True))
 
         return F.filter(F.sequence(F.lit(1), F.size(marks)), is_last)
 
@@ -58,7 +56,9 @@ def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES,
                 ((F.size(own) > 1) | (F.size(F.split(own[0], r"\s+")) >= long_words)).alias("counts"))))
 
     return bound(F.split(text, "\n"), lambda lines: bound(
-        F.struct(lines.alias("lines"), bound(ends(lines), last_lines).alias("last")), cut))
+        F.struct(lines.alias("lines"),
+                 bound(bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: marked(hashes, lines)),
+                       last_lines).alias("last")), cut))
 
 
 def bound(value: Column, use) -> Column:
@@ -66,14 +66,13 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def without_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                            chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows and columns of ``docs`` without the repeated chunks of their texts."""
     text = F.col("text")
     # Rows are told apart by id and text, since ids may repeat.
     chunks = (docs.select(F.col(id_column).alias("doc"), text_of(text_column).alias("text"))
               .select("doc", F.xxhash64(text).alias("version"),
-                      F.posexplode(line_chunks(text, chunk_lines)).alias("n", "chunk"))
+                      F.posexplode(line_chunks(text)).alias("n", "chunk"))
               .where("chunk.counts")
               .select(F.struct("doc", "version", "n").alias("place"), F.col("chunk.lines").alias("lines")))
     # Grouping by the lines compares their bytes. Copies are combined before they move.
@@ -86,7 +85,7 @@ def without_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_col
                .groupBy("place.doc", "place.version").agg(F.collect_set("place.n").alias("surplus")))
     names = {n: fresh_name(docs.columns, n) for n in ("doc", "version", "surplus")}
     surplus = surplus.select(*(F.col(n).alias(name) for n, name in names.items()))
-    kept = bound(F.struct(line_chunks(F.col(text_column), chunk_lines).alias("chunks"),
+    kept = bound(F.struct(line_chunks(F.col(text_column)).alias("chunks"),
                           F.col(names["surplus"]).alias("surplus")), lambda both: F.array_join(
         F.transform(F.filter(both["chunks"], lambda c, n: ~F.array_contains(both["surplus"], n)),
                     lambda c: c["lines"]), "\n"))

@@ -109,7 +109,8 @@ def chosen_windows(ranks: np.ndarray) -> np.ndarray:
         best = np.minimum(best[:-reach], best[reach:])
         reach *= 2
     places = np.bincount(best & (BYTES_AT_ONCE - 1), minlength=n)
-    return np.flatnonzero(places >= LEAST_PLACES)
+    found = np.flatnonzero(places >= LEAST_PLACES)
+    return found if len(found) else best[:1] & (BYTES_AT_ONCE - 1)  # a text of one repeated letter
 
 
 def features(part: np.ndarray, ranks: np.ndarray) -> np.ndarray:
