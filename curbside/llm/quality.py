@@ -95,19 +95,21 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         .select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")),
         "id", most)
 
-    @pandas_udf("slots array<int>, counts array<float>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(s.astype(np.int32), c.astype(np.float32))
-                             for s, c in map(features, texts)], columns=["slots", "counts"])
-
-    rows = (docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-            .join(F.broadcast(chosen), "id").select("id", "label", hashed("text").alias("f"))
-            .select("id", "label", "f.*").toPandas()
-            .sort_values("id", key=lambda ids: pd.util.hash_array(ids.to_numpy()), kind="stable"))
+    @pandas_udf("binary")
+    def hashed(texts: pd.Series) -> pd.Series:
+        """Slots, then scaled counts, as 32-bit numbers: the driver holds all of them at once."""
+        return pd.Series([s.astype(np.int32).tobytes() + c.astype(np.float32).tobytes()
+                          for s, c in map(features, texts)], dtype=object)
+
+    rows = sorted(docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+                  .join(F.broadcast(chosen), "id")
+                  .select(F.xxhash64("id").alias("order"), "label", hashed("text").alias("f"))
+                  .collect())
     model = FollowTheLeader()
     for _ in range(EPOCHS):
-        for slots, counts, label in zip(rows["slots"], rows["counts"], rows["label"], strict=True):
-            model.learn(np.asarray(slots, np.int64), np.asarray(counts, float), label)
+        for _, label, f in rows:
+            half = len(f) // 2
+            model.learn(np.frombuffer(f[:half], np.int32), np.frombuffer(f[half:], np.float32), label)
     weights = model.weights(slice(None))
     used = np.flatnonzero(weights)
     return used, weights[used]
