@@ -11,7 +11,7 @@ from curbside.runtime import work_root
 
 
 # Results of a per-word function that a Python process remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class Remembered(dict):

@@ -31,7 +31,7 @@ EPOCHS = 5
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=200_000)
 def _word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word) >> 1
 
