@@ -34,14 +34,20 @@ def _with_corrupt(fields: T.StructType) -> T.StructType:
 def parse_object(text: Column, fields: T.StructType) -> Column:
     """Struct of ``fields`` plus the corrupt-record marker."""
     return F.from_json(text, _with_corrupt(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is a JSON object (well-formed, possibly mistyped)."""
+    """True when the text is one JSON object (well-formed, possibly mistyped).
+
+    The parser stops after the first value.  Inside brackets, whatever follows
+    it makes the text something other than an array of one.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
     return (F.when(parsed.isNull(), F.lit(False))
-            .when(parsed.getField(CORRUPT).isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(text).isNotNull()))
+            .when(parsed.getField(CORRUPT).isNull(), alone)
+            .otherwise(F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull() & alone))
 
 
 def decode_lenient(records: DataFrame, fields: T.StructType,

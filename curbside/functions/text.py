@@ -12,14 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer: optional sign and ASCII digits, optional surrounding white space.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 # A plain decimal: optional sign, digits with an optional fraction, or a bare
 # fraction such as ".00"; optional surrounding white space.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # The exact CSV date-time layout: yyyy-MM-dd HH:mm:ss.
-CSV_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CSV_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # The message date-time layouts: ISO-8601 with a T, or with a space.
-MESSAGE_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+MESSAGE_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -43,12 +43,11 @@ def heavy_hitters_per_day(rows: DataFrame, time_col: str = "arrival_ts",
                     F.count_if(F.col(LOCATION).isNull()).alias("n_null"),
                     F.expr(f"approx_top_k({LOCATION}, {n_items}, {max_items}) "
                            f"FILTER (WHERE {LOCATION} IS NOT NULL)").alias("top")))
-    ids = (per_day.select("day", "n", F.explode("top").alias("t"))
-           .select("day", "n", F.col("t.item").cast("int").alias(LOCATION),
-                   F.col("t.count").cast("bigint").alias("approx_count")))
-    nulls = per_day.select("day", "n", F.lit(None).cast("int").alias(LOCATION),
-                           F.col("n_null").cast("bigint").alias("approx_count"))
-    both = ids.unionByName(nulls)
+    found = F.transform("top", lambda t: F.struct(
+        t["item"].cast("int").alias(LOCATION), t["count"].cast("bigint").alias("approx_count")))
+    null = F.array(F.struct(F.lit(None).cast("int").alias(LOCATION),
+                            F.col("n_null").cast("bigint").alias("approx_count")))
+    both = per_day.select("day", "n", F.inline(F.concat(F.coalesce(found, F.slice(null, 1, 0)), null)))
     return (both.where(F.col("approx_count") >= F.col("n") * F.lit(report_share))
             .where(F.col("approx_count") > 0)
             .select("day", LOCATION, "approx_count"))

@@ -21,7 +21,8 @@ QUARANTINE_SUMMARY_SQL = f"""WITH rejects AS ({CSV_REJECTS_SQL})
 SELECT feed, failed_field, count(*) AS lines FROM rejects GROUP BY ALL"""
 
 REDELIVERY_REPORT_SQL = """WITH copies AS (
-  SELECT topic, "partition", count(*) AS n FROM trip_messages GROUP BY topic, "partition", value
+  SELECT topic, "partition", count(*) AS n FROM trip_messages
+  WHERE octet_length(value) > 0 GROUP BY topic, "partition", value
 )
 SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS messages,
        CAST(sum(n - 1) AS BIGINT) AS resent_copies, count(*) AS distinct_values
@@ -37,11 +38,11 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, re-sent copies and distinct values per trip-topic partition.
 
-    Copies are grouped on their exact value bytes (map-side combining folds
-    copies that meet in one task); the second aggregation is per partition.
+    NULL and empty values carry no trip and are not counted.  Copies are grouped
+    on a digest of their value, which keeps long values out of the shuffle.
     """
-    per_value = (trip_records(spark, data_dir)
-                 .groupBy("topic", "partition", "value").agg(F.count(F.lit(1)).alias("n")))
+    per_value = (trip_records(spark, data_dir).where(F.octet_length("value") > 0)
+                 .groupBy("topic", "partition", F.sha2("value", 256).alias("digest")).agg(F.count(F.lit(1)).alias("n")))
     return per_value.groupBy("topic", "partition").agg(
         F.sum("n").alias("messages"), F.sum(F.col("n") - 1).alias("resent_copies"),
         F.count(F.lit(1)).alias("distinct_values"))

@@ -60,10 +60,13 @@ class FileTopics(TopicStore):
     ``locations`` maps a topic to the file or folder holding its records; one
     location may hold several topics (the ``topic`` column tells them apart).
     Topics without a location are written to and read from ``root/<topic>``.
+    ``files_per_batch`` bounds what a micro-batch of a stream reads.
     """
 
-    def __init__(self, locations: dict[str, str] | None = None, root: str | None = None):
+    def __init__(self, locations: dict[str, str] | None = None, root: str | None = None,
+                 files_per_batch: int | None = None):
         self.locations = dict(locations or {})
+        self.files_per_batch = files_per_batch
         self.root = root.rstrip("/") if root else None
 
     def location(self, topic: str) -> str:
@@ -99,7 +102,10 @@ class FileTopics(TopicStore):
         parts = []
         for loc, names in self._by_location(topics).items():
             path = fs.exact_glob(loc) if fs.is_file(spark, loc) else loc
-            parts.append(spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+            reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+            if self.files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+            parts.append(reader.parquet(path)
                          .where(F.col("topic").isin(names)))
         return _union_all(parts)
 

@@ -46,6 +46,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, label: str, folder: str | None = None,
                  state_partitions: int | None = None):
+        self.resumable = folder is not None
         self.folder = folder or new_run_dir(spark, label)
         self.session = streaming_session(spark, state_partitions)
 
@@ -58,14 +59,6 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def input_complete(self, name: str) -> None:
-        """Mark stage ``name``'s input as complete before the stage starts.
-
-        Replays of recorded topics know this up front; the marker is then
-        read in the first micro-batch, together with the data.
-        """
-        self.end(name).signal(self.session)
-
 
 # ---------------------------------------------------------------- stage 1
 def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
@@ -90,9 +83,13 @@ def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: st
 def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
                     lateness: str = stages.ARRIVAL_LATENESS, name: str = "sums",
                     in_topic: str = COUNTS_TOPIC, out_topic: str = SUMS_TOPIC,
-                    bounded: bool = True, drop_resent: bool = False) -> Stage:
+                    bounded: bool = True, drop_resent: bool = False,
+                    by_window_end: bool = False) -> Stage:
     """Window counts summed per ``size`` window of their arrival, to a topic.
 
+    ``by_window_end`` takes the window end inside the message as its arrival:
+    Kafka stamps a record when it is sent, which may be in a later window.
+
     ``drop_resent`` counts a message whose topic, partition and value repeat
     an earlier one (within ``lateness``) only once: a Kafka sink delivers at
     least once, so a retried stage-1 batch can send a result again.
@@ -110,8 +107,13 @@ def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
         sums = stages.sums_stage(decoding.result_counts(deduped), "timestamp", size,
                                  watermarked=True)
     else:
-        sums = stages.sums_stage(decoding.result_counts(records), "timestamp", size, lateness,
-                                 control)
+        if by_window_end:
+            counts = decoding.window_results(records, keep=()).where("window_end IS NOT NULL").select(
+                utc_wall_clock_to_instant(F.col("window_end")).alias("timestamp"), LOCATION,
+                "pickup_count")
+        else:
+            counts = decoding.result_counts(records)
+        sums = stages.sums_stage(counts, "timestamp", size, lateness, control)
     out = stages.window_result_records(sums, out_topic, SUM_COLUMNS)
     query = store.write_stream(out, out_topic, run.checkpoint(name)).start()
     return Stage(query, end)
@@ -148,7 +150,6 @@ def _counts_job(spark: SparkSession, data_dir: str, size: str, label: str,
                 strict: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = _trip_store(data_dir, run)
-    run.input_complete("counts")
     run_to_end(spark, [start_count_stage(run.session, store, run, size, strict=strict)])
     return read_counts_topic(spark, store)
 
@@ -175,7 +176,6 @@ def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str,
               drop_resent: bool = False) -> DataFrame:
     run = Run(spark, label)
     store = data_topics(data_dir, root=run.path("topics"), topics=[COUNTS_TOPIC])
-    run.input_complete("sums")
     run_to_end(spark, [start_sum_stage(run.session, store, run, size,
                                        drop_resent=drop_resent)])
     return read_sums_topic(spark, store)
@@ -213,7 +213,6 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     """Continuous busiest location per 30-minute window, one row per window."""
     run = Run(spark, "stream-busiest-30m")
     store = _trip_store(data_dir, run)
-    run.input_complete("busiest")
     end = run.end("busiest")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", control=end.stream(run.session))
@@ -290,7 +289,6 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbside.streaming.presets import PYTHON_PRESET, start_preset
     run = Run(spark, "py-preset")
     store = _trip_store(data_dir, run)
-    run.input_complete("counts")
     run_to_end(spark, start_preset(run.session, store, run, PYTHON_PRESET))
     return CsvSnapshots(run.path("totals-csv")).latest(spark)
 
@@ -306,7 +304,6 @@ def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = True) -> Dat
     from curbside.streaming.presets import SQL_PRESET, start_preset
     run = Run(spark, "sql-preset")
     store = _trip_store(data_dir, run)
-    run.input_complete("counts")
     declare_trip_tables(spark, store)
     run_to_end(spark, start_preset(run.session, store, run, SQL_PRESET, show=show))
     declare_result_tables(spark, store)
@@ -346,7 +343,6 @@ def rolling_csv_sink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute counts as rolling CSV files by at most 4 writers, read back."""
     run = Run(spark, "rolling-csv")
     store = _trip_store(data_dir, run)
-    run.input_complete("rolling")
     out = run.path("rolling_pickup_counts")
     run_to_end(spark, [start_rolling_csv_counts(run.session, store, run, out)])
     return spark.read.schema(ROLLING_CSV_SCHEMA).csv(out)
@@ -361,7 +357,6 @@ def processing_time_popularity(spark: SparkSession, data_dir: str,
     """
     run = Run(spark, "processing-time")
     store = _trip_store(data_dir, run)
-    run.input_complete("counts")
     end = run.end("counts")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     stamped = trips.withColumn("proctime", F.current_timestamp())

@@ -16,6 +16,7 @@ from curbside.sources.topics import TopicStore
 from curbside.streaming import jobs
 from curbside.streaming.runner import Stage
 from curbside.streaming.sinks import CsvSnapshots
+from curbside.streaming.stages import ARRIVAL_LATENESS, LIVE_LATENESS
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,29 @@ SQL_PRESET = Preset("sql", "10 minutes", "60 minutes", strict=True, last_step="l
 
 
 def start_preset(spark: SparkSession, store: TopicStore, run: jobs.Run, preset: Preset,
-                 bounded: bool = True, show: bool = True, drop_resent: bool = False) -> list[Stage]:
+                 bounded: bool = True, show: bool = True, drop_resent: bool = False,
+                 lateness: str | None = None) -> list[Stage]:
     """Start every query of a preset at once; they run concurrently.
 
     ``bounded`` adds end-of-input controls to the windowed stages (for
     replays); a live deployment leaves them out.  ``drop_resent`` makes the
     second stage count a re-sent stage-1 result once, as needed when the
     topics live on Kafka, whose sink delivers at least once.
+
+    ``lateness`` is how long a window waits for late records: by default 3 days
+    in a replay and 1 minute live.  Later records are dropped, and each query's
+    progress counts them.  A live run needs a ``run`` with a folder of its own
+    choice, so that a restart finds its progress again.
     """
+    if not bounded and not run.resumable:
+        raise ValueError("a live run needs a fixed folder: Run(spark, label, folder=...)")
+    lateness = lateness or (ARRIVAL_LATENESS if bounded else LIVE_LATENESS)
     stages = [jobs.start_count_stage(spark, store, run, preset.count_window,
-                                     strict=preset.strict, bounded=bounded),
+                                     strict=preset.strict, bounded=bounded,
+                                     lateness=lateness),
               jobs.start_sum_stage(spark, store, run, preset.sum_window, bounded=bounded,
-                                   drop_resent=drop_resent)]
+                                   drop_resent=drop_resent, lateness=lateness,
+                                   by_window_end=not drop_resent)]
     if preset.last_step == "totals_csv":
         stages.append(jobs.start_totals_stage(spark, store, run,
                                               CsvSnapshots(run.path("totals-csv"))))

@@ -2,9 +2,10 @@
 
 ``run_to_end`` starts nothing itself: it drives already started queries in
 pipeline order.  A stage's input is complete once the stages before it are
-done (the first stage replays input that is already complete), so the
-runner signals the end of input to the stage, unless that was done before
-it started, and drains it until its last windows are out; then it moves on
+done.  The runner first lets the stage read all of it, in as many
+micro-batches as that takes, and only then signals the end of input: the
+signal makes every later record late.  It drains the stage until its last
+windows are out, then moves on
 to the next stage, which reads the previous one's output.  Every stage
 keeps its progress in its own checkpoint, so a stopped run resumes where it
 left off.
@@ -41,20 +42,14 @@ def _final_watermark(progress: dict) -> bool:
 
 
 def close_windows(spark: SparkSession, stage: Stage, settle: int = 1,
-                  max_signals: int = 4, input_complete: bool = False) -> None:
+                  max_signals: int = 4) -> None:
     """Read all available input, then signal its end until the windows are out.
 
     A window is evicted by the first batch that runs with a watermark past
     its end.  Spark usually runs such a batch on its own right after the
     marker's batch; a further marker forces one when it does not.  Chained
     stateful stages need ``settle`` batches with the final watermark.
-
-    ``input_complete`` says every input record is already in place (a
-    recorded topic, or an upstream stage that has finished): the marker is
-    then written first and read in the same micro-batch as the data.
     """
-    if stage.end is not None and input_complete and not stage.end.signalled(spark):
-        stage.end.signal(spark)
     drain(stage.query)
     if stage.end is None:
         return
@@ -78,7 +73,7 @@ def run_to_end(spark: SparkSession, stages: list[Stage], settle: int = 1) -> Non
     """
     try:
         for stage in stages:
-            close_windows(spark, stage, settle, input_complete=True)
+            close_windows(spark, stage, settle)
     finally:
         for stage in stages:
             if stage.query.isActive:

@@ -23,6 +23,8 @@ from curbside.streaming.control import with_control
 # Default lateness for arrival-time windows: records arrive up to two days
 # late, and every one of them must still be counted.
 ARRIVAL_LATENESS = "3 days"
+# On live topics windows should come out soon after they close.
+LIVE_LATENESS = "1 minute"
 RESULT_DATETIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.messages import (decode_lenient, encode_json, strict_parts,
                                          strict_reject_reason, with_message_datetimes)
+from curbside.operators import decoding
 from curbside.schemas import TRIP_KEY_FIELDS
 
 # Made-up topic values covering every kind of damage.
@@ -76,3 +78,16 @@ def test_text_fields_must_be_json_strings(spark):
     out = decode_lenient(records, FHV_MESSAGE_FIELDS, keep=("offset",))
     got = {r["offset"]: (r["dispatch_num"], r["affiliated_num"]) for r in out.collect()}
     assert got == {0: ("B1", ""), 1: (None, None)}
+
+
+@pytest.mark.parametrize("text", [
+    "{'pickup_location_id': 5}", '{"pickup_location_id": 5} junk',
+    '{"pickup_location_id": 5}{"pickup_location_id": 6}', '{"pickup_location_id": NaN}', "NaN"])
+def test_text_that_is_not_one_json_object_is_no_trip(spark, text):
+    """Made-up damaged messages are skipped leniently and rejected strictly."""
+    records = spark.createDataFrame(
+        [("fhv-trips", 0, 0, bytearray(text.encode()))],
+        "topic string, partition int, offset long, value binary").withColumn(
+            "timestamp", F.lit("2023-03-06 00:00:00").cast("timestamp"))
+    assert decoding.trip_arrivals(records).count() == 0
+    assert [r.reason for r in decoding.strict_rejects(records).collect()] == ["not_object"]
