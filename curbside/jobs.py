@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.plans import catalog, ingest, quality, result_topics, trip_counts
+from curbside.plans import catalog, forecast, ingest, quality, result_topics, trip_counts
+from curbside.streaming import archive
 from curbside.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -52,7 +53,9 @@ JOBS: dict[str, Job] = {
     # tables and SQL
     "sql-over-views": catalog.sql_over_views,
     "describe-tables": catalog.describe_trip_tables,
+    "forecast": forecast.hourly_pickup_forecast,
     # quality
+    "audit-sums": quality.audit_hourly_sums,
     "quarantine-summary": quality.quarantine_summary,
     "redelivery-report": quality.redelivery_report,
     # streaming replays of the recorded topics
@@ -69,6 +72,7 @@ JOBS: dict[str, Job] = {
     "stream-rolling-csv": streaming.rolling_csv_sink_counts,
     "stream-processing-time": streaming.processing_time_popularity,
     "stream-idle-close": streaming.idle_window_close_live,
+    "archive": archive.archive_topics,
     "stream-late-drop": streaming.late_trip_drop_stream,
     "python-preset": streaming.run_py_preset,
     "sql-preset": streaming.run_sql_preset,

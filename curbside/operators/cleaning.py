@@ -60,22 +60,9 @@ def _spec(feed: str):
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def first_failure(conversions) -> Column:
-    """Name of the first converted field whose parse is NULL, else NULL."""
-    expr = None
-    for name, raw, parser in conversions:
-        failed = parser(F.col(raw)).isNull()
-        expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
-    return expr
-
-
-def _converted_columns(feed: str) -> dict[str, Column]:
-    conversions, fields, location, pickup = _spec(feed)
-    typed = {name: parser(F.col(raw)) for name, raw, parser in conversions}
-    typed.update(_passthrough(feed))
-    return {**{f: typed[f] for f in fields},
-            "failed_field": first_failure(conversions),
-            "location_text": F.col(location), "pickup_text": F.col(pickup)}
+def _first(failures: list[tuple[str, Column]]) -> Column:
+    """Name of the first field whose condition holds, else NULL."""
+    return F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in failures])
 
 
 def convert(rows: DataFrame, feed: str) -> DataFrame:
@@ -84,26 +71,31 @@ def convert(rows: DataFrame, feed: str) -> DataFrame:
     Also carries ``location_text`` and ``pickup_text``, the raw texts, for
     quarantine reports.  Every field is parsed once per row.
     """
-    location = _spec(feed)[2]
-    return rows.where(~is_blank_or_null(F.col(location))).select(
-        *[c.alias(n) for n, c in _converted_columns(feed).items()])
-
-
-def publishable(rows: DataFrame, feed: str) -> DataFrame:
-    """Rows that pass strict conversion, as the typed message fields."""
-    _, fields, location, _ = _spec(feed)
-    columns = _converted_columns(feed)
-    kept = keep_rows(rows.where(~is_blank_or_null(F.col(location))), columns,
-                     F.col("failed_field").isNull())
-    return kept.select(*fields)
+    conversions, fields, location, pickup = _spec(feed)
+    typed = {name: parser(F.col(raw)) for name, raw, parser in conversions} | _passthrough(feed)
+    parsed = rows.where(~is_blank_or_null(F.col(location))).select(
+        *[typed[f].alias(f) for f in fields],
+        F.col(location).alias("location_text"), F.col(pickup).alias("pickup_text"))
+    return parsed.withColumn("failed_field", _first(
+        [(name, F.col(name).isNull()) for name, _, _ in conversions]))
 
 
 def rejected(rows: DataFrame, feed: str) -> DataFrame:
     """Rows with a location that fail strict conversion, and the first failure."""
-    location = _spec(feed)[2]
-    kept = keep_rows(rows.where(~is_blank_or_null(F.col(location))), _converted_columns(feed),
+    conversions, _, location, pickup = _spec(feed)
+    failed = _first([(name, parser(F.col(raw)).isNull()) for name, raw, parser in conversions])
+    columns = {"feed": F.lit(feed), "location_text": F.col(location),
+               "pickup_text": F.col(pickup), "failed_field": failed}
+    return keep_rows(rows.where(~is_blank_or_null(F.col(location))), columns,
                      F.col("failed_field").isNotNull())
-    return kept.select(F.lit(feed).alias("feed"), "location_text", "pickup_text", "failed_field")
+
+
+def pickups(rows: DataFrame, feed: str) -> DataFrame:
+    """Location and pickup time of the rows in which both parse."""
+    _, _, location, pickup = _spec(feed)
+    return keep_rows(rows, {"pickup_location_id": parse_int(F.col(location)),
+                            "pickup_datetime": parse_datetime(F.col(pickup))},
+                     F.col("pickup_location_id").isNotNull() & F.col("pickup_datetime").isNotNull())
 
 
 def clean_lenient(rows: DataFrame, feed: str) -> DataFrame:

@@ -61,13 +61,21 @@ def green_messages(records: DataFrame) -> DataFrame:
     return with_message_datetimes(out, ["pickup_datetime", "dropoff_datetime"])
 
 
+def published_times(records: DataFrame) -> DataFrame:
+    """Topic, location and both times of trip messages of either feed."""
+    fields = T.StructType([FHV_MESSAGE_FIELDS[f] for f in
+                           ("pickup_location_id", "pickup_datetime", "dropoff_datetime")])
+    out = decode_lenient(records, fields, keep=("topic",))
+    return with_message_datetimes(out, ["pickup_datetime", "dropoff_datetime"])
+
+
 def window_results(records: DataFrame, keep=RECORD_KEYS + ("timestamp",)) -> DataFrame:
     """Window bounds, location and count of each decodable window-result message."""
     out = decode_lenient(records, WINDOW_RESULT_FIELDS, keep=keep)
     return with_message_datetimes(out, ["window_start", "window_end"])
 
 
-def result_counts(records: DataFrame) -> DataFrame:
+def result_counts(records: DataFrame, keep=()) -> DataFrame:
     """``timestamp, pickup_location_id, pickup_count`` of window-result messages.
 
     The window fields inside the value are not parsed: roll-ups window on the
@@ -75,7 +83,7 @@ def result_counts(records: DataFrame) -> DataFrame:
     """
     fields = T.StructType([WINDOW_RESULT_FIELDS["pickup_location_id"],
                            WINDOW_RESULT_FIELDS["pickup_count"]])
-    return decode_lenient(records, fields, keep=("timestamp",))
+    return decode_lenient(records, fields, keep=("timestamp", *keep))
 
 
 def _strict_staged(records: DataFrame, keep) -> tuple[DataFrame, Column]:

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.windows import (instant_to_utc_wall_clock, window_end_utc,
-                                        window_start_utc)
+from curbside.functions.windows import window_end_utc, window_start_utc
 
 LOCATION = "pickup_location_id"
 
@@ -85,7 +84,3 @@ def location_totals(rows: DataFrame, value: str = "pickup_count") -> DataFrame:
 def daily_counts(rows: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
     """Rows per UTC day and location."""
     return window_counts(rows, time_col, "1 day")
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(instant_to_utc_wall_clock(ts))

@@ -22,6 +22,11 @@ def quarantine_topic(topic: str) -> str:
     return f"{topic}-quarantine"
 
 
+def feed_topics(feed: str) -> list[str]:
+    """The topics that publishing a feed writes to: its messages and its quarantine."""
+    return [FEED_TOPICS[feed], quarantine_topic(FEED_TOPICS[feed])]
+
+
 def publish_records(rows: DataFrame, feed: str) -> DataFrame:
     """Topic records for the rows of one feed: messages and quarantined lines."""
     topic = FEED_TOPICS[feed]

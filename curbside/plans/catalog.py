@@ -17,6 +17,7 @@ from curbside.plans.common import data_topics
 from curbside.runtime import new_run_dir
 from curbside.schemas import (COUNTS_TOPIC, DECLARED_TABLES, FHV_TOPIC, GREEN_TOPIC,
                               SUMS_TOPIC)
+from curbside.sources.topics import TopicStore
 
 DATABASE = "tripsdb"
 
@@ -36,14 +37,18 @@ GROUP BY window(proctime, '10 minutes'), pickup_location_id
 def use_database(spark: SparkSession, name: str = DATABASE, location: str | None = None) -> None:
     """Create the database if it is missing, and make it current."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT 'Database for trips data'{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT 'Pickups by location'{where}")
     spark.sql(f"USE {name}")
 
 
-def declare_trip_tables(spark: SparkSession, store) -> None:
-    """Declare (or replace) fhv_trips and green_trips over their topics."""
+def declare_trip_tables(spark: SparkSession, store: TopicStore, streaming: bool = False) -> None:
+    """Declare (or replace) fhv_trips and green_trips over their topics.
+
+    SQL over ``streaming`` tables is a stream that follows the topics.
+    """
+    read = store.read_stream if streaming else store.read
     for view, topic in (("fhv_trips", FHV_TOPIC), ("green_trips", GREEN_TOPIC)):
-        trips = decoding.trip_keys(store.read(spark, [topic]), keep=())
+        trips = decoding.trip_keys(read(spark, [topic]), keep=())
         trips.select("pickup_location_id", "pickup_datetime",
                      F.col("arrival_ts").alias("proctime")).createOrReplaceTempView(view)
 
@@ -54,12 +59,13 @@ def drop_declarations(spark: SparkSession, names=tuple(DECLARED_TABLES)) -> None
         spark.catalog.dropTempView(name)
 
 
-def declare_result_tables(spark: SparkSession, store) -> None:
+def declare_result_tables(spark: SparkSession, store: TopicStore, streaming: bool = False) -> None:
     """Declare popular_pickup_location and top_pickup_location over their topics."""
-    counts = decoding.window_results(store.read(spark, [COUNTS_TOPIC]), keep=())
+    read = store.read_stream if streaming else store.read
+    counts = decoding.window_results(read(spark, [COUNTS_TOPIC]), keep=())
     counts.select("window_start", "window_end", "pickup_location_id", "pickup_count") \
         .createOrReplaceTempView("popular_pickup_location")
-    tops = decoding.window_results(store.read(spark, [SUMS_TOPIC]), keep=())
+    tops = decoding.window_results(read(spark, [SUMS_TOPIC]), keep=())
     tops.select("pickup_location_id", "pickup_count", "window_start", "window_end") \
         .createOrReplaceTempView("top_pickup_location")
 

@@ -10,6 +10,9 @@ from curbside.sources.tables import (PICKUP_COUNT_MESSAGES, PICKUP_SUM_MESSAGES,
                                      TRIP_MESSAGES, table_path)
 from curbside.sources.topics import FileTopics
 
+# A failed micro-batch of a replay repeats at most this many files.
+FILES_PER_BATCH = 1000
+
 
 def data_topics(data_dir: str, root: str | None = None,
                 topics=(FHV_TOPIC, GREEN_TOPIC, COUNTS_TOPIC, SUMS_TOPIC)) -> FileTopics:
@@ -20,7 +23,8 @@ def data_topics(data_dir: str, root: str | None = None,
     """
     tables = {FHV_TOPIC: TRIP_MESSAGES, GREEN_TOPIC: TRIP_MESSAGES,
               COUNTS_TOPIC: PICKUP_COUNT_MESSAGES, SUMS_TOPIC: PICKUP_SUM_MESSAGES}
-    return FileTopics({t: table_path(data_dir, tables[t]) for t in topics}, root=root)
+    return FileTopics({t: table_path(data_dir, tables[t]) for t in topics}, root=root,
+                      files_per_batch=FILES_PER_BATCH)
 
 
 def trip_records(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS) -> DataFrame:

@@ -9,12 +9,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.operators import cleaning, decoding
-from curbside.operators.publishing import FEED_TOPICS, publish_records
+from curbside.operators.publishing import FEED_TOPICS, feed_topics, publish_records
 from curbside.runtime import new_run_dir
-from curbside.schemas import FHV_CSV_SCHEMA, FHV_TOPIC, GREEN_TOPIC
+from curbside.schemas import CSV_SCHEMAS, FHV_CSV_SCHEMA, TRIP_TOPICS
 from curbside.sources.csv_files import read_csv
 from curbside.sources.tables import FHV_TRIP_ROWS, GREEN_TRIP_ROWS, read_table
 from curbside.sources.topics import FileTopics, TopicStore
@@ -37,66 +36,61 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv.unionByName(green)
 
 
-def publish_feed(rows: DataFrame, feed: str, store: TopicStore, folder: str) -> None:
-    """Publish one feed: trip messages and quarantined lines, in one job.
-
-    ``folder`` is where a file-backed store writes; Kafka ignores it.
-    """
-    store.write_all(publish_records(rows, feed), folder)
+def publish_feed(rows: DataFrame, feed: str, store: TopicStore) -> None:
+    """Publish one feed: trip messages and quarantined lines, in one job."""
+    store.write_all(publish_records(rows, feed), feed_topics(feed))
 
 
-def publish_feeds(feeds: dict[str, tuple[DataFrame, TopicStore, str]]) -> None:
+def publish_feeds(feeds: dict[str, DataFrame], store: TopicStore) -> None:
     """Publish several feeds at once, one Spark job per feed.
 
     The jobs run concurrently from separate threads; if any feed fails, the
     error is raised after all of them have finished.
     """
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-        futures = {feed: pool.submit(publish_feed, rows, feed, store, folder)
-                   for feed, (rows, store, folder) in feeds.items()}
+        futures = {feed: pool.submit(publish_feed, rows, feed, store)
+                   for feed, rows in feeds.items()}
     errors = {feed: f.exception() for feed, f in futures.items() if f.exception()}
     if errors:
         raise RuntimeError(f"publishing failed for {sorted(errors)}: {errors}")
 
 
 def published_trips(spark: SparkSession, store: TopicStore, feed: str) -> DataFrame:
+    """The trips on a feed's topic, every field typed."""
     records = store.read(spark, [FEED_TOPICS[feed]])
-    return decoding.fhv_messages(records) if feed == "fhv" else decoding.green_messages(records)
+    trips = decoding.fhv_messages(records) if feed == "fhv" else decoding.green_messages(records)
+    return trips.drop("partition", "offset")
+
 
+def publish_and_read(spark: SparkSession, rows: DataFrame, feed: str) -> DataFrame:
+    """Publish rows to a new file-backed topic; the topic read back."""
+    store = FileTopics(root=new_run_dir(spark, f"publish-{feed}"))
+    publish_feed(rows, feed, store)
+    return published_trips(spark, store, feed)
 
-def _publish_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    table = FHV_TRIP_ROWS if feed == "fhv" else GREEN_TRIP_ROWS
-    run = new_run_dir(spark, f"publish-{feed}")
-    store = FileTopics(root=run)
-    publish_feed(read_table(spark, data_dir, table), feed, store, f"{run}/topics")
-    fields = cleaning.FHV_FIELDS if feed == "fhv" else cleaning.GREEN_FIELDS
-    return published_trips(spark, store, feed).select(*fields)
+
+def publish_csv_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Publish the CSV files of a feed (bad lines quarantined); the topic read back."""
+    return publish_and_read(spark, read_csv(spark, path, CSV_SCHEMAS[feed]), feed)
 
 
 def publish_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish FHV rows to fhv-trips (bad lines quarantined); the topic read back."""
-    return _publish_one(spark, data_dir, "fhv")
+    return publish_and_read(spark, read_table(spark, data_dir, FHV_TRIP_ROWS), "fhv")
 
 
 def publish_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish green rows to green-trips (bad lines quarantined); the topic read back."""
-    return _publish_one(spark, data_dir, "green")
+    return publish_and_read(spark, read_table(spark, data_dir, GREEN_TRIP_ROWS), "green")
 
 
 def publish_trip_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both feeds concurrently; both topics read back."""
-    run = new_run_dir(spark, "publish-feeds")
-    stores = {feed: FileTopics(root=f"{run}/{feed}") for feed in ("fhv", "green")}
-    publish_feeds({
-        "fhv": (read_table(spark, data_dir, FHV_TRIP_ROWS), stores["fhv"], f"{run}/fhv/topics"),
-        "green": (read_table(spark, data_dir, GREEN_TRIP_ROWS), stores["green"],
-                  f"{run}/green/topics"),
-    })
-    cols = ["pickup_location_id", "pickup_datetime", "dropoff_datetime"]
-    fhv = published_trips(spark, stores["fhv"], "fhv").select(F.lit(FHV_TOPIC).alias("topic"), *cols)
-    green = published_trips(spark, stores["green"], "green").select(
-        F.lit(GREEN_TOPIC).alias("topic"), *cols)
-    return fhv.unionByName(green)
+    store = FileTopics(root=new_run_dir(spark, "publish-feeds"))
+    publish_feeds({"fhv": read_table(spark, data_dir, FHV_TRIP_ROWS),
+                   "green": read_table(spark, data_dir, GREEN_TRIP_ROWS)}, store)
+    trips = decoding.published_times(store.read(spark, TRIP_TOPICS))
+    return trips.select("topic", "pickup_location_id", "pickup_datetime", "dropoff_datetime")
 
 
 def scan_fhv_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ def all_text(columns: list[str]) -> T.StructType:
 
 FHV_CSV_SCHEMA = all_text(FHV_CSV_COLUMNS)
 GREEN_CSV_SCHEMA = all_text(GREEN_CSV_COLUMNS)
+CSV_SCHEMAS = {"fhv": FHV_CSV_SCHEMA, "green": GREEN_CSV_SCHEMA}
 
 # A topic record, in the shape a Kafka reader returns.
 TOPIC_RECORD_SCHEMA = T.StructType([

@@ -41,19 +41,10 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
     fs, p = _path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of a path (with its scheme)."""
-    fs, p = _path(spark, path)
-    return str(fs.makeQualified(p).toString())
+    fs.delete(p, True)
 
 
 _GLOB_SPECIAL = re.compile(r"([\\{}\[\]*?])")

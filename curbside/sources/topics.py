@@ -20,7 +20,6 @@ from curbside.schemas import TOPIC_RECORD_SCHEMA
 from curbside.sources import fs
 
 
-
 def as_records(df: DataFrame, topic: str, value: Column, timestamp: Column) -> DataFrame:
     """Shape rows into keyless topic records (offsets are left to the store)."""
     return df.select(
@@ -46,10 +45,15 @@ class TopicStore:
     def write(self, records: DataFrame, topic: str) -> None:
         raise NotImplementedError
 
-    def write_all(self, records: DataFrame, folder: str) -> None:
+    def write_all(self, records: DataFrame, topics: list[str]) -> None:
         """Write records of several topics (the ``topic`` column) in one job."""
         raise NotImplementedError
 
+    def write_stream_all(self, records: DataFrame, topics: list[str],
+                         checkpoint: str) -> DataStreamWriter:
+        """Write a stream of records of several topics in one query."""
+        raise NotImplementedError
+
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         raise NotImplementedError
 
@@ -91,12 +95,11 @@ class FileTopics(TopicStore):
         return grouped
 
     def read(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
-        # A location is a record table, or a folder partitioned by topic; in
-        # both cases the topic column is there to filter on (and to prune by).
+        # A location may hold several topics.
         parts = [spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(loc)
-                 .where(F.col("topic").isin(names))
+                 .where(F.col("topic").isin(names)).select(TOPIC_RECORD_SCHEMA.names)
                  for loc, names in self._by_location(topics).items()]
-        return _union_all(parts)
+        return union_all(parts)
 
     def read_stream(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
         parts = []
@@ -107,36 +110,29 @@ class FileTopics(TopicStore):
                 reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
             parts.append(reader.parquet(path)
                          .where(F.col("topic").isin(names)))
-        return _union_all(parts)
+        return union_all(parts)
 
     def write(self, records: DataFrame, topic: str) -> None:
         records.write.mode("append").parquet(self.write_location(topic))
 
-    def write_all(self, records: DataFrame, folder: str) -> None:
-        """Write records of several topics in one job into ``folder``.
+    def share_folder(self, topics: list[str]) -> str:
+        """Keep ``topics`` together in the first one's folder, as the ``*_all`` writers do.
 
-        The folder is partitioned by topic; each topic's part is registered as
-        that topic's location, so later reads see it.
+        The tasks then write their rows as they come, without a sort by topic.
         """
-        records.write.mode("append").partitionBy("topic").parquet(folder)
-        self.register_partitioned(records.sparkSession, folder)
+        folder = self.write_location(topics[0])
+        self.locations.update(dict.fromkeys(topics, folder))
+        return folder
 
-    def write_stream_all(self, records: DataFrame, folder: str,
-                         checkpoint: str) -> DataStreamWriter:
-        """Stream records of several topics into one folder partitioned by topic.
+    def write_all(self, records: DataFrame, topics: list[str]) -> None:
+        records.write.mode("append").parquet(self.share_folder(topics))
 
-        Call ``register_partitioned`` once the query has written, to read them.
-        """
+    def write_stream_all(self, records: DataFrame, topics: list[str],
+                         checkpoint: str) -> DataStreamWriter:
         return (records.writeStream.format("parquet").outputMode("append")
-                .partitionBy("topic").option("path", folder)
+                .option("path", self.share_folder(topics))
                 .option("checkpointLocation", checkpoint))
 
-    def register_partitioned(self, spark: SparkSession, folder: str) -> None:
-        """Make every ``topic=<name>`` part of a folder the location of that topic."""
-        for name in fs.list_names(spark, folder):
-            if name.startswith("topic="):
-                self.locations[name[len("topic="):]] = folder.rstrip("/")
-
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         # The file sink commits each micro-batch through its metadata log, so a
         # restarted query never writes a batch twice.
@@ -170,11 +166,17 @@ class KafkaTopics(TopicStore):
          .option("kafka.bootstrap.servers", self.bootstrap_servers)
          .option("topic", topic).save())
 
-    def write_all(self, records: DataFrame, folder: str | None = None) -> None:
+    def write_all(self, records: DataFrame, topics: list[str]) -> None:
         # The Kafka sink sends each row to the topic named in its topic column.
         (records.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap_servers).save())
 
+    def write_stream_all(self, records: DataFrame, topics: list[str],
+                         checkpoint: str) -> DataStreamWriter:
+        return (records.select("topic", "key", "value").writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                .option("checkpointLocation", checkpoint))
+
     def write_stream(self, records: DataFrame, topic: str, checkpoint: str) -> DataStreamWriter:
         return (records.select("key", "value").writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.bootstrap_servers)
@@ -182,7 +184,7 @@ class KafkaTopics(TopicStore):
                 .option("checkpointLocation", checkpoint))
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

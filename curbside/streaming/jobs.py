@@ -10,35 +10,35 @@ session's shared checkpoint folder: one checkpoint per query, topics, files.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from curbside.functions.windows import utc_wall_clock_to_instant
 from curbside.operators import decoding, popularity, publishing
 from curbside.operators.popularity import LOCATION
 from curbside.plans.common import data_topics
 from curbside.runtime import new_run_dir, streaming_session
-from curbside.schemas import (COUNTS_TOPIC, FHV_CSV_SCHEMA, FHV_TOPIC, SUMS_TOPIC,
-                              TRIP_TOPICS)
+from curbside.schemas import COUNTS_TOPIC, CSV_SCHEMAS, SUMS_TOPIC, TRIP_TOPICS
 from curbside.sources.csv_files import read_csv_stream
-from curbside.sources.topics import FileTopics, TopicStore
+from curbside.sources.topics import FileTopics, TopicStore, union_all
 from curbside.streaming import stages
-from curbside.streaming.control import InputEnd, heartbeat, with_control
-from curbside.streaming.runner import Stage, close_windows, run_to_end
-from curbside.streaming.sinks import ChangeLog, CsvSnapshots, VersionedTotals
+from curbside.streaming.control import Clock, with_clock
+from curbside.streaming.runner import Stage, close_idle_windows, close_windows, run_to_end
+from curbside.streaming.sinks import CsvSnapshots, VersionedTotals
 
 COUNT_COLUMNS = ["window_start", "window_end", LOCATION, "pickup_count"]
 SUM_COLUMNS = [LOCATION, "pickup_count", "window_start", "window_end"]
+# Recorded trips are up to two days late.
+IDLE_LATENESS = "3 days"
 
 
 class Run:
     """One run of a job: its folders and the session its streams run in.
 
-    Folders: one checkpoint per query, end-of-input controls, outputs.  The
+    Folders: one checkpoint per query, the stages' clocks, outputs.  The
     streams run in a child session (``runtime.streaming_session``) whose
     state partitions are sized for the cluster, whatever the caller's
     shuffle-partition setting.
@@ -53,8 +53,8 @@ class Run:
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
-    def end(self, name: str) -> InputEnd:
-        return InputEnd(f"{self.folder}/control/{name}")
+    def clock(self, name: str) -> Clock:
+        return Clock(f"{self.folder}/control/{name}")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -62,29 +62,26 @@ class Run:
 
 # ---------------------------------------------------------------- stage 1
 def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
-                      lateness: str = stages.ARRIVAL_LATENESS, strict: bool = False,
-                      name: str = "counts", out_topic: str = COUNTS_TOPIC,
-                      bounded: bool = True) -> Stage:
+                      lateness: str = stages.REPLAY_LATENESS, strict: bool = False,
+                      name: str = "counts", out_topic: str = COUNTS_TOPIC) -> Stage:
     """Trips of both topics per ``size`` arrival window and location, to a topic.
 
     ``strict`` decoding fails the query on the first rejected message.
     """
     records = store.read_stream(spark, TRIP_TOPICS)
     trips = decoding.strict_trip_arrivals(records) if strict else decoding.trip_arrivals(records)
-    end = run.end(name) if bounded else None
-    counts = stages.counts_stage(trips, "arrival_ts", size, lateness,
-                                 end.stream(spark) if end else None)
+    clock = run.clock(name)
+    counts = stages.counts_stage(trips, "arrival_ts", size, lateness, clock.stream(spark))
     out = stages.window_result_records(counts, out_topic, COUNT_COLUMNS)
     query = store.write_stream(out, out_topic, run.checkpoint(name)).start()
-    return Stage(query, end)
+    return Stage(query, clock)
 
 
 # ---------------------------------------------------------------- stage 2
 def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
-                    lateness: str = stages.ARRIVAL_LATENESS, name: str = "sums",
+                    lateness: str = stages.REPLAY_LATENESS, name: str = "sums",
                     in_topic: str = COUNTS_TOPIC, out_topic: str = SUMS_TOPIC,
-                    bounded: bool = True, drop_resent: bool = False,
-                    by_window_end: bool = False) -> Stage:
+                    drop_resent: bool = False, by_window_end: bool = False) -> Stage:
     """Window counts summed per ``size`` window of their arrival, to a topic.
 
     ``by_window_end`` takes the window end inside the message as its arrival:
@@ -95,28 +92,21 @@ def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
     least once, so a retried stage-1 batch can send a result again.
     """
     records = store.read_stream(spark, [in_topic])
-    end = run.end(name) if bounded else None
-    control = end.stream(spark) if end else None
-    if drop_resent:
-        # One watermark, defined before the de-duplication; end-of-input
-        # markers move it here even though decoding then skips them.
-        marked = with_control(records.select("topic", "partition", "value", "timestamp"),
-                              "timestamp", control)
-        deduped = (marked.withWatermark("timestamp", lateness)
-                   .dropDuplicatesWithinWatermark(["topic", "partition", "value"]))
-        sums = stages.sums_stage(decoding.result_counts(deduped), "timestamp", size,
-                                 watermarked=True)
+    identity = ("topic", "partition", "value") if drop_resent else ()
+    if by_window_end:
+        counts = decoding.window_results(records, keep=identity).withColumn(
+            "timestamp", utc_wall_clock_to_instant(F.col("window_end")))
     else:
-        if by_window_end:
-            counts = decoding.window_results(records, keep=()).where("window_end IS NOT NULL").select(
-                utc_wall_clock_to_instant(F.col("window_end")).alias("timestamp"), LOCATION,
-                "pickup_count")
-        else:
-            counts = decoding.result_counts(records)
-        sums = stages.sums_stage(counts, "timestamp", size, lateness, control)
+        counts = decoding.result_counts(records, keep=identity)
+    clock = run.clock(name)
+    timed = with_clock(counts.select("timestamp", LOCATION, "pickup_count", *identity),
+                       "timestamp", lateness, clock.stream(spark))
+    if drop_resent:
+        timed = timed.dropDuplicatesWithinWatermark(list(identity))
+    sums = popularity.window_sums(timed, "timestamp", size)
     out = stages.window_result_records(sums, out_topic, SUM_COLUMNS)
     query = store.write_stream(out, out_topic, run.checkpoint(name)).start()
-    return Stage(query, end)
+    return Stage(query, clock)
 
 
 # ---------------------------------------------------------------- stage 3
@@ -213,27 +203,31 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     """Continuous busiest location per 30-minute window, one row per window."""
     run = Run(spark, "stream-busiest-30m")
     store = _trip_store(data_dir, run)
-    end = run.end("busiest")
+    clock = run.clock("busiest")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
-    best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", control=end.stream(run.session))
+    best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", markers=clock.stream(run.session))
     out = run.path("busiest")
     query = (best.writeStream.format("parquet").outputMode("append").option("path", out)
              .option("checkpointLocation", run.checkpoint("busiest")).start())
-    run_to_end(spark, [Stage(query, end)], settle=2)
+    run_to_end(spark, [Stage(query, clock)], settle=2)
     return spark.read.parquet(out).select(*COUNT_COLUMNS)
 
 
 def stream_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per location re-emitted whenever they change; the last emission each."""
+    """Totals per location, each emitted again only when it has changed; the last of each.
+
+    An update-mode query also emits totals that a batch touched without changing
+    them; the table tells the two apart by ``changed_in``.
+    """
     run = Run(spark, "stream-totals")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
     sums = decoding.result_counts(store.read_stream(run.session, [SUMS_TOPIC]))
     totals = sums.groupBy(LOCATION).agg(F.sum("pickup_count").alias("total_pickup_count"))
-    log = ChangeLog(run.path("changes"))
-    query = (totals.writeStream.outputMode("update").foreachBatch(log.write)
+    table = VersionedTotals(run.path("totals"))
+    query = (totals.writeStream.outputMode("update").foreachBatch(table.update)
              .option("checkpointLocation", run.checkpoint("totals")).start())
     run_to_end(spark, [Stage(query)])
-    return log.latest_per_key(spark, LOCATION, "total_pickup_count")
+    return table.current(spark).drop("changed_in")
 
 
 def start_totals_upsert(spark: SparkSession, store: TopicStore, run: Run,
@@ -251,7 +245,7 @@ def location_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
     table = VersionedTotals(run.path("totals"))
     run_to_end(spark, [start_totals_upsert(run.session, store, run, table)])
-    return table.current(spark)
+    return table.current(spark).drop("changed_in")
 
 
 def start_top_location_view(spark: SparkSession, store: TopicStore, run: Run,
@@ -262,12 +256,16 @@ def start_top_location_view(spark: SparkSession, store: TopicStore, run: Run,
     out = [Stage(rows.writeStream.format("parquet").option("path", run.path("view"))
                  .option("checkpointLocation", run.checkpoint("view")).start())]
     if show:
-        out.append(Stage(rows.writeStream.format("console").option("truncate", "false")
-                         .option("numRows", "20")
+        out.append(Stage(rows.writeStream.foreachBatch(_show_first_rows)
                          .option("checkpointLocation", run.checkpoint("console")).start()))
     return out
 
 
+def _show_first_rows(batch: DataFrame, batch_id: int) -> None:
+    # Spark's console sink would bring every row of the batch to the driver.
+    batch.show(20, truncate=False)
+
+
 def sql_top_location_view(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """The live view of the sums topic: every decoded message, as it arrived.
 
@@ -290,23 +288,23 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "py-preset")
     store = _trip_store(data_dir, run)
     run_to_end(spark, start_preset(run.session, store, run, PYTHON_PRESET))
-    return CsvSnapshots(run.path("totals-csv")).latest(spark)
+    return read_totals(spark, run)
 
 
 def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """The SQL preset: strict 10-minute counts, hourly sums, and the live view.
 
-    The four tables are declared over the topics.  Stage 1 decodes strictly,
-    so the run fails on the first rejected message.  The result is stage 2's
-    output.
+    The four tables are declared over the topics as streams before anything
+    runs.  Stage 1 decodes strictly, so the run fails on the first rejected
+    message.  The result is stage 2's output.
     """
     from curbside.plans.catalog import declare_result_tables, declare_trip_tables
     from curbside.streaming.presets import SQL_PRESET, start_preset
     run = Run(spark, "sql-preset")
     store = _trip_store(data_dir, run)
-    declare_trip_tables(spark, store)
+    declare_trip_tables(run.session, store, streaming=True)
+    declare_result_tables(run.session, store, streaming=True)
     run_to_end(spark, start_preset(run.session, store, run, SQL_PRESET, show=show))
-    declare_result_tables(spark, store)
     return read_sums_topic(spark, store)
 
 
@@ -316,27 +314,27 @@ ROLLING_CSV_SCHEMA = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
 
 def start_rolling_csv_counts(spark: SparkSession, store: TopicStore, run: Run, folder: str,
                              size: str = "10 minutes", writers: int = 4,
-                             rows_per_file: int = 2_000_000, roll_interval: str | None = None,
-                             bounded: bool = True) -> Stage:
+                             rows_per_file: int = 2_000_000, roll_interval: str = "1 hour",
+                             lateness: str = stages.REPLAY_LATENESS, bounded: bool = True) -> Stage:
     """Window counts written as rolling CSV files by at most ``writers`` tasks.
 
     A file never holds more than ``rows_per_file`` rows (about 128 MB of
-    these rows), and every micro-batch starts new files, so a trigger of
-    ``roll_interval`` (say "1 hour") bounds a file's age in a live run.  The
-    file sink's commit log makes a restarted query skip committed batches.
+    these rows), and every micro-batch starts new files: a live run (not
+    ``bounded``) writes one batch each ``roll_interval``, while a replay takes
+    its batches without a pause.  The file sink's commit log makes a restarted
+    query skip committed batches.
     The location is widened to BIGINT, as the file table declares it.
     """
-    end = run.end("rolling") if bounded else None
+    clock = run.clock("rolling")
     trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
-    counts = stages.counts_stage(trips, "arrival_ts", size,
-                                 control=end.stream(spark) if end else None)
+    counts = stages.counts_stage(trips, "arrival_ts", size, lateness, clock.stream(spark))
     writer = (counts.withColumn(LOCATION, F.col(LOCATION).cast("bigint")).repartition(writers)
               .writeStream.format("csv").option("path", folder)
               .option("maxRecordsPerFile", str(rows_per_file))
               .option("checkpointLocation", run.checkpoint("rolling")))
-    if roll_interval:
+    if not bounded:
         writer = writer.trigger(processingTime=roll_interval)
-    return Stage(writer.start(), end)
+    return Stage(writer.start(), clock)
 
 
 def rolling_csv_sink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,92 +355,88 @@ def processing_time_popularity(spark: SparkSession, data_dir: str,
     """
     run = Run(spark, "processing-time")
     store = _trip_store(data_dir, run)
-    end = run.end("counts")
+    clock = run.clock("counts")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     stamped = trips.withColumn("proctime", F.current_timestamp())
-    counts = stages.counts_stage(stamped, "proctime", size, "0 seconds", end.stream(run.session))
+    counts = stages.counts_stage(stamped, "proctime", size, "0 seconds", clock.stream(run.session))
     out = run.path("counts")
     query = (counts.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", run.checkpoint("counts")).start())
-    run_to_end(spark, [Stage(query, end)])
+    run_to_end(spark, [Stage(query, clock)])
     return spark.read.parquet(out).select(*COUNT_COLUMNS)
 
 
-def idle_window_close_live(spark: SparkSession, data_dir: str, size: str = "10 minutes",
-                           lateness: dt.timedelta = dt.timedelta(days=3),
-                           timeout_s: float = 120.0) -> DataFrame:
-    """A live count whose last window closes on a wall-clock heartbeat.
+def idle_window_close_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live 10-minute count whose last windows close although no more trips arrive.
 
-    The heartbeat is a ``rate`` source: when the trip topics fall idle it
-    still moves the watermark, so the open window is emitted, as a
-    clock-driven engine emits it.  Returns the counts once a batch has run
-    with the heartbeat's watermark, i.e. every window before it is out.
+    Nothing marks the end of the input: once the topics are silent, the time of
+    day closes the windows, as in a clock-driven engine.
     """
     run = Run(spark, "idle-close")
     store = _trip_store(data_dir, run)
-    trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
-    counts = stages.counts_stage(trips, "arrival_ts", size,
-                                 f"{int(lateness.total_seconds())} seconds", heartbeat(run.session))
-    out = run.path("counts")
-    started = dt.datetime.now(dt.timezone.utc)
-    query = (counts.writeStream.format("parquet").option("path", out)
-             .trigger(processingTime="1 second")
-             .option("checkpointLocation", run.checkpoint("counts")).start())
+    stage = start_count_stage(run.session, store, run, "10 minutes", IDLE_LATENESS)
     try:
-        deadline = time.time() + timeout_s
-        while True:
-            if query.exception() is not None:
-                raise query.exception()
-            ticked = [p for p in query.recentProgress
-                      if _watermark(p) >= started - lateness - dt.timedelta(minutes=1)]
-            # One batch moves the watermark with the heartbeat; the next evicts.
-            if len(ticked) >= 2:
-                break
-            if time.time() > deadline:
-                raise TimeoutError("the heartbeat did not close the windows in time")
-            time.sleep(0.5)
+        close_idle_windows(spark, [stage])
     finally:
-        query.stop()
-    return spark.read.parquet(out).select(*COUNT_COLUMNS)
+        stage.query.stop()
+    return read_counts_topic(spark, store)
 
 
-def _watermark(progress: dict) -> dt.datetime:
-    text = progress.get("eventTime", {}).get("watermark")
-    if not text:
-        return dt.datetime.min.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+class LateRows(StreamingQueryListener):
+    """Rows that each micro-batch of a session's queries dropped as too late.
 
+    A query itself remembers only its last 100 batches.
+    """
 
-def late_pickup_counts(spark: SparkSession, store: TopicStore, run: Run, lateness: str,
-                       size: str = "10 minutes") -> tuple[StreamingQuery, InputEnd]:
+    def __init__(self):
+        self.batches: dict[tuple[str, int], tuple] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        dropped = sum(s.numRowsDroppedByWatermark for s in p.stateOperators)
+        self.batches[str(p.id), p.batchId] = (p.batchId, p.eventTime.get("watermark"), dropped,
+                                              p.numInputRows)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def report(self, spark: SparkSession, query: StreamingQuery, timeout_s: float = 60.0) -> DataFrame:
+        """One row per micro-batch that ``query`` has run since the listener was added."""
+        last = (str(query.id), query.lastProgress["batchId"])
+        deadline = time.monotonic() + timeout_s
+        while last not in self.batches:       # events arrive a moment after the batch
+            if time.monotonic() > deadline:
+                raise TimeoutError("the progress of the last micro-batch was not reported")
+            time.sleep(0.05)
+        rows = sorted(row for (query_id, _), row in self.batches.items() if query_id == last[0])
+        return spark.createDataFrame(rows, "batch_id BIGINT, watermark STRING, "
+                                     "rows_dropped BIGINT, input_rows BIGINT")
+
+
+def start_late_pickup_counts(spark: SparkSession, store: TopicStore, run: Run, lateness: str,
+                             size: str = "10 minutes") -> tuple[Stage, LateRows]:
     """Counts per ``size`` window of pickup time, dropping trips later than ``lateness``.
 
     Pickup time has no zone; it is read as UTC for the watermark.  Trips
     whose pickup time is behind the watermark when they arrive are dropped
-    and reported per batch in the query progress.
+    and reported per batch.
     """
+    late = LateRows()
+    spark.streams.addListener(late)
     trips = decoding.timed_trips(store.read_stream(spark, TRIP_TOPICS))
     timed = trips.select(utc_wall_clock_to_instant(F.col("pickup_datetime")).alias("pickup_ts"),
                          LOCATION)
-    end = run.end("late")
-    counts = stages.counts_stage(timed, "pickup_ts", size, lateness, end.stream(spark))
+    clock = run.clock("late")
+    counts = stages.counts_stage(timed, "pickup_ts", size, lateness, clock.stream(spark))
     query = (counts.writeStream.format("parquet").option("path", run.path("counts"))
              .option("checkpointLocation", run.checkpoint("late")).start())
-    return query, end
-
-
-def late_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch: watermark and rows dropped as too late."""
-    by_batch = {}
-    for p in query.recentProgress:
-        dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
-        row = (int(p["batchId"]), p.get("eventTime", {}).get("watermark"), dropped,
-               int(p.get("numInputRows", 0)))
-        # An idle trigger reports the last batch id again, with no input.
-        if row[0] not in by_batch or row[3] or row[2]:
-            by_batch[row[0]] = row
-    return spark.createDataFrame(sorted(by_batch.values()), "batch_id BIGINT, watermark STRING, "
-                                 "rows_dropped BIGINT, input_rows BIGINT")
+    return Stage(query, clock), late
 
 
 def late_trips_by_window(spark: SparkSession, store: TopicStore, emitted: DataFrame,
@@ -466,36 +460,49 @@ def late_trip_drop_stream(spark: SparkSession, data_dir: str,
                           lateness: str = "1 hour") -> DataFrame:
     """Pickup-time counts with a lateness limit; late trips are dropped and reported.
 
-    Returns the counts; the per-batch report of dropped trips is written next
-    to them (``late_report``).
+    The topics are read a file at a time, and a trip can only be late for a file
+    before its own.  Returns the counts; the report of dropped trips per batch is
+    written next to them.
     """
     run = Run(spark, "late-drop")
     store = _trip_store(data_dir, run)
-    query, end = late_pickup_counts(run.session, store, run, lateness)
-    stage = Stage(query, end)
+    store.files_per_batch = 1
+    stage, late = start_late_pickup_counts(run.session, store, run, lateness)
     try:
         close_windows(spark, stage)
-        late_report(spark, query).write.parquet(run.path("late_report"))
+        late.report(spark, stage.query).write.parquet(run.path("late_report"))
     finally:
-        query.stop()
+        stage.query.stop()
     return spark.read.parquet(run.path("counts")).select(*COUNT_COLUMNS)
 
 
-def start_publish_arriving_files(spark: SparkSession, folder: str, store: FileTopics,
-                                 out_folder: str, checkpoint: str, feed: str = "fhv",
-                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Publish CSV trip files as they arrive in ``folder``, each file once.
+def start_publish_arriving_files(spark: SparkSession, folders: dict[str, str], store: TopicStore,
+                                 run: Run, max_files_per_trigger: int | None = None) -> Stage:
+    """Publish CSV trip files as they arrive in the folder of their feed, each file once.
 
-    Lines failing strict conversion go to the feed's quarantine topic.  The
+    Lines failing strict conversion go to the feed's quarantine topic.  One query
+    serves all feeds, so their messages reach the topics in order of time.  The
     checkpoint records which files were read, so a restart resumes.
     """
-    rows = read_csv_stream(spark, folder, FHV_CSV_SCHEMA, max_files_per_trigger)
-    records = publishing.publish_records(rows, feed)
-    return store.write_stream_all(records, out_folder, checkpoint).start()
+    parts = [publishing.publish_records(
+        read_csv_stream(spark, folder, CSV_SCHEMAS[feed], max_files_per_trigger), feed)
+        for feed, folder in folders.items()]
+    topics = [t for feed in folders for t in publishing.feed_topics(feed)]
+    return Stage(store.write_stream_all(union_all(parts), topics, run.checkpoint("publish")).start())
 
 
-def published_fhv(spark: SparkSession, store: FileTopics, out_folder: str) -> DataFrame:
-    store.register_partitioned(spark, out_folder)
-    records = store.read(spark, [FHV_TOPIC])
-    return decoding.fhv_messages(records).drop("partition", "offset")
+def start_files_to_totals(spark: SparkSession, folders: dict[str, str], store: TopicStore,
+                          run: Run, max_files_per_trigger: int | None = None) -> list[Stage]:
+    """The whole pipeline over arriving files, all stages running at once.
 
+    Trips are published, counted per 3 minutes, summed per 20 minutes, and
+    totalled per location in CSV snapshots (``read_totals``).
+    """
+    from curbside.streaming.presets import PYTHON_PRESET, start_preset
+    publish = start_publish_arriving_files(spark, folders, store, run, max_files_per_trigger)
+    return [publish, *start_preset(spark, store, run, PYTHON_PRESET, bounded=False)]
+
+
+def read_totals(spark: SparkSession, run: Run) -> DataFrame:
+    """The latest totals per location of a preset that writes them."""
+    return CsvSnapshots(run.path("totals-csv")).latest(spark)

@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 
 from curbside.sources.topics import TopicStore
 from curbside.streaming import jobs
-from curbside.streaming.runner import Stage
+from curbside.streaming.runner import Stage, keep_running
 from curbside.streaming.sinks import CsvSnapshots
-from curbside.streaming.stages import ARRIVAL_LATENESS, LIVE_LATENESS
+from curbside.streaming.stages import LIVE_LATENESS, REPLAY_LATENESS
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Preset:
 
 PYTHON_PRESET = Preset("py", "3 minutes", "20 minutes", strict=False, last_step="totals_csv")
 SQL_PRESET = Preset("sql", "10 minutes", "60 minutes", strict=True, last_step="live_view")
+PRESETS = {p.name: p for p in (PYTHON_PRESET, SQL_PRESET)}
 
 
 def start_preset(spark: SparkSession, store: TopicStore, run: jobs.Run, preset: Preset,
@@ -37,28 +38,38 @@ def start_preset(spark: SparkSession, store: TopicStore, run: jobs.Run, preset:
                  lateness: str | None = None) -> list[Stage]:
     """Start every query of a preset at once; they run concurrently.
 
-    ``bounded`` adds end-of-input controls to the windowed stages (for
-    replays); a live deployment leaves them out.  ``drop_resent`` makes the
-    second stage count a re-sent stage-1 result once, as needed when the
-    topics live on Kafka, whose sink delivers at least once.
+    Drive a ``bounded`` run (a replay) with ``runner.run_to_end`` and a live
+    one with ``runner.keep_running``.  ``drop_resent`` makes the second stage
+    count a re-sent stage-1 result once, as needed when the topics live on
+    Kafka, whose sink delivers at least once.
 
-    ``lateness`` is how long a window waits for late records: by default 3 days
-    in a replay and 1 minute live.  Later records are dropped, and each query's
-    progress counts them.  A live run needs a ``run`` with a folder of its own
-    choice, so that a restart finds its progress again.
+    ``lateness`` is how long a window waits for late records: by default to the
+    end of the input in a replay and 1 minute live.  Later records are dropped,
+    and each query's progress counts them.  A live run needs a ``run`` with a
+    folder of its own choice, so that a restart finds its progress again.
     """
     if not bounded and not run.resumable:
         raise ValueError("a live run needs a fixed folder: Run(spark, label, folder=...)")
-    lateness = lateness or (ARRIVAL_LATENESS if bounded else LIVE_LATENESS)
+    lateness = lateness or (REPLAY_LATENESS if bounded else LIVE_LATENESS)
     stages = [jobs.start_count_stage(spark, store, run, preset.count_window,
-                                     strict=preset.strict, bounded=bounded,
-                                     lateness=lateness),
-              jobs.start_sum_stage(spark, store, run, preset.sum_window, bounded=bounded,
+                                     strict=preset.strict, lateness=lateness),
+              jobs.start_sum_stage(spark, store, run, preset.sum_window,
                                    drop_resent=drop_resent, lateness=lateness,
-                                   by_window_end=not drop_resent)]
+                                   by_window_end=True)]
     if preset.last_step == "totals_csv":
         stages.append(jobs.start_totals_stage(spark, store, run,
                                               CsvSnapshots(run.path("totals-csv"))))
     else:
         stages.extend(jobs.start_top_location_view(spark, store, run, show=show))
     return stages
+
+
+def serve(spark: SparkSession, store: TopicStore, preset: Preset, folder: str,
+          lateness: str | None = None) -> None:
+    """Run a preset over live topics until one of its queries stops.
+
+    Results that an at-least-once sink has sent twice are counted once.
+    """
+    run = jobs.Run(spark, preset.name, folder=folder)
+    keep_running(spark, start_preset(run.session, store, run, preset, bounded=False,
+                                     drop_resent=True, lateness=lateness))

@@ -3,10 +3,11 @@
 Each micro-batch is written once, to a new attempt folder
 ``<prefix>=<batch id>/attempt=<id>``; the attempt counts once Spark has
 marked it complete (``_SUCCESS``).  A batch replayed after a restart writes a
-second attempt only if none completed, and readers take exactly one
-complete attempt per batch, so a restarted query never doubles or loses a
-batch and nothing is ever overwritten or deleted.  The tables these sinks
-hold are small: one row per location.
+second attempt only if none completed, so a restarted query never doubles or
+loses a batch.  The tables these sinks hold are small: one row per location.
+
+Only the newest versions are kept: a sink deletes the older ones that it wrote
+itself.  Those of a process that has ended stay, at most ``KEPT_VERSIONS``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from curbside.sources import fs
 
 LOCATION = "pickup_location_id"
 TOTALS_SCHEMA = "pickup_location_id INT, total_pickup_count BIGINT"
+# A reader has this many further batches to finish with a version.
+KEPT_VERSIONS = 10
 
 
 class BatchFolders:
@@ -28,6 +31,7 @@ class BatchFolders:
     def __init__(self, folder: str, prefix: str):
         self.folder = folder.rstrip("/")
         self.prefix = prefix
+        self.written: list[str] = []
 
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.folder}/{self.prefix}={batch_id:012d}"
@@ -35,6 +39,16 @@ class BatchFolders:
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"
 
+    def retire_old(self, spark: SparkSession, newest: str) -> None:
+        """Delete what this object wrote ``KEPT_VERSIONS`` or more batches before ``newest``."""
+        self.written.append(newest)
+        while len(self.written) > KEPT_VERSIONS:
+            attempt = self.written.pop(0)
+            fs.delete_dir(spark, attempt)
+            batch_dir = attempt.rsplit("/", 1)[0]
+            if not fs.list_names(spark, batch_dir):
+                fs.delete_dir(spark, batch_dir)
+
     def committed(self, spark: SparkSession, batch_id: int) -> str | None:
         """The first complete attempt of a batch, if any."""
         base = self.batch_dir(batch_id)
@@ -43,32 +57,15 @@ class BatchFolders:
                 return f"{base}/{name}"
         return None
 
-    def latest_committed(self, spark: SparkSession, before: int | None = None) -> str | None:
-        """The newest batch (below ``before``) with a complete attempt.
-
-        Batches are tried newest first, so a long-running stream does not
-        check every earlier batch on each new one.
-        """
-        ids = sorted((int(n.split("=", 1)[1]) for n in fs.list_names(spark, self.folder)
-                      if n.startswith(self.prefix + "=")), reverse=True)
-        for batch_id in ids:
-            if before is not None and batch_id >= before:
-                continue
-            path = self.committed(spark, batch_id)
+    def latest_committed(self, spark: SparkSession) -> str | None:
+        """The newest batch with a complete attempt."""
+        names = [n for n in fs.list_names(spark, self.folder) if n.startswith(self.prefix + "=")]
+        for name in sorted(names, reverse=True):
+            path = self.committed(spark, int(name.split("=", 1)[1]))
             if path:
                 return path
         return None
 
-    def committed_batches(self, spark: SparkSession) -> dict[int, str]:
-        out = {}
-        for name in fs.list_names(spark, self.folder):
-            if name.startswith(self.prefix + "="):
-                batch_id = int(name.split("=", 1)[1])
-                path = self.committed(spark, batch_id)
-                if path:
-                    out[batch_id] = path
-        return out
-
 
 class CsvSnapshots:
     """A full headerless CSV snapshot of a result table after every batch."""
@@ -79,7 +76,10 @@ class CsvSnapshots:
     def write(self, df: DataFrame, batch_id: int) -> None:
         if self.batches.committed(df.sparkSession, batch_id):
             return
-        df.coalesce(1).write.option("header", "false").csv(self.batches.new_attempt(batch_id))
+        path = self.batches.new_attempt(batch_id)
+        # Moves only the result rows into one task, not the work before them.
+        df.repartition(1).write.option("header", "false").csv(path)
+        self.batches.retire_old(df.sparkSession, path)
 
     def latest(self, spark: SparkSession, schema: str = TOTALS_SCHEMA) -> DataFrame:
         path = self.batches.latest_committed(spark)
@@ -88,55 +88,55 @@ class CsvSnapshots:
         return spark.read.schema(schema).option("header", "false").csv(path)
 
 
-class ChangeLog:
-    """Rows emitted by an update-mode query, kept with their batch id."""
-
-    def __init__(self, folder: str):
-        self.batches = BatchFolders(folder, "batch_id")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        if self.batches.committed(df.sparkSession, batch_id):
-            return
-        df.write.parquet(self.batches.new_attempt(batch_id))
-
-    def latest_per_key(self, spark: SparkSession, key: str, value: str,
-                       schema: str = TOTALS_SCHEMA) -> DataFrame:
-        """The last emitted value of each key."""
-        done = self.batches.committed_batches(spark)
-        if not done:
-            return spark.createDataFrame([], schema)
-        log = spark.read.option("basePath", self.batches.folder).parquet(*done.values())
-        return log.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
-
-
 class VersionedTotals:
-    """A totals table kept up to date by merging each batch into it.
+    """A totals table kept up to date by each batch of a stream.
 
     Version ``v`` is the table after batch ``v``, written next to the
     previous version; it becomes current once complete.  A batch whose
-    version is already complete was merged before a restart and is skipped.
+    version is already complete was applied before a restart and is skipped.
+    ``changed_in`` is the batch in which a total last changed: the rows with the
+    newest batch id are that batch's changes.
     """
 
+    SCHEMA = TOTALS_SCHEMA + ", changed_in BIGINT"
+
     def __init__(self, folder: str):
         self.versions = BatchFolders(folder, "v")
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        path = self.versions.latest_committed(spark, before)
+    def _read(self, spark: SparkSession, path: str | None) -> DataFrame:
         if path is None:
-            return spark.createDataFrame([], TOTALS_SCHEMA)
-        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
+            return spark.createDataFrame([], self.SCHEMA)
+        return spark.read.schema(self.SCHEMA).parquet(path)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.versions.latest_committed(spark))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch of counts (``pickup_count``) to the totals."""
+        added = batch.groupBy(LOCATION).agg(F.sum("pickup_count").alias("_new"))
+        old, new = F.col("total_pickup_count"), F.col("_new")
+        self._next_version(added, batch_id, F.coalesce(old + new, old, new))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace totals by those in a batch (``total_pickup_count``)."""
+        self._next_version(batch.select(LOCATION, F.col("total_pickup_count").alias("_new")),
+                           batch_id, F.col("_new"))
+
+    def _next_version(self, batch: DataFrame, batch_id: int, total) -> None:
         spark = batch.sparkSession
         if self.versions.committed(spark, batch_id):
             return
-        delta = batch.groupBy(LOCATION).agg(F.sum("pickup_count").alias("_add"))
-        old = self.current(spark, before=batch_id).withColumnRenamed(LOCATION, "_loc")
-        joined = old.join(delta, old["_loc"].eqNullSafe(delta[LOCATION]), "full_outer")
-        total = F.when(F.col("total_pickup_count").isNull() & F.col("_add").isNull(),
-                       F.lit(None).cast("bigint")).otherwise(
-            F.coalesce(F.col("total_pickup_count"), F.lit(0))
-            + F.coalesce(F.col("_add"), F.lit(0)))
-        merged = joined.select(F.coalesce(F.col("_loc"), F.col(LOCATION)).alias(LOCATION),
-                               total.alias("total_pickup_count"))
-        merged.write.parquet(self.versions.new_attempt(batch_id))
+        # Batch ids have no gaps, and each batch is complete before the next.
+        before = self.versions.committed(spark, batch_id - 1) if batch_id else None
+        old = self._read(spark, before).withColumnRenamed(LOCATION, "_loc")
+        joined = old.join(batch.withColumn("_touched", F.lit(True)),
+                          old["_loc"].eqNullSafe(batch[LOCATION]), "full_outer")
+        touched = F.col("_touched").isNotNull()
+        total = F.when(touched, total).otherwise(F.col("total_pickup_count"))
+        changed = F.col("changed_in").isNull() | ~total.eqNullSafe(F.col("total_pickup_count"))
+        path = self.versions.new_attempt(batch_id)
+        joined.select(F.when(touched, F.col(LOCATION)).otherwise(F.col("_loc")).alias(LOCATION),
+                      total.alias("total_pickup_count"),
+                      F.when(changed, F.lit(batch_id)).otherwise(F.col("changed_in"))
+                      .cast("bigint").alias("changed_in")).write.parquet(path)
+        self.versions.retire_old(spark, path)

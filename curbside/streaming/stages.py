@@ -1,4 +1,4 @@
-"""Streaming stages: windowed counts and sums in append mode.
+"""Streaming stages: windowed counts in append mode.
 
 Each window is emitted once, after the watermark (the latest record time
 seen, minus ``lateness``) passes its end; records arriving later than that
@@ -15,64 +15,38 @@ from pyspark.sql import functions as F
 
 from curbside.functions.messages import encode_json
 from curbside.functions.windows import utc_wall_clock_to_instant
-from curbside.operators.popularity import LOCATION, window_bounds
+from curbside.operators.popularity import LOCATION, window_bounds, window_counts
 from curbside.operators.ranking import rank_key, unpack_rank_key
 from curbside.sources.topics import as_records
-from curbside.streaming.control import with_control
+from curbside.streaming.control import with_clock
 
-# Default lateness for arrival-time windows: records arrive up to two days
-# late, and every one of them must still be counted.
-ARRIVAL_LATENESS = "3 days"
+# Recorded files are read in any order, so a replay closes no window before its
+# input has ended: state then holds one row per window and location of the input.
+REPLAY_LATENESS = "36500 days"
 # On live topics windows should come out soon after they close.
 LIVE_LATENESS = "1 minute"
 RESULT_DATETIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 
-def counts_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRIVAL_LATENESS,
-                 control: DataFrame | None = None, keys=(LOCATION,)) -> DataFrame:
+def counts_stage(rows: DataFrame, time_col: str, size: str, lateness: str = REPLAY_LATENESS,
+                 markers: DataFrame | None = None, keys=(LOCATION,)) -> DataFrame:
     """Rows per window of ``time_col`` and ``keys``, each window emitted once."""
-    both = with_control(rows.select(time_col, *keys), time_col, control)
-    counted = (both.withWatermark(time_col, lateness)
-               .groupBy(F.window(time_col, size).alias("_w"), *keys)
-               .agg(F.count_if(F.col("is_real")).alias("pickup_count")))
-    return (counted.where(F.col("pickup_count") > 0)
-            .select(*window_bounds(F.col("_w"), True), *keys, "pickup_count"))
+    return window_counts(with_clock(rows.select(time_col, *keys), time_col, lateness, markers),
+                         time_col, size, keys)
 
 
-def sums_stage(rows: DataFrame, time_col: str, size: str, lateness: str = ARRIVAL_LATENESS,
-               control: DataFrame | None = None, watermarked: bool = False) -> DataFrame:
-    """Sum of ``pickup_count`` per window and location, in the sink column order.
-
-    ``watermarked`` rows already carry a watermark on ``time_col`` (defined
-    upstream, with any control rows); the stage then adds neither.
-    """
-    if watermarked:
-        both = rows.select(time_col, LOCATION, "pickup_count").withColumn("is_real", F.lit(True))
-    else:
-        both = with_control(rows.select(time_col, LOCATION, "pickup_count"), time_col,
-                            control).withWatermark(time_col, lateness)
-    summed = (both
-              .groupBy(F.window(time_col, size).alias("_w"), LOCATION)
-              .agg(F.sum(F.when(F.col("is_real"), F.col("pickup_count"))).alias("pickup_count"),
-                   F.count_if(F.col("is_real")).alias("_n")))
-    return (summed.where(F.col("_n") > 0)
-            .select(LOCATION, "pickup_count", *window_bounds(F.col("_w"), True)))
-
-
-def busiest_stage(counts_rows: DataFrame, time_col: str, size: str,
-                  lateness: str = ARRIVAL_LATENESS, control: DataFrame | None = None) -> DataFrame:
+def busiest_stage(rows: DataFrame, time_col: str, size: str,
+                  lateness: str = REPLAY_LATENESS, markers: DataFrame | None = None) -> DataFrame:
     """The busiest location per window, as two chained stateful aggregations.
 
     The first counts per window and location; the second takes the maximum of
     the packed (count, tie-break) key per window, keyed by the first window's
     event time, so each window's winner is emitted once, when it closes.
     """
-    both = with_control(counts_rows.select(time_col, LOCATION), time_col, control)
-    counted = (both.withWatermark(time_col, lateness)
+    counted = (with_clock(rows.select(time_col, LOCATION), time_col, lateness, markers)
                .groupBy(F.window(time_col, size).alias("_w"), LOCATION)
-               .agg(F.count_if(F.col("is_real")).alias("pickup_count")))
-    best = (counted.where(F.col("pickup_count") > 0)
-            .groupBy(F.window(F.window_time("_w"), size).alias("_w2"))
+               .agg(F.count(F.lit(1)).alias("pickup_count")))
+    best = (counted.groupBy(F.window(F.window_time("_w"), size).alias("_w2"))
             .agg(F.max(rank_key(F.col("pickup_count"), F.col(LOCATION))).alias("_best")))
     location, count = unpack_rank_key(F.col("_best"))
     return best.select(*window_bounds(F.col("_w2"), True), location.alias(LOCATION),

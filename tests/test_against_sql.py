@@ -40,6 +40,7 @@ CASES = [
     (trip_counts.decode_green_messages_full, ingest_sql.DECODED_GREEN_MESSAGES_SQL),
     (trip_counts.strict_decode_rejects, ingest_sql.STRICT_REJECTS_SQL),
     (quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
+    (quality.audit_hourly_sums, quality.HOURLY_SUM_DIFFERENCES_SQL),
     (quality.redelivery_report, quality.REDELIVERY_REPORT_SQL),
     (trip_counts.busiest_location_per_day, trip_counts.BUSIEST_LOCATION_PER_DAY_AND_FEED_SQL),
 ]

@@ -41,3 +41,18 @@ def test_dropping_a_declaration_leaves_the_data(spark, small_dir):
     assert not spark.catalog.tableExists("fhv_trips")
     catalog.declare_trip_tables(spark, store)
     assert spark.table("fhv_trips").count() == before
+
+
+def test_sql_over_streaming_tables_follows_the_topics(spark, small_dir, tmp_path):
+    from curbside.plans.common import data_topics
+    from curbside.plans.trip_counts import decode_trips_lenient
+    session = spark.newSession()
+    catalog.declare_trip_tables(session, data_topics(small_dir), streaming=True)
+    trips = session.sql("SELECT pickup_location_id FROM fhv_trips UNION ALL "
+                        "SELECT pickup_location_id FROM green_trips")
+    assert trips.isStreaming
+    query = (trips.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == decode_trips_lenient(
+        spark, small_dir).count()

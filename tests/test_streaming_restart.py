@@ -10,7 +10,7 @@ from curbside.schemas import TRIP_TOPICS
 from curbside.sources.topics import FileTopics
 from curbside.streaming import jobs
 from curbside.streaming.runner import close_windows, drain
-from curbside.streaming.sinks import VersionedTotals
+from curbside.streaming.sinks import KEPT_VERSIONS, CsvSnapshots, VersionedTotals
 from tests.conftest import rows_of
 
 
@@ -75,19 +75,26 @@ def test_upsert_skips_a_batch_already_merged(spark, tmp_path):
 
 
 def test_replayed_batches_are_written_once(spark, tmp_path):
-    from curbside.streaming.sinks import ChangeLog, CsvSnapshots
-    log = ChangeLog(str(tmp_path / "log"))
+    table = VersionedTotals(str(tmp_path / "totals"))
     snaps = CsvSnapshots(str(tmp_path / "snaps"))
-    first = spark.createDataFrame([(1, 5), (None, 1)], "pickup_location_id int, "
-                                  "total_pickup_count bigint")
-    second = spark.createDataFrame([(1, 7)], "pickup_location_id int, total_pickup_count bigint")
+    schema = "pickup_location_id int, total_pickup_count bigint"
+    first = spark.createDataFrame([(1, 5), (None, 1), (2, None)], schema)
+    second = spark.createDataFrame([(1, 7), (None, 1)], schema)
     for df, batch in ((first, 0), (first, 0), (second, 1), (second, 1)):
-        log.write(df, batch)   # each batch delivered twice, as after a restart
+        table.update(df, batch)   # each batch delivered twice, as after a restart
         snaps.write(df, batch)
-    got = {r[0]: r[1] for r in log.latest_per_key(spark, "pickup_location_id",
-                                                   "total_pickup_count").collect()}
-    assert got == {1: 7, None: 1}
-    assert [tuple(r) for r in snaps.latest(spark).collect()] == [(1, 7)]
+    # Only location 1 changed in the second batch.
+    assert {tuple(r) for r in table.current(spark).collect()} == {(1, 7, 1), (None, 1, 0), (2, None, 0)}
+    assert {tuple(r) for r in snaps.latest(spark).collect()} == {(1, 7), (None, 1)}
+
+
+def test_old_versions_are_retired(spark, tmp_path):
+    table = VersionedTotals(str(tmp_path / "totals"))
+    one = spark.createDataFrame([(1, 1)], "pickup_location_id int, pickup_count bigint")
+    for batch in range(KEPT_VERSIONS + 3):
+        table.merge(one, batch)
+    assert len(list((tmp_path / "totals").iterdir())) == KEPT_VERSIONS
+    assert table.current(spark).first()["total_pickup_count"] == KEPT_VERSIONS + 3
 
 
 def test_streaming_session_leaves_the_caller_alone(spark):
