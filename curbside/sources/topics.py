@@ -104,6 +104,8 @@ class FileTopics(TopicStore):
     def read_stream(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
         parts = []
         for loc, names in self._by_location(topics).items():
+            if self.root and loc == self.write_location(names[0]):
+                fs.make_dirs(spark, loc)      # a reader may start before the first writer
             path = fs.exact_glob(loc) if fs.is_file(spark, loc) else loc
             reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
             if self.files_per_batch:
