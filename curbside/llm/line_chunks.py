@@ -1,64 +1,35 @@
 """Removing passages that repeat across documents, by content-defined chunks of lines.
 
-A text's lines are hashed, and a chunk ends where a rolling hash over each line
-and the one before it is lower than at both neighbours: every third line on
-average, and never two in a row.  So chunks depend on the lines around them
-alone: text put in front of a passage does not shift the passage's chunks.  A
-line of many words is a chunk of its own.
+Every line is a chunk, so a chunk's ends depend on that line alone.  From each
+line on, and back from each line, chunks are joined until they have 50 words.
+Every shared passage of whole lines and so many words is covered by such runs,
+wherever it stands and however few lines it has.  A line of 50 words is a run of
+its own, which no other run crosses.
 
-Chunks of several lines, or of one long line, that occur more than once are
-compared byte by byte.  The first occurrence stays, by document id and place;
-all others are removed.  Single short lines are never removed.
+Runs are compared by SHA-256.  The first occurrence stays, by document id and
+place; all others are removed, unless they overlap the first.  Lines without
+words do not count in comparisons, and go when they stand inside a removed run.
+Passages of fewer words stay, also beside a removed long line.
 
 Only DataFrame functions run on the executors.  NULL texts stay NULL, and texts
-without repeated chunks stay as they are.  Rows with equal ids and texts count
-as one document.
+without repeated runs stay as they are.  Rows with equal ids and texts count as
+one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.common import fresh_name, text_of
 
-LONG_LINE_WORDS = 50
+PASSAGE_WORDS = 50
 
 
-def line_chunks(text: Column,
-                long_words: int = LONG_LINE_WORDS) -> Column:
-    """A text's chunks in order: array of ``lines``, a string, and ``counts``, a boolean.
-
-    ``counts`` marks chunks of several lines or of one long line.
-    """
-    def marked(hashes: Column, lines: Column) -> Column:
-        """For each line: the rolling hash there, and whether the line is long."""
-        return F.transform(lines, lambda line, n: F.struct(
-            F.xxhash64(F.coalesce(F.get(hashes, n - 1), F.lit(0)), F.get(hashes, n)).alias("rolling"),
-            (F.size(F.split(line, r"\s+")) >= long_words).alias("long")))
-
-    def last_lines(marks: Column) -> Column:
-        """Places, from 1, of the lines that end a chunk."""
-        def is_last(n: Column) -> Column:
-            before, this, after = (F.get(marks, n + k) for k in (-2, -1, 0))
-            lowest = (this["rolling"] < before["rolling"]) & (this["rolling"] <= after["rolling"])
-            return F.coalesce(lowest, F.lit(False)) | this["long"] | F.coalesce(after["long"], F.lit(True))
-
-        return F.filter(F.sequence(F.lit(1), F.size(marks)), is_last)
-
-    def cut(parts: Column) -> Column:
-        lines, last = parts["lines"], parts["last"]
-        return F.transform(last, lambda end, n: bound(
-            F.slice(lines, F.coalesce(F.get(last, n - 1), F.lit(0)) + 1,
-                    end - F.coalesce(F.get(last, n - 1), F.lit(0))),
-            lambda own: F.struct(
-                F.array_join(own, "\n").alias("lines"),
-                ((F.size(own) > 1) | (F.size(F.split(own[0], r"\s+")) >= long_words)).alias("counts"))))
-
-    return bound(F.split(text, "\n"), lambda lines: bound(
-        F.struct(lines.alias("lines"),
-                 bound(bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: marked(hashes, lines)),
-                       last_lines).alias("last")), cut))
+def line_chunks(text: Column) -> Column:
+    """A text's chunks in order: array of ``lines``, a string, and ``words``, their number."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(
+        line.alias("lines"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
 
 
 def bound(value: Column, use) -> Column:
@@ -66,29 +37,61 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def without_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows and columns of ``docs`` without the repeated chunks of their texts."""
+def shortest_runs(docs: DataFrame, id_column: str, text_column: str,
+                  least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Runs that reach the least number of words with their last line, or back with their first:
+
+    ``doc, version, first, last, digest``; ``first`` and ``last`` are line numbers.
+    """
     text = F.col("text")
     # Rows are told apart by id and text, since ids may repeat.
-    chunks = (docs.select(F.col(id_column).alias("doc"), text_of(text_column).alias("text"))
-              .select("doc", F.xxhash64(text).alias("version"),
-                      F.posexplode(line_chunks(text)).alias("n", "chunk"))
-              .where("chunk.counts")
-              .select(F.struct("doc", "version", "n").alias("place"), F.col("chunk.lines").alias("lines")))
-    # Grouping by the lines compares their bytes. Copies are combined before they move.
-    repeated = (chunks.groupBy("lines").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                .where(F.col("first") != F.col("last"))
-                .select(F.xxhash64("lines").alias("hash"), F.sha2("lines", 256).alias("digest"), "first"))
-    surplus = (chunks.select("place", F.xxhash64("lines").alias("hash"),
-                             F.sha2("lines", 256).alias("digest"))
-               .join(repeated, ["hash", "digest"]).where(F.col("place") != F.col("first"))
-               .groupBy("place.doc", "place.version").agg(F.collect_set("place.n").alias("surplus")))
+    lines = (docs.select(F.col(id_column).alias("doc"), text_of(text_column).alias("text"))
+             .select("doc", F.xxhash64(text).alias("version"), F.posexplode(line_chunks(text)).alias("n", "chunk"))
+             .where("chunk.words > 0")
+             .select("doc", "version", "n", "chunk.words", F.unhex(F.sha2("chunk.lines", 256)).alias("digest"))
+             .repartition("doc", "version").distinct())
+    so_far = Window.partitionBy("doc", "version").orderBy("n")
+    is_long = (F.col("words") >= least_words).cast("int")
+    # Long lines have odd stretches to themselves.
+    lines = lines.select("*", F.sum("words").over(so_far).alias("end"),
+                         (2 * F.sum(is_long).over(so_far) - is_long).alias("stretch"))
+    lines = lines.withColumn("begin", F.col("end") - F.col("words"))
+    stretch = Window.partitionBy("doc", "version", "stretch")
+    line = F.struct("n", "begin", "end", "digest")
+    runs = lines.select(
+        "doc", "version",
+        F.collect_list(line).over(stretch.orderBy("begin").rangeBetween(0, least_words - 1)).alias("onward"),
+        F.collect_list(line).over(stretch.orderBy("end").rangeBetween(1 - least_words, 0)).alias("back"))
+
+    def words(run: str, until: str = "end") -> Column:
+        return F.element_at(run, -1)[until] - F.col(run)[0]["begin"]
+
+    # A run back that has enough words without its last line is not a run onward too.
+    runs = runs.select("doc", "version", F.explode(F.array_compact(F.array(
+        F.when(words("onward") >= least_words, F.col("onward")),
+        F.when(words("back", "begin") >= least_words, F.col("back"))))).alias("run"))
+    digests = F.aggregate("run", F.lit(b""), lambda joined, line: F.concat(joined, line["digest"]))
+    return runs.select("doc", "version", F.col("run")[0]["n"].alias("first"),
+                       F.element_at("run", -1)["n"].alias("last"), F.unhex(F.sha2(digests, 256)).alias("digest"))
+
+
+def without_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows and columns of ``docs`` without the repeated runs of their texts."""
+    runs = shortest_runs(docs, id_column, text_column)
+    # Copies are combined before they move.
+    repeated = (runs.groupBy("digest").agg(F.min(F.struct("doc", "version", "first", "last")).alias("earliest"),
+                                           F.count(F.lit(1)).alias("copies"))
+                .where("copies > 1").select("digest", "earliest"))
+    overlaps = (F.col("doc").eqNullSafe(F.col("earliest.doc")) & (F.col("version") == F.col("earliest.version"))
+                & (F.col("first") <= F.col("earliest.last")))
+    surplus = (runs.join(repeated, "digest").where(~overlaps)
+               .groupBy("doc", "version").agg(F.collect_list(F.sequence("first", "last")).alias("surplus")))
     names = {n: fresh_name(docs.columns, n) for n in ("doc", "version", "surplus")}
     surplus = surplus.select(*(F.col(n).alias(name) for n, name in names.items()))
-    kept = bound(F.struct(line_chunks(F.col(text_column)).alias("chunks"),
-                          F.col(names["surplus"]).alias("surplus")), lambda both: F.array_join(
-        F.transform(F.filter(both["chunks"], lambda c, n: ~F.array_contains(both["surplus"], n)),
-                    lambda c: c["lines"]), "\n"))
+    kept = bound(F.struct(F.split(text_column, "\n").alias("lines"),
+                          F.flatten(names["surplus"]).alias("surplus")), lambda both: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(both["lines"]) - 1), both["surplus"]),
+                    lambda n: F.get(both["lines"], n)), "\n"))
     same = (F.col(id_column).eqNullSafe(F.col(names["doc"]))
             & (F.xxhash64(text_of(text_column)) == F.col(names["version"])))
     return (docs.join(surplus, same, "left")

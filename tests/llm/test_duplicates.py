@@ -101,6 +101,24 @@ def test_repeated_passage_goes_wherever_it_stands(spark):
         assert set(own[n].split("\n")) <= set(got[n].split("\n"))
 
 
+@pytest.mark.parametrize("counts", [(25, 25), (40, 9, 30), (13, 13, 13, 13), (30, 20, 5), (12, 3, 20, 9, 8)])
+def test_repeated_passage_of_few_lines_goes_whole(spark, counts):
+    """Made-up passages of two to five lines, none of them long, between lines of different texts."""
+    said = prose(80, sum(counts)).split()
+    passage = "\n".join(" ".join(said[sum(counts[:n]):sum(counts[:n + 1])]) for n in range(len(counts)))
+    own = [prose(90 + n, 30) for n in range(6)]
+    docs = spark.createDataFrame([(n, f"{own[n]}\n{passage}\n{own[n + 3]}") for n in range(3)],
+                                 "doc_id long, text string")
+    got = dict(line_chunks.without_repeated_chunks(docs).collect())
+    assert got == {0: f"{own[0]}\n{passage}\n{own[3]}", 1: f"{own[1]}\n{own[4]}", 2: f"{own[2]}\n{own[5]}"}
+
+
+def test_a_passage_repeated_without_a_gap_stays_once(spark):
+    line = prose(81, 10).replace("\n", " ")
+    docs = spark.createDataFrame([(1, "\n".join([line] * 12))], "doc_id long, text string")
+    assert line_chunks.without_repeated_chunks(docs).first().text == "\n".join([line] * 5)
+
+
 def test_a_long_line_is_a_chunk_and_short_lines_stay(spark):
     line = " ".join(["ka lo mi"] * 20)
     docs = spark.createDataFrame([(1, f"ka\n{line}\nlo"), (2, f"mi\n{line}\nlo"), (3, "lo"), (4, None)],
