@@ -4,14 +4,16 @@ Every turn is written as ``<|im_start|>role``, a line break, the text and
 ``<|im_end|>``, a line break.  Control strings inside texts are escaped, so a
 formatted window can always be read back.
 
-Running sums of turn tokens place each turn in a window, so windows hold whole
-turns.  Each window after the first repeats the conversation's leading system
-turn and the last few turns before it.  Training loss counts on assistant
-texts only, and on each of them once: repeated turns are masked.
+Windows hold whole turns, and a turn that no longer fits opens the next one.
+Each window after the first repeats the conversation's leading system turn, the
+turn before its first new one, however long, and a few more if they fit.  So a
+window exceeds the budget only if its first new turn does with what must stand
+before it.  Training loss counts on assistant texts only, and on each of them
+once: repeated turns are masked.
 
 Only DataFrame functions run on the executors.  A conversation's running sums
 are taken in blocks of turns, then over blocks, so no task sorts a long
-conversation as a whole.  NULL texts are empty, and NULL roles are the empty
+conversation as a whole; one row holds its turns' sizes to choose the windows.  NULL texts are empty, and NULL roles are the empty
 role; rows with equal turn numbers follow each other by role and text, those
 without a number come last.
 """
@@ -22,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-# New turns that begin within so many tokens share a window, after as many
-# repeated ones.  With the last turn's overhang that is the budget of a window.
+# The budget of a window, with all that it repeats.
 WINDOW_TOKENS = 1024
+# Of the turns before a window, those that begin within so many tokens are repeated.
 HISTORY_TOKENS = 256
 BLOCK_TURNS = 256
 
@@ -74,6 +76,46 @@ def placed_turns(turns: DataFrame) -> DataFrame:
             .select("conv_id", "number", "begin", "tokens", "role", "text"))
 
 
+def chosen_windows(turns: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """The turns of each window: ``conv_id, window, number, is_new``."""
+    turn = F.struct("number", "begin", (F.col("begin") + F.col("tokens")).alias("end"),
+                    (F.col("role") == "system").alias("is_system"))
+    sizes = (turns.groupBy("conv_id", F.floor(F.col("number") / BLOCK_TURNS).alias("block"))
+             .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+             .groupBy("conv_id").agg(F.flatten(F.array_sort(F.collect_list("turns"))).alias("turns")))
+    first = F.col("turns")[0]
+    sizes = sizes.select("conv_id", "turns", F.when(first["is_system"], first["end"])
+                         .otherwise(F.lit(0).cast("long")).alias("system"))
+
+    def window(first: Column, since: Column) -> Column:
+        return F.array(F.struct(first.cast("long").alias("first"), since.cast("long").alias("since")))
+
+    def state(windows: Column, begin: Column, recent: Column) -> Column:
+        """Windows so far, where the last one's turns begin, and the turns that the next may repeat."""
+        return F.struct(windows.alias("windows"), begin.alias("begin"), recent.alias("recent"))
+
+    def with_turn(so_far: Column, turn: Column) -> Column:
+        room = window_tokens - F.col("system")
+        near = F.filter(so_far["recent"], lambda r: r["begin"] >= turn["begin"] - history_tokens)
+        fitting = F.filter(near, lambda r: turn["end"] - r["begin"] <= room)
+        since = F.coalesce(F.get(fitting, F.lit(0)), F.element_at(so_far["recent"], -1))
+        recent = F.concat(near, F.array(turn))
+        fits = (turn["begin"] == F.col("system")) | (turn["end"] - so_far["begin"] <= room)
+        return F.when(fits, state(so_far["windows"], so_far["begin"], recent)).otherwise(state(
+            F.concat(so_far["windows"], window(turn["number"], since["number"])), since["begin"], recent))
+
+    said = F.filter("turns", lambda t: t["begin"] >= F.col("system"))
+    chosen = sizes.select("conv_id", F.size("turns").alias("n_turns"), F.aggregate(
+        said, state(window(F.lit(0), F.lit(0)), F.col("system"), F.slice("turns", 1, 0)), with_turn,
+        lambda done: done["windows"]).alias("windows"))
+    return (chosen.select("conv_id", F.posexplode(F.transform("windows", lambda w, n: F.struct(
+                w["first"], w["since"],
+                (F.coalesce(F.get("windows", n + 1)["first"], F.col("n_turns")) - 1).alias("last"))))
+                          .alias("window", "w"))
+            .select("conv_id", "window", "w.first", F.explode(F.sequence("w.since", "w.last")).alias("number"))
+            .select("conv_id", "window", "number", (F.col("number") >= F.col("first")).alias("is_new")))
+
+
 def formatted_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
                       history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """One row per window: ``conv_id, window, formatted, repeated, targets, tokens``.
@@ -87,30 +129,26 @@ def formatted_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKE
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text.alias("text"), estimated_tokens(text).alias("tokens"),
         F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 62)).alias("block")))
-    own = F.floor(F.col("begin") / window_tokens)
     is_system = (F.col("number") == 0) & (F.col("role") == "system")
     head = F.concat(F.lit(START), escaped_role(F.col("role")), F.lit("\n"))
     body = escaped(F.col("text"))
     written = turns.select(
-        "conv_id", "number", "tokens", is_system.alias("is_system"), own.alias("own"),
+        "conv_id", "number", "tokens", is_system.alias("is_system"),
         F.concat(head, body, F.lit(END)).alias("piece"), F.char_length(head).alias("head_chars"),
-        F.when(F.col("role") == "assistant", F.char_length(body)).alias("target_chars"),
-        ((F.col("begin") >= (own + 1) * window_tokens - history_tokens) & ~is_system).alias("is_history"))
-    # A turn goes to its own window and, near that one's end, to the next as history.
-    rows = written.withColumn("window", F.explode(F.when(
-        F.col("is_history"), F.array(F.col("own"), F.col("own") + 1)).otherwise(F.array("own"))))
-    is_new = F.col("window") == F.col("own")
+        F.when(F.col("role") == "assistant", F.char_length(body)).alias("target_chars"))
+    chosen = chosen_windows(turns, window_tokens, history_tokens).withColumnsRenamed({"conv_id": "c", "number": "k"})
+    rows = written.join(chosen, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("number") == F.col("k")))
     before = (Window.partitionBy("conv_id", "window").orderBy("number")
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("chars_before", F.coalesce(
         F.sum(F.char_length("piece")).over(before), F.lit(0)))
     windows = rows.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.struct(
-            "number", "piece", (~is_new).alias("repeated"),
-            F.when(is_new & F.col("target_chars").isNotNull(), F.struct(
+            "number", "piece", (~F.col("is_new")).alias("repeated"),
+            F.when(F.col("is_new") & F.col("target_chars").isNotNull(), F.struct(
                 (F.col("chars_before") + F.col("head_chars")).alias("start"),
                 F.col("target_chars").alias("length"))).alias("target")))).alias("turns"),
-        F.sum("tokens").alias("tokens")).where(F.exists("turns", lambda t: ~t["repeated"]))
+        F.sum("tokens").alias("tokens"))
     system = written.where("is_system").select(
         F.col("conv_id").alias("c"), F.col("piece").alias("system"), F.col("tokens").alias("extra"))
     repeats = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("window") > 0)

@@ -126,6 +126,30 @@ def test_chat_windows_read_back(spark):
     assert chat.formatted_windows(turns.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_the_question_and_the_budget(spark):
+    """Made-up turns of given sizes in tokens; the turn before a window's first new one is always there."""
+    rng = np.random.default_rng(7)
+    sizes = {1: [700, 400, 300], 2: [100, 2500, 60, 500, 500, 30], 3: [900, 200, 900, 50, 50],
+             4: rng.integers(5, 700, 300).tolist()}
+    turns = [(conv, n, "system" if conv > 2 and n == 0 else ("user", "assistant")[n % 2], "x" * (4 * size - 16))
+             for conv, own in sizes.items() for n, size in enumerate(own)]
+    rows = chat.formatted_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    new = dict.fromkeys(sizes, 0)
+    for r in rows.select("*", chat.read_turns(F.col("formatted")).alias("turns")).orderBy("conv_id", "window").collect():
+        own, first = sizes[r.conv_id], new[r.conv_id]
+        got = [len(t.text) // 4 + 4 for t in r.turns]
+        lead = int(r.conv_id > 2)
+        assert r.tokens == sum(got) and got[r.repeated:] == own[first:first + len(got) - r.repeated]
+        if first:
+            assert got[r.repeated - 1] == own[first - 1]
+        new[r.conv_id] += len(got) - r.repeated
+        # A leading system turn never fills a window alone, since the next would repeat it.
+        start = max(first, lead)
+        least = sum(own[:lead]) + sum(own[max(start - 1, lead):start + 1])
+        assert r.tokens <= max(1024, least)
+    assert new == {conv: len(own) for conv, own in sizes.items()}
+
+
 def test_entropy_levels_match_counting():
     text = np.frombuffer(re.sub("[aeiou]", "e", prose(4, 60)).encode(), np.uint8)
     size = rare_features.WINDOW
