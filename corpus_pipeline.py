@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import language_id, line_chunks, packing, quality, simhash
-from curbside.llm.common import fresh_name
+from curbside.llm.common import fresh_name, text_of
 from curbside.llm.jobs import word_tokenizer
 from curbside.runtime import new_run_dir
 from curbside.sources.tables import read_table
@@ -46,10 +46,16 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows are told apart by id and text, since ids may be missing or repeat.
+    """
+    key = fresh_name(docs.columns, "key")
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                          F.unhex(F.sha2(text_of("text"), 256)).alias("digest")))
+    groups = simhash.near_duplicate_groups(keyed, key)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curbside.llm import exact_dedup, line_chunks, simhash
 from tests.llm.conftest import odd_texts, prose
 
@@ -65,6 +66,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100, 103: 100}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(n, 80) for n in range(30, 34))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, c), (7, d), (8, d), (None, d), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, None)], key=str)
+
+
 def test_exact_duplicates_of_odd_texts(odd_docs):
     texts = [(n, t or "") for n, t in enumerate(odd_texts())]
     texts.append(texts[5])
