@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.plans import catalog, forecast, ingest, quality, result_topics, trip_counts
-from curbside.streaming import archive
+from curbside.streaming import archive, sql_stages
 from curbside.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,7 +61,7 @@ JOBS: dict[str, Job] = {
     # streaming replays of the recorded topics
     "stream-counts-3m": streaming.py_popularity_3m,
     "stream-counts-10m": streaming.stream_popularity_10m,
-    "stream-counts-10m-strict": streaming.sql_popularity_10m,
+    "stream-counts-10m-strict": sql_stages.sql_popularity_10m,
     "stream-sums-20m": streaming.py_rollup_20m,
     "stream-sums-60m": streaming.sql_rollup_60m,
     "stream-sums-60m-dedup": streaming.stream_rollup_dedup_60m,
@@ -75,5 +75,5 @@ JOBS: dict[str, Job] = {
     "archive": archive.archive_topics,
     "stream-late-drop": streaming.late_trip_drop_stream,
     "python-preset": streaming.run_py_preset,
-    "sql-preset": streaming.run_sql_preset,
+    "sql-preset": sql_stages.run_sql_preset,
 }

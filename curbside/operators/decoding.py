@@ -11,7 +11,7 @@ from curbside.functions.messages import (decode_lenient, strict_parts, strict_re
 from curbside.functions.rows import keep_rows
 from curbside.functions.text import parse_message_datetime
 from curbside.schemas import (FHV_MESSAGE_FIELDS, FHV_TOPIC, GREEN_MESSAGE_FIELDS,
-                              GREEN_TOPIC, TRIP_KEY_FIELDS, WINDOW_RESULT_FIELDS)
+                              GREEN_TOPIC, TOPIC_RECORD_SCHEMA, TRIP_KEY_FIELDS, WINDOW_RESULT_FIELDS)
 
 RECORD_KEYS = ("topic", "partition", "offset")
 
@@ -104,20 +104,34 @@ def strict_rejects(records: DataFrame) -> DataFrame:
                          F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
-def strict_trip_arrivals(records: DataFrame) -> DataFrame:
+def strict_trips(records: DataFrame) -> DataFrame:
     """Strictly decoded trips: the job fails on the first rejected message.
 
-    NULL and empty values are skipped; a missing or null location is NULL.
-    The error names the topic, partition and offset of the message.
+    Location, pickup time and arrival time of each trip.  NULL and empty values
+    are skipped; a missing or null field is NULL.  The error names the topic,
+    partition and offset of the message.
     """
     staged, reason = _strict_staged(records, RECORD_KEYS + ("timestamp",))
     failure = F.raise_error(F.concat(
         F.lit("strict decoding rejected message "), F.col("topic"), F.lit("/"),
         F.col("partition").cast("string"), F.lit("@"), F.col("offset").cast("string"),
         F.lit(": "), reason))
-    text = F.col("_text")
-    accepted = (F.when(reason.isNotNull(), failure)
-                .when(text.isNotNull() & (text != F.lit("")),
-                      F.array(F.col("_p").getField("pickup_location_id"))))
-    return staged.select("topic", F.col("timestamp").alias("arrival_ts"),
-                         F.explode(accepted).alias("pickup_location_id"))
+    accepted = F.when(reason.isNotNull(), failure).when(_has_text(), F.array(F.col("_p")))
+    trips = staged.select(F.col("timestamp").alias("arrival_ts"), F.explode(accepted).alias("_trip"))
+    return trips.select(F.col("_trip.pickup_location_id"),
+                        parse_message_datetime(F.col("_trip.pickup_datetime")).alias("pickup_datetime"),
+                        "arrival_ts")
+
+
+def _has_text() -> Column:
+    return F.col("_text").isNotNull() & (F.col("_text") != F.lit(""))
+
+
+def screened_messages(records: DataFrame) -> DataFrame:
+    """Trip messages with ``reason``: NULL where strict decoding accepts, else why it rejects.
+
+    The messages themselves stay as they are; those without a value are left out.
+    """
+    names = TOPIC_RECORD_SCHEMA.names
+    staged, reason = _strict_staged(records, names)
+    return staged.select(*names, F.explode(F.when(_has_text(), F.array(reason))).alias("reason"))

@@ -231,7 +231,7 @@ def strict_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_popularity_10m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly decoded 10-minute counts; evaluation fails on a rejected message."""
-    trips = decoding.strict_trip_arrivals(trip_records(spark, data_dir))
+    trips = decoding.strict_trips(trip_records(spark, data_dir))
     return popularity.window_counts(trips, "arrival_ts", "10 minutes")
 
 

@@ -46,6 +46,17 @@ class Clock:
         marker.coalesce(1).write.mode("append").parquet(self.folder)
 
 
+class Clocks:
+    """The clocks of a stage that reads several tables, moved together."""
+
+    def __init__(self, clocks: list[Clock]):
+        self.clocks = clocks
+
+    def advance(self, spark: SparkSession, to: dt.datetime = END_OF_INPUT) -> None:
+        for clock in self.clocks:
+            clock.advance(spark, to)
+
+
 def with_clock(rows: DataFrame, time_col: str, lateness: str,
                markers: DataFrame | None = None) -> DataFrame:
     """``rows`` with a watermark on ``time_col`` that ``markers`` move as well."""

@@ -62,14 +62,10 @@ class Run:
 
 # ---------------------------------------------------------------- stage 1
 def start_count_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
-                      lateness: str = stages.REPLAY_LATENESS, strict: bool = False,
-                      name: str = "counts", out_topic: str = COUNTS_TOPIC) -> Stage:
-    """Trips of both topics per ``size`` arrival window and location, to a topic.
-
-    ``strict`` decoding fails the query on the first rejected message.
-    """
-    records = store.read_stream(spark, TRIP_TOPICS)
-    trips = decoding.strict_trip_arrivals(records) if strict else decoding.trip_arrivals(records)
+                      lateness: str = stages.REPLAY_LATENESS, name: str = "counts",
+                      out_topic: str = COUNTS_TOPIC) -> Stage:
+    """Trips of both topics per ``size`` arrival window and location, to a topic."""
+    trips = decoding.trip_arrivals(store.read_stream(spark, TRIP_TOPICS))
     clock = run.clock(name)
     counts = stages.counts_stage(trips, "arrival_ts", size, lateness, clock.stream(spark))
     out = stages.window_result_records(counts, out_topic, COUNT_COLUMNS)
@@ -132,15 +128,14 @@ def read_sums_topic(spark: SparkSession, store: TopicStore, topic: str = SUMS_TO
     return decoding.window_results(store.read(spark, [topic]), keep=()).select(*SUM_COLUMNS)
 
 
-def _trip_store(data_dir: str, run: Run) -> FileTopics:
+def trip_store(data_dir: str, run: Run) -> FileTopics:
     return data_topics(data_dir, root=run.path("topics"), topics=TRIP_TOPICS)
 
 
-def _counts_job(spark: SparkSession, data_dir: str, size: str, label: str,
-                strict: bool = False) -> DataFrame:
+def _counts_job(spark: SparkSession, data_dir: str, size: str, label: str) -> DataFrame:
     run = Run(spark, label)
-    store = _trip_store(data_dir, run)
-    run_to_end(spark, [start_count_stage(run.session, store, run, size, strict=strict)])
+    store = trip_store(data_dir, run)
+    run_to_end(spark, [start_count_stage(run.session, store, run, size)])
     return read_counts_topic(spark, store)
 
 
@@ -154,14 +149,6 @@ def stream_popularity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_job(spark, data_dir, "10 minutes", "stream-popularity-10m")
 
 
-def sql_popularity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1 of the SQL preset: strict decoding, 10-minute counts to the topic.
-
-    The query fails on the first message strict decoding rejects.
-    """
-    return _counts_job(spark, data_dir, "10 minutes", "sql-popularity-10m", strict=True)
-
-
 def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str,
               drop_resent: bool = False) -> DataFrame:
     run = Run(spark, label)
@@ -202,7 +189,7 @@ def stream_rollup_dedup_60m(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous busiest location per 30-minute window, one row per window."""
     run = Run(spark, "stream-busiest-30m")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     clock = run.clock("busiest")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     best = stages.busiest_stage(trips, "arrival_ts", "30 minutes", markers=clock.stream(run.session))
@@ -248,11 +235,8 @@ def location_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current(spark).drop("changed_in")
 
 
-def start_top_location_view(spark: SparkSession, store: TopicStore, run: Run,
-                            show: bool = True) -> list[Stage]:
-    """Every decoded window sum as it arrives: stored, and shown on the console."""
-    rows = decoding.window_results(store.read_stream(spark, [SUMS_TOPIC]), keep=())
-    rows = rows.select(*SUM_COLUMNS)
+def start_top_location_view(rows: DataFrame, run: Run, show: bool = True) -> list[Stage]:
+    """Every row of a stream as it arrives: stored, and shown on the console."""
     out = [Stage(rows.writeStream.format("parquet").option("path", run.path("view"))
                  .option("checkpointLocation", run.checkpoint("view")).start())]
     if show:
@@ -274,7 +258,8 @@ def sql_top_location_view(spark: SparkSession, data_dir: str, show: bool = True)
     """
     run = Run(spark, "top-location-view")
     store = data_topics(data_dir, root=run.path("topics"), topics=[SUMS_TOPIC])
-    run_to_end(spark, start_top_location_view(run.session, store, run, show=show))
+    sums = decoding.window_results(store.read_stream(run.session, [SUMS_TOPIC]), keep=())
+    run_to_end(spark, start_top_location_view(sums.select(*SUM_COLUMNS), run, show=show))
     return spark.read.parquet(run.path("view"))
 
 
@@ -286,28 +271,11 @@ def run_py_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from curbside.streaming.presets import PYTHON_PRESET, start_preset
     run = Run(spark, "py-preset")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     run_to_end(spark, start_preset(run.session, store, run, PYTHON_PRESET))
     return read_totals(spark, run)
 
 
-def run_sql_preset(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
-    """The SQL preset: strict 10-minute counts, hourly sums, and the live view.
-
-    The four tables are declared over the topics as streams before anything
-    runs.  Stage 1 decodes strictly, so the run fails on the first rejected
-    message.  The result is stage 2's output.
-    """
-    from curbside.plans.catalog import declare_result_tables, declare_trip_tables
-    from curbside.streaming.presets import SQL_PRESET, start_preset
-    run = Run(spark, "sql-preset")
-    store = _trip_store(data_dir, run)
-    declare_trip_tables(run.session, store, streaming=True)
-    declare_result_tables(run.session, store, streaming=True)
-    run_to_end(spark, start_preset(run.session, store, run, SQL_PRESET, show=show))
-    return read_sums_topic(spark, store)
-
-
 ROLLING_CSV_SCHEMA = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
                       "pickup_location_id BIGINT, pickup_count BIGINT")
 
@@ -340,7 +308,7 @@ def start_rolling_csv_counts(spark: SparkSession, store: TopicStore, run: Run, f
 def rolling_csv_sink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute counts as rolling CSV files by at most 4 writers, read back."""
     run = Run(spark, "rolling-csv")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     out = run.path("rolling_pickup_counts")
     run_to_end(spark, [start_rolling_csv_counts(run.session, store, run, out)])
     return spark.read.schema(ROLLING_CSV_SCHEMA).csv(out)
@@ -354,7 +322,7 @@ def processing_time_popularity(spark: SparkSession, data_dir: str,
     processing-time table stamps rows, so results depend on when it runs.
     """
     run = Run(spark, "processing-time")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     clock = run.clock("counts")
     trips = decoding.trip_arrivals(store.read_stream(run.session, TRIP_TOPICS))
     stamped = trips.withColumn("proctime", F.current_timestamp())
@@ -373,7 +341,7 @@ def idle_window_close_live(spark: SparkSession, data_dir: str) -> DataFrame:
     day closes the windows, as in a clock-driven engine.
     """
     run = Run(spark, "idle-close")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     stage = start_count_stage(run.session, store, run, "10 minutes", IDLE_LATENESS)
     try:
         close_idle_windows(spark, [stage])
@@ -465,7 +433,7 @@ def late_trip_drop_stream(spark: SparkSession, data_dir: str,
     written next to them.
     """
     run = Run(spark, "late-drop")
-    store = _trip_store(data_dir, run)
+    store = trip_store(data_dir, run)
     store.files_per_batch = 1
     stage, late = start_late_pickup_counts(run.session, store, run, lateness)
     try:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.streaming.control import Clock
+from curbside.streaming.control import Clock, Clocks
 
 FINAL_WATERMARK = "2900-01-01"
 
@@ -31,7 +31,7 @@ FINAL_WATERMARK = "2900-01-01"
 @dataclass
 class Stage:
     query: StreamingQuery
-    clock: Clock | None = None
+    clock: Clock | Clocks | None = None
 
 
 def drain(query: StreamingQuery) -> None:

@@ -10,13 +10,13 @@ from curbside.sources.csv_files import read_csv, read_csv_stream
 # Made-up FHV lines: a complete one with empty fields, a short one, a quoted
 # comma and quote, padded spaces, and a line ending in an empty field.
 LINES = [
-    "B00001,2019-01-01 00:30:00,2019-01-01 02:51:55,,,,B00001",
+    "B70001,2019-01-05 11:04:10,2019-01-05 11:20:41,,,,B70009",
     "B00002,2019-01-01 00:31:00,2019-01-01 00:40:00,161",
     'B00003,"2019-01-01 00:32:00","x,""y""", 48 ,,1,',
     "b00004 ,2019-01-01 00:33:00,2019-01-01 00:34:00,0,12,1,B99999",
 ]
 EXPECTED = [
-    ("B00001", "2019-01-01 00:30:00", "2019-01-01 02:51:55", "", "", "", "B00001"),
+    ("B70001", "2019-01-05 11:04:10", "2019-01-05 11:20:41", "", "", "", "B70009"),
     ("B00002", "2019-01-01 00:31:00", "2019-01-01 00:40:00", "161", None, None, None),
     ("B00003", "2019-01-01 00:32:00", 'x,"y"', " 48 ", "", "1", ""),
     ("b00004 ", "2019-01-01 00:33:00", "2019-01-01 00:34:00", "0", "12", "1", "B99999"),

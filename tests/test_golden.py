@@ -13,7 +13,7 @@ import json
 import pytest
 
 from curbside.operators import decoding, popularity, ranking
-from curbside.streaming import jobs
+from curbside.streaming import jobs, sql_stages
 from tests.conftest import rows_of
 
 UTC = dt.timezone.utc
@@ -123,9 +123,9 @@ def test_strict_batch_counts_on_clean_input(spark, golden_dir):
 
 
 def test_strict_stage_and_sql_preset_on_clean_input(spark, golden_dir):
-    got = rows_of(jobs.sql_popularity_10m(spark, golden_dir))
+    got = rows_of(sql_stages.sql_popularity_10m(spark, golden_dir))
     assert _by_window(got, 0, 2, 3) == A1_10
-    sums = rows_of(jobs.run_sql_preset(spark, golden_dir))
+    sums = rows_of(sql_stages.run_sql_preset(spark, golden_dir))
     assert _by_window(sums, 2, 0, 1) == A3_10_60
 
 
@@ -138,4 +138,4 @@ def test_strict_stage_fails_naming_the_message(spark, tmp_path):
                                 "timestampType int, key binary, value binary") \
         .write.parquet(f"{folder}/trip_messages.parquet")
     with pytest.raises(Exception, match="fhv-trips/0@1: bad_location"):
-        jobs.sql_popularity_10m(spark, folder)
+        sql_stages.sql_popularity_10m(spark, folder, quarantine=False)

@@ -80,4 +80,4 @@ def test_serving_ends_with_the_error_of_a_failed_query(spark, tmp_path):
      .write.mode("append").parquet(trips))
     store = FileTopics(dict.fromkeys(TRIP_TOPICS, trips), root=str(tmp_path / "topics"))
     with pytest.raises(StreamingQueryException, match="rejected message"):
-        serve(spark, store, SQL_PRESET, str(tmp_path / "run"))
+        serve(spark, store, SQL_PRESET, str(tmp_path / "run"), quarantine=False)
