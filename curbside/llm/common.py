@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.runtime import work_root
+from curbside.runtime import new_run_dir, work_root
 
 
 # Results of a per-word function that a Python process remembers at most.
@@ -52,6 +52,28 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written once as a Parquet table in the shared checkpoint folder.
+
+    Unlike ``saved`` rows, they can be read a column at a time.
+    """
+    folder = new_run_dir(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def words_table(kept: str) -> bytes:
+    """For ``bytes.translate``: A-Z in lower case, and a space for every ASCII character not ``kept``.
+
+    Other characters, all of whose UTF-8 bytes lie beyond ASCII, stay.
+    """
+    table = bytearray(b" " * 128 + bytes(range(128, 256)))
+    for c in kept.encode():
+        table[c] = c
+    table[ord("A"):ord("Z") + 1] = bytes(range(ord("a"), ord("z") + 1))
+    return bytes(table)
+
+
 def in_learning_part(id_column: str, parts: int, held_out: int) -> Column:
     """False for the rows held out: those whose id, as text, has that CRC-32 remainder."""
     return F.crc32(F.col(id_column).cast("string")) % parts != held_out

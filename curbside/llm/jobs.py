@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import (bpe, chat, exact_dedup, language_id, line_chunks, packing, quality,
-                          simhash, toxicity)
+from curbside.llm import (bpe, chat, clustering, decontamination, divergence, exact_dedup,
+                          language_id, line_chunks, packing, quality, simhash, toxicity)
 from curbside.llm.common import in_learning_part, text_of
 from curbside.sources.tables import read_table
 
@@ -114,3 +114,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", (~learning).alias("held_out"),
                        quality.quality_score("text", model).alias("score")).withColumn(
         "predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia and a digest of the cluster's centroid."""
+    rows = clustering.clustered(read_table(spark, data_dir, "embeddings"))
+    digest = clustering.centroid_digest(F.col("centroid"))
+    return rows.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie inside passages of benchmark items, and of which."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    found = decontamination.benchmark_passages(docs, items)
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, run: n + run["length"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+                        "passages")
