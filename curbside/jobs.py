@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.plans import catalog, forecast, ingest, quality, result_topics, trip_counts
-from curbside.streaming import archive, sql_stages
+from curbside.plans import (balance, catalog, delays, forecast, ingest, quality, result_topics,
+                            trip_counts)
+from curbside.streaming import archive, corrections, sql_stages
 from curbside.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -53,6 +54,8 @@ JOBS: dict[str, Job] = {
     # tables and SQL
     "sql-over-views": catalog.sql_over_views,
     "describe-tables": catalog.describe_trip_tables,
+    "vehicle-balance": balance.hourly_vehicle_balance,
+    "arrival-delays": delays.arrival_delay_report,
     "forecast": forecast.hourly_pickup_forecast,
     # quality
     "audit-sums": quality.audit_hourly_sums,
@@ -72,6 +75,7 @@ JOBS: dict[str, Job] = {
     "stream-rolling-csv": streaming.rolling_csv_sink_counts,
     "stream-processing-time": streaming.processing_time_popularity,
     "stream-idle-close": streaming.idle_window_close_live,
+    "stream-corrected-sums": corrections.live_sums_with_corrections,
     "archive": archive.archive_topics,
     "stream-late-drop": streaming.late_trip_drop_stream,
     "python-preset": streaming.run_py_preset,

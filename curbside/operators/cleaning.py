@@ -65,16 +65,18 @@ def _first(failures: list[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in failures])
 
 
-def convert(rows: DataFrame, feed: str) -> DataFrame:
+def convert(rows: DataFrame, feed: str, keep=()) -> DataFrame:
     """Rows with a non-blank location, typed, with ``failed_field`` (or NULL).
 
+    Columns of ``rows`` named in ``keep`` come along.
+
     Also carries ``location_text`` and ``pickup_text``, the raw texts, for
     quarantine reports.  Every field is parsed once per row.
     """
     conversions, fields, location, pickup = _spec(feed)
     typed = {name: parser(F.col(raw)) for name, raw, parser in conversions} | _passthrough(feed)
     parsed = rows.where(~is_blank_or_null(F.col(location))).select(
-        *[typed[f].alias(f) for f in fields],
+        *keep, *[typed[f].alias(f) for f in fields],
         F.col(location).alias("location_text"), F.col(pickup).alias("pickup_text"))
     return parsed.withColumn("failed_field", _first(
         [(name, F.col(name).isNull()) for name, _, _ in conversions]))

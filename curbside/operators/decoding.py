@@ -28,22 +28,25 @@ def trip_keys(records: DataFrame, keep=RECORD_KEYS) -> DataFrame:
     return out.withColumnRenamed("timestamp", "arrival_ts")
 
 
-def timed_trips(records: DataFrame) -> DataFrame:
+def timed_trips(records: DataFrame, keep=()) -> DataFrame:
     """``pickup_location_id, pickup_datetime`` of trips whose pickup time parses.
 
+    Columns of the record named in ``keep`` come along.
+
     The pickup time is parsed once per message and filtered on through
     ``keep_rows``.
     """
-    decoded = decode_lenient(records, TRIP_KEY_FIELDS)
-    columns = {"pickup_location_id": F.col("pickup_location_id"),
-               "pickup_datetime": parse_message_datetime(F.col("pickup_datetime"))}
+    decoded = decode_lenient(records, TRIP_KEY_FIELDS, keep=keep)
+    columns = {c: F.col(c) for c in keep} | {
+        "pickup_location_id": F.col("pickup_location_id"),
+        "pickup_datetime": parse_message_datetime(F.col("pickup_datetime"))}
     return keep_rows(decoded, columns, F.col("pickup_datetime").isNotNull())
 
 
-def trip_arrivals(records: DataFrame) -> DataFrame:
+def trip_arrivals(records: DataFrame, keep=("topic",)) -> DataFrame:
     """The narrowest decode for counting: ``topic, arrival_ts, pickup_location_id``."""
     out = decode_lenient(records, T.StructType([TRIP_KEY_FIELDS["pickup_location_id"]]),
-                         keep=("topic", "timestamp"))
+                         keep=(*keep, "timestamp"))
     return out.withColumnRenamed("timestamp", "arrival_ts")
 
 

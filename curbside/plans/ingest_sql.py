@@ -147,3 +147,23 @@ STRICT_REJECTS_SQL = f"""WITH m AS (
   FROM checked
 )
 SELECT * FROM judged WHERE reason IS NOT NULL"""
+
+TRIP_ENDS_SQL = f"""SELECT * FROM (
+  SELECT {_time('pickup_datetime')} AS left_at, {_int('PUlocationID')} AS left_from,
+         {_time('dropOff_datetime')} AS reached_at, {_int('DOlocationID')} AS reached
+  FROM fhv_trip_rows
+  UNION ALL
+  SELECT {_time('lpep_pickup_datetime')}, {_int('PULocationID')},
+         {_time('lpep_dropoff_datetime')}, {_int('DOLocationID')}
+  FROM green_trip_rows
+) WHERE left_at IS NOT NULL AND left_from IS NOT NULL
+    AND reached_at IS NOT NULL AND reached IS NOT NULL"""
+
+TRIP_HISTORY_SQL = f"""SELECT 'fhv' AS feed, pickup_location_id, pickup_datetime, dropoff_datetime,
+       dispatch_num, affiliated_num, NULL AS vendor_id, NULL AS passenger_count, NULL AS trip_distance,
+       NULL AS tip_amount, NULL AS fare_amount
+FROM ({PUBLISHED_FHV_TRIPS_SQL})
+UNION ALL
+SELECT 'green', pickup_location_id, pickup_datetime, dropoff_datetime, NULL, NULL, vendor_id,
+       passenger_count, trip_distance, tip_amount, fare_amount
+FROM ({PUBLISHED_GREEN_TRIPS_SQL})"""

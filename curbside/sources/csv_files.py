@@ -16,7 +16,7 @@ each file is one task, and Spark reads them in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,7 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _restore_empty(df: DataFrame, schema: T.StructType, *more: Column) -> DataFrame:
     corrupt = F.col(_CORRUPT)
     fields = [F.col(f.name) for f in schema.fields]
     # A flagged line holds at least the fields the parser returned.  Making
@@ -48,12 +48,15 @@ def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for i, (f, c) in enumerate(zip(schema.fields, fields)):
         cols.append(F.when(c.isNull() & (present > F.lit(i)), F.lit("")).otherwise(c).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *more)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             file_column: str | None = None) -> DataFrame:
+    """All lines as text; ``file_column`` adds the name of each line's file."""
     raw = spark.read.schema(_with_corrupt(schema)).options(**_options()).csv(path)
-    return _restore_empty(raw, schema)
+    file = [F.col("_metadata.file_name").alias(file_column)] if file_column else []
+    return _restore_empty(raw, schema, *file)
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType,

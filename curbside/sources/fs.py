@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder."""
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FHV_TRIP_ROWS = "fhv_trip_rows"
 GREEN_TRIP_ROWS = "green_trip_rows"
 TRIP_MESSAGES = "trip_messages"
+LIVE_TRIP_MESSAGES = "live_trip_messages"
 PICKUP_COUNT_MESSAGES = "pickup_count_messages"
 PICKUP_SUM_MESSAGES = "pickup_sum_messages"
 

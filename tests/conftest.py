@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["fhv_trip_rows", "green_trip_rows", "trip_messages", "pickup_count_messages",
-          "pickup_sum_messages"]
+          "pickup_sum_messages", "live_trip_messages"]
 
 
 def data_root() -> str:

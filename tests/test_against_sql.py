@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from curbside.plans import catalog, ingest, ingest_sql, quality, result_topics, trip_counts
-from curbside.streaming import jobs
+from curbside.plans import (balance, catalog, ingest, ingest_sql, quality, result_topics,
+                            trip_counts)
+from curbside.streaming import corrections, jobs
 from tests.conftest import rows_of, sql_rows
 
 CASES = [
@@ -42,6 +43,7 @@ CASES = [
     (quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
     (quality.audit_hourly_sums, quality.HOURLY_SUM_DIFFERENCES_SQL),
     (quality.redelivery_report, quality.REDELIVERY_REPORT_SQL),
+    (balance.hourly_vehicle_balance, balance.HOURLY_BALANCE_SQL),
     (trip_counts.busiest_location_per_day, trip_counts.BUSIEST_LOCATION_PER_DAY_AND_FEED_SQL),
 ]
 
@@ -53,6 +55,7 @@ STREAM_CASES = [
     (jobs.stream_location_totals, result_topics.TOTALS_PER_LOCATION_SQL),
     (jobs.location_totals_upsert, result_topics.TOTALS_PER_LOCATION_SQL),
     (jobs.sql_top_location_view, result_topics.DECODED_WINDOW_SUMS_SQL),
+    (corrections.live_sums_with_corrections, corrections.CORRECTED_SUMS_PER_HOUR_SQL),
     (jobs.rolling_csv_sink_counts, trip_counts.TRIP_COUNTS_PER_10_MINUTES_SQL),
 ]
 
