@@ -8,13 +8,12 @@ almost as small, the margin is narrow and the text can be rejected.
 Texts are compressed whole, in lower case and in pieces of a few kilobytes: within one piece a
 text cannot learn much from itself, so the dictionary keeps deciding.
 
-A NULL text or one without any letter is ``und`` with score 0.  With no labelled
+A NULL text or one without any letter (digits, fractions and numerals are none) is ``und`` with score 0.  With no labelled
 document at all, every text is.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 
 import pandas as pd
@@ -25,7 +24,8 @@ from pyspark.sql import Window
 from pyspark.sql.functions import pandas_udf
 
 UNDETERMINED = "und"
-# A language is learned from at most this many of its documents and bytes.
+# A language is learned from at most this many of its documents and bytes; no document gives more
+# characters than that either.
 SAMPLE_DOCS = 200
 DICTIONARY_BYTES = 110_000
 PIECE_BYTES = 4_096
@@ -33,7 +33,6 @@ PIECE_BYTES = 4_096
 LEVEL = 6
 # A margin of this share of the runner-up's size gives a score of one half.
 NARROW_MARGIN = 0.01
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_samples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -42,7 +41,7 @@ def language_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """Raw text of each language, from up to ``most`` documents chosen by a hash of their id.
 
     Equal texts count once.  No more than ``most`` texts for each language reach
-    the driver.
+    the driver, each cut to ``size`` characters.
     """
     order = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "id"))
     chosen = (docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
@@ -50,7 +49,7 @@ def language_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
                       F.xxhash64(id_column).alias("rank"))
               .withColumn("n", order).where(F.col("n") <= most).select("lang", "id"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"),
-                        F.col(text_column).alias("text"))
+                        F.substring(text_column, 1, size).alias("text"))
     found: dict[str, dict[str, None]] = defaultdict(dict)
     for row in texts.join(F.broadcast(chosen), ["id", "lang"]).orderBy("lang", "id").collect():
         found[row["lang"]][row["text"].lower()] = None
@@ -77,7 +76,7 @@ class Classifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a score from 0 to 1; one half means a narrow margin."""
-        if text is None or not self.compressors or not LETTER.search(text):
+        if text is None or not self.compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         raw = text.lower().encode()
         pieces = [raw[k:k + PIECE_BYTES] for k in range(0, len(raw), PIECE_BYTES)]

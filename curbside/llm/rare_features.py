@@ -10,13 +10,17 @@ passages share bits.
 Likeness compares the filters of the shorter fingerprint with the best match
 among the other's, less what chance would share.  Equal texts have equal
 fingerprints.  NULL and empty texts have the empty one, which is like itself
-and nothing else; texts shorter than a window count as one window.
+and nothing else; texts shorter than a window count as one window, and all windows of
+other short texts stand for them.
+
+``compared_with_next`` fingerprints every document beside its neighbour by id.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -99,10 +103,10 @@ def level_ranks(docs: DataFrame, text_column: str = "text") -> list[int]:
 
 
 def chosen_windows(ranks: np.ndarray) -> np.ndarray:
-    """Windows that are the best ranked, leftmost first, around enough places."""
+    """Windows that are the best ranked, leftmost first, around enough places; all of a short text's."""
     n = len(ranks)
     if n <= AROUND:
-        return np.array([int(ranks.argmin())])
+        return np.arange(n)
     best = (ranks << PLACE_BITS) + np.arange(n, dtype=np.int32)
     reach = 1
     while reach < AROUND:  # the least of 2, 4, 8, ... neighbours
@@ -176,3 +180,65 @@ def likenesses(one: Column, other: Column) -> Column:
                           for a, b in zip(one, other, strict=True)], dtype="float64")
 
     return of(one, other)
+
+
+def range_of(id_column: str, starts: list[int]) -> Column:
+    """Number of the id range that a row belongs to."""
+    @pandas_udf("int")
+    def of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.maximum(np.searchsorted(starts, ids, "right") - 1, 0).astype("int32"))
+
+    return of(F.col(id_column))
+
+
+def followed_by_next(docs: DataFrame) -> DataFrame:
+    """``part, borrowed, doc_id, text``: within a part, sorted, each row precedes the next by id.
+
+    Ids are cut into ranges, a few for each shuffle partition.  Each range ends
+    with a borrowed copy of the first row of the one after it (the last with the
+    first row of all), so rows move once and no task sorts them all.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = sorted(r[0] for r in (
+        docs.select("doc_id").repartitionByRange(4 * partitions, "doc_id")
+        .groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first")).select("first").collect()))
+    own = docs.select(range_of("doc_id", starts).alias("part"), F.lit(False).alias("borrowed"),
+                      "doc_id", "text")
+    borrowed = docs.where(F.col("doc_id").isin(starts)).select(
+        F.pmod(range_of("doc_id", starts) - 1, F.lit(max(1, len(starts)))).alias("part"),
+        F.lit(True).alias("borrowed"), "doc_id", "text")
+    return (own.unionByName(borrowed).repartition(partitions, "part")
+            .sortWithinPartitions("part", "borrowed", "doc_id"))
+
+
+def compared_with_next(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """Fingerprint of every text, of its edited version, and how alike it is to that and to the next text.
+
+    ``docs`` has a ``doc_id`` (a number that no other row has) and a ``text``.  The
+    next document is the one with the next higher id; after the last comes the first.
+    ``edit`` makes the edited version from a text and the next one.
+    """
+    rows = docs.select("doc_id", text_of("text").alias("text"))
+    ranks = np.array(level_ranks(rows), np.int32)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = pd.DataFrame()
+        for rows in batches:
+            rows["fingerprint"] = fingerprints_of([t.encode() for t in rows["text"]], ranks)
+            rows = pd.concat([last, rows], ignore_index=True)
+            last, following = rows.iloc[-1:], rows.iloc[1:].reset_index(drop=True)
+            rows = rows.iloc[:-1]
+            own = ~rows["borrowed"].to_numpy(bool)
+            rows, following = rows[own], following[own]
+            edited = [edit(a, b) for a, b in zip(rows["text"], following["text"], strict=True)]
+            prints = fingerprints_of([t.encode() for t in edited], ranks)
+            yield pd.DataFrame({
+                "doc_id": rows["doc_id"], "n_chars": rows["text"].str.len().astype("int64"),
+                "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
+                "fingerprint": rows["fingerprint"], "edited_fingerprint": prints,
+                "near_edited": list(map(likeness, rows["fingerprint"], prints)),
+                "near_next": list(map(likeness, rows["fingerprint"], following["fingerprint"]))})
+
+    return followed_by_next(rows).mapInPandas(
+        compared, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                  "edited_fingerprint string, near_edited double, near_next double")

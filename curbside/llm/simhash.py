@@ -26,7 +26,7 @@ from itertools import islice, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -37,6 +37,8 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 100_000
 # A variant shared by more fingerprints than this is refined before pairing.
 CROWDED = 256
+# Each fingerprint becomes 64 variants, so few of them fill a task.
+PRINTS_PER_TASK = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -98,10 +100,11 @@ def near_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     halves = F.concat(_variants(_part("print", 0, 32), 32, F.lit(0)),
                       _variants(_part("print", 32, 32), 32, F.lit(1)))
     key = ["part", "without", "rest"]
-    shared = saved(
-        prints.select("print", F.explode(halves).alias("v")).select("print", "v.*")
-        .withColumn("sharing", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-        .where("sharing > 1"))
+    tasks = 1 + prints.count() // PRINTS_PER_TASK
+    variants = (prints.repartition(tasks, "print").select("print", F.explode(halves).alias("v"))
+                .select("print", "v.*"))
+    sharing = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
+    shared = saved(variants.join(sharing, key))
     few = _pairs(shared.where(F.col("sharing") <= crowded).drop("sharing"), key, MAX_BITS)
     # The fingerprints of a crowded variant agree in one half but for a bit; the
     # other half's quarters differ in at most one bit in one of them.
@@ -162,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     signed = saved(docs.select(F.col(id_column).alias("doc_id"),
                                fingerprints(text_column, shingle_words).alias("print")))
-    firsts = signed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    firsts = saved(signed.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     pairs = near_pairs(firsts.select("print"))
     roots = connected_components(pairs.toDF("a", "b")).withColumnRenamed("node", "print")
     rooted = saved(firsts.join(roots, "print", "left")

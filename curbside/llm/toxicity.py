@@ -8,7 +8,8 @@ its probability of being toxic, and the words above one half are the offending
 spans.  The document's score is learned from how many words are expected to be
 toxic and how densely they stand, since a stray one occurs in clean text too.
 
-Texts are scored whole, in runs of a fixed number of words.  NULL, empty and
+Texts are scored whole, in runs of a fixed number of words that hand their messages on,
+so a word's probability doesn't depend on where a run ends.  NULL, empty and
 wordless texts score as those without toxic words.  Without labels of both kinds
 to learn from, every text scores 0.
 """
@@ -29,8 +30,10 @@ from pyspark.sql.functions import pandas_udf
 
 from curbside.llm.common import Remembered, sample_rows, text_of
 
-# The field is fitted on at most this many documents with either label.
+# The field is fitted on at most this many documents with either label, and on so many
+# characters of each.
 SAMPLE_DOCS = 1_500
+SAMPLE_CHARS = 50_000
 # Beginnings of words that can be evidence, in letters.
 SHORTEST_STEM, LONGEST_STEM = 3, 9
 RUN_WORDS = 64
@@ -117,51 +120,96 @@ class Numbers(Remembered):
                                           default=0))
 
 
-def word_runs(text: str, numbers: Numbers) -> np.ndarray:
-    """Evidence numbers of a text's words, in rows of equal length filled up with 0."""
+def word_runs(text: str, numbers: Numbers, filler: int = 0) -> np.ndarray:
+    """Evidence numbers of a text's words, in rows of equal length filled up with ``filler``."""
     words = WORD.findall(text)
     rows = -(-len(words) // RUN_WORDS)
-    runs = np.zeros(rows * RUN_WORDS, np.int32)
+    runs = np.full(rows * RUN_WORDS, filler, np.int32)
     runs[:len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
     return runs.reshape(rows, RUN_WORDS)
 
 
-def passes(runs: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Forward and backward messages of each run and the word scores, by place, run and state."""
+def passes(runs: np.ndarray, weights: np.ndarray, moves: np.ndarray,
+           before: np.ndarray | None = None, after: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Forward and backward messages of each run and the word scores, by place, run and state.
+
+    ``before`` and ``after`` are the messages that reach the runs from their neighbours.
+    Without them runs begin outside a span and nothing follows.  Places numbered -1 pass
+    messages on as they are.
+    """
     step = np.exp(moves)
+    filled = runs.T[:, :, None] < 0
     scores = np.ones((runs.shape[1], runs.shape[0], 2))
     scores[:, :, 1] = np.exp(weights)[runs.T]
+    some_filled = filled.any(axis=(1, 2))
     forward, backward = np.empty_like(scores), np.empty_like(scores)
-    message = np.broadcast_to([1.0, 0.0], scores.shape[1:])  # runs begin outside a span
+    message = np.broadcast_to([1.0, 0.0], scores.shape[1:]) if before is None else before
     for k in range(len(scores)):
-        message = message @ step * scores[k]
-        message /= message.sum(axis=1, keepdims=True)
+        moved = message @ step * scores[k]
+        moved /= moved.sum(axis=1, keepdims=True)
+        message = np.where(filled[k], message, moved) if some_filled[k] else moved
         forward[k] = message
-    message = np.ones(scores.shape[1:])
+    message = np.ones(scores.shape[1:]) if after is None else after
     for k in range(len(scores) - 1, -1, -1):
         backward[k] = message
-        message = (message * scores[k]) @ step.T
-        message /= message.sum(axis=1, keepdims=True)
+        moved = (message * scores[k]) @ step.T
+        moved /= moved.sum(axis=1, keepdims=True)
+        message = np.where(filled[k], message, moved) if some_filled[k] else moved
     return forward, backward, scores
 
 
-def marginals(runs: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def marginals(runs: np.ndarray, weights: np.ndarray, moves: np.ndarray,
+              before: np.ndarray | None = None, after: np.ndarray | None = None) -> np.ndarray:
     """Each word's probability of being toxic, in the shape of ``runs``."""
-    forward, backward, _ = passes(runs, weights, moves)
+    forward, backward, _ = passes(runs, weights, moves, before, after)
     both = forward * backward
     return (both[:, :, 1] / both.sum(axis=2)).T
 
 
+def neighbour_messages(runs: np.ndarray, first: np.ndarray, weights: np.ndarray,
+                       moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The messages that reach each run from the runs before and after it in its text.
+
+    ``first`` marks the runs that begin a text.  What a run makes of any message follows
+    from what it makes of two, so the runs of a text are gone through once each way.
+    """
+    before, after = np.tile([1.0, 0.0], (len(runs), 1)), np.ones((len(runs), 2))
+    inner = np.flatnonzero(~first)      # runs that follow one of the same text
+    if not len(inner):
+        return before, after
+    through = np.empty((len(runs), 2, 2))
+    through[:] = np.eye(2)
+    step = np.exp(moves)
+    joined = np.union1d(inner, inner - 1)
+    product, score = through[joined], np.exp(weights)
+    for numbers in runs[joined].T:
+        by_word = np.stack([np.ones(len(joined)), score[numbers]], axis=1)
+        moved = product @ step * by_word[:, None, :]
+        moved /= moved.sum(axis=(1, 2), keepdims=True)
+        product = np.where(numbers[:, None, None] < 0, product, moved)
+    through[joined] = product
+    for k in inner.tolist():
+        message = before[k - 1] @ through[k - 1]
+        before[k] = message / message.sum()
+    for k in inner[::-1].tolist():
+        message = through[k] @ after[k]
+        after[k - 1] = message / message.sum()
+    return before, after
+
+
 def word_marginals(texts: list[str], numbers: Numbers, weights: np.ndarray,
                    moves: np.ndarray) -> list[np.ndarray]:
-    """For each text, its words' probabilities of being toxic; those that fill a run count too."""
-    runs = [word_runs(t, numbers) for t in texts]
+    """For each text, its words' probabilities of being toxic."""
+    runs = [word_runs(t, numbers, -1) for t in texts]
     flat = np.concatenate([np.zeros((0, RUN_WORDS), np.int32), *runs])
-    toxic = np.concatenate([np.zeros((0, RUN_WORDS)),
-                            *(marginals(flat[k:k + RUNS_AT_ONCE], weights, moves)
-                              for k in range(0, len(flat), RUNS_AT_ONCE))])
-    ends = np.cumsum([len(r) for r in runs])
-    return [toxic[end - len(r):end].ravel() for end, r in zip(ends, runs, strict=True)]
+    ends = np.cumsum([len(r) for r in runs], dtype=np.int64)
+    first = np.zeros(len(flat) + 1, bool)
+    first[np.concatenate([[0], ends])] = True
+    before, after = neighbour_messages(flat, first[:-1], weights, moves)
+    toxic = np.concatenate([np.zeros((0, RUN_WORDS)), *(
+        marginals(flat[k:k + RUNS_AT_ONCE], weights, moves, before[k:k + RUNS_AT_ONCE],
+                  after[k:k + RUNS_AT_ONCE]) for k in range(0, len(flat), RUNS_AT_ONCE))])
+    return [toxic[end - len(r):end][r >= 0] for end, r in zip(ends, runs, strict=True)]
 
 
 def summary_features(words: np.ndarray) -> np.ndarray:
@@ -223,7 +271,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     chosen = sample_rows(known.where("label = 1"), "id", most).unionByName(
         sample_rows(known.where("label = 0"), "id", most))
-    rows = (docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    text = F.substring(text_of(text_column), 1, SAMPLE_CHARS)
+    rows = (docs.select(F.col(id_column).alias("id"), text.alias("text"))
             .join(F.broadcast(chosen), "id").orderBy("id").collect())
     return learned_field([(r["text"], int(r["label"])) for r in rows])
 

@@ -82,6 +82,27 @@ def test_marginals_match_enumeration():
     assert np.allclose(toxicity.marginals(run, weights, moves)[0], toxic / total)
 
 
+def test_probabilities_do_not_depend_on_where_a_run_ends():
+    """One pass over each whole text, however it lies in the runs, gives the same."""
+    import numpy as np
+    weights, moves = np.array([-1.0, 2.0, 0.5]), np.array([[1.5, -2.0], [-1.0, 2.5]])
+    numbers = toxicity.Numbers({"bad": 1, "worse": 2})
+    rng = np.random.default_rng(3)
+    said = np.array(["ka", "bad", "worse"])
+    texts = [" ".join(said[rng.choice(3, n, p=[0.8, 0.1, 0.1])]) for n in (0, 1, 63, 64, 65, 130, 700, 5)]
+    got = toxicity.word_marginals(texts, numbers, weights, moves)
+    for text, words in zip(texts, got, strict=True):
+        whole = np.array([[numbers[w] for w in text.split()]], np.int32).reshape(1, -1)
+        assert np.allclose(words, toxicity.marginals(whole, weights, moves)[0])
+
+
+def test_numerals_and_fractions_are_no_letters():
+    classifier = language_id.Classifier({"xa": prose(1, 300).encode(), "xb": prose(2, 300, "xb").encode()})
+    for text in ("\u00bd \u00b2 \u2460 \u2167", "12 _ 3", "\u0663"):
+        assert classifier.predict(text) == ("und", 0.0)
+    assert classifier.predict("\u00bd ka lo")[0] != "und"
+
+
 def test_extra_columns_do_not_matter(corpus):
     clashing = corpus.withColumns({n: F.lit("x") for n in ("id", "label", "rank", "n")})
     assert language_id.language_samples(clashing).keys() == {"xa", "xb"}
