@@ -14,6 +14,7 @@ from curbside.llm.common import fresh_name, text_of
 from curbside.llm.jobs import word_tokenizer
 from curbside.runtime import new_run_dir
 from curbside.sources.tables import read_table
+from curbside.streaming.sinks import BatchFolders
 
 # The scores that decide: below the first a language is uncertain, below the second a text is junk.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -21,9 +22,14 @@ LEAST_QUALITY_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters or whose language is uncertain."""
+    """Drops documents without letters or whose language is uncertain.
+
+    All stay if no document says its language, since then there is nothing to learn from.
+    """
     verdict = fresh_name(docs.columns, "verdict")
     samples = language_id.language_samples(docs)
+    if not samples:
+        return docs
     return (docs.withColumn(verdict, language_id.predicted_language("text", samples))
             .where(F.col(f"{verdict}.score") >= LEAST_LANGUAGE_SCORE).drop(verdict))
 
@@ -72,11 +78,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``, each one's result written to the shared folder."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Applies the stages to ``documents``, each one's result written to the shared folder.
+
+    Stages that an earlier run has completed in ``folder`` are taken from there.
+    """
     docs = read_table(spark, data_dir, "documents")
-    folder = new_run_dir(spark, "corpus")
+    results = BatchFolders(folder or new_run_dir(spark, "corpus"), "stage")
     for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{n}")
-        docs = spark.read.parquet(f"{folder}/{n}")
+        if results.committed(spark, n) is None:
+            stage(spark, docs, data_dir).write.parquet(results.new_attempt(n))
+        docs = spark.read.parquet(results.committed(spark, n))
     return docs
