@@ -51,7 +51,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+# State in local RocksDB files with a log of changes, for state that may outgrow memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None,
+                      state_on_disk: bool = False) -> SparkSession:
     """A child session for streaming queries, with its own state partition count.
 
     A stateful stream keeps as many state partitions as
@@ -60,6 +69,7 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     session shares the SparkContext, copies the caller's settings, and sets
     that number to ``state_partitions`` -- by default the cluster's cores,
     capped by the caller's setting -- without changing the caller's session.
+    ``state_on_disk`` keeps the streams' state in files instead of memory.
     """
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -69,4 +79,6 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         state_partitions = max(1, min(spark.sparkContext.defaultParallelism, configured))
     child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    for key, value in STATE_ON_DISK.items() if state_on_disk else ():
+        child.conf.set(key, value)
     return child

@@ -45,10 +45,10 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, label: str, folder: str | None = None,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, state_on_disk: bool = False):
         self.resumable = folder is not None
         self.folder = folder or new_run_dir(spark, label)
-        self.session = streaming_session(spark, state_partitions)
+        self.session = streaming_session(spark, state_partitions, state_on_disk)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
@@ -85,10 +85,13 @@ def start_sum_stage(spark: SparkSession, store: TopicStore, run: Run, size: str,
 
     ``drop_resent`` counts a message whose topic, partition and value repeat
     an earlier one (within ``lateness``) only once: a Kafka sink delivers at
-    least once, so a retried stage-1 batch can send a result again.
+    least once, so a retried stage-1 batch can send a result again.  The state
+    knows each message by a digest, whatever its size.
     """
     records = store.read_stream(spark, [in_topic])
-    identity = ("topic", "partition", "value") if drop_resent else ()
+    identity = ("topic", "partition", "digest") if drop_resent else ()
+    if drop_resent:
+        records = records.withColumn("digest", F.unhex(F.sha2("value", 256)))
     if by_window_end:
         counts = decoding.window_results(records, keep=identity).withColumn(
             "timestamp", utc_wall_clock_to_instant(F.col("window_end")))
@@ -151,7 +154,7 @@ def stream_popularity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sums_job(spark: SparkSession, data_dir: str, size: str, label: str,
               drop_resent: bool = False) -> DataFrame:
-    run = Run(spark, label)
+    run = Run(spark, label, state_on_disk=drop_resent)
     store = data_topics(data_dir, root=run.path("topics"), topics=[COUNTS_TOPIC])
     run_to_end(spark, [start_sum_stage(run.session, store, run, size,
                                        drop_resent=drop_resent)])

@@ -69,6 +69,6 @@ def serve(spark: SparkSession, store: TopicStore, preset: Preset, folder: str,
 
     Results that an at-least-once sink has sent twice are counted once.
     """
-    run = jobs.Run(spark, preset.name, folder=folder)
+    run = jobs.Run(spark, preset.name, folder=folder, state_on_disk=True)
     keep_running(spark, start_preset(run.session, store, run, preset, bounded=False,
                                      drop_resent=True, lateness=lateness, quarantine=quarantine))

@@ -41,7 +41,7 @@ def test_windows_close_in_time_and_a_restart_resumes(spark, tmp_path, drop_resen
     trips = str(tmp_path / "trips")
 
     def start():
-        run = jobs.Run(spark, "live", folder=str(tmp_path / "run"))
+        run = jobs.Run(spark, "live", folder=str(tmp_path / "run"), state_on_disk=drop_resent)
         store = FileTopics(dict.fromkeys(TRIP_TOPICS, trips), root=run.path("topics"))
         live = start_preset(run.session, store, run, PYTHON_PRESET, bounded=False,
                             drop_resent=drop_resent)
