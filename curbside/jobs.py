@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.plans import (balance, catalog, delays, forecast, ingest, quality, result_topics,
                             trip_counts)
-from curbside.streaming import archive, corrections, sql_stages
+from curbside.streaming import archive, backfill, corrections, sql_stages
 from curbside.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "stream-idle-close": streaming.idle_window_close_live,
     "stream-corrected-sums": corrections.live_sums_with_corrections,
     "archive": archive.archive_topics,
+    "archive-recount": backfill.hourly_sums_from_archive,
     "stream-late-drop": streaming.late_trip_drop_stream,
     "python-preset": streaming.run_py_preset,
     "sql-preset": sql_stages.run_sql_preset,

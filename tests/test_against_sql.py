@@ -6,7 +6,7 @@ import pytest
 
 from curbside.plans import (balance, catalog, ingest, ingest_sql, quality, result_topics,
                             trip_counts)
-from curbside.streaming import corrections, jobs
+from curbside.streaming import backfill, corrections, jobs
 from tests.conftest import rows_of, sql_rows
 
 CASES = [
@@ -56,6 +56,7 @@ STREAM_CASES = [
     (jobs.location_totals_upsert, result_topics.TOTALS_PER_LOCATION_SQL),
     (jobs.sql_top_location_view, result_topics.DECODED_WINDOW_SUMS_SQL),
     (corrections.live_sums_with_corrections, corrections.CORRECTED_SUMS_PER_HOUR_SQL),
+    (backfill.hourly_sums_from_archive, trip_counts.ROLLUP_10_TO_60_MINUTES_AT_WINDOW_END_SQL),
     (jobs.rolling_csv_sink_counts, trip_counts.TRIP_COUNTS_PER_10_MINUTES_SQL),
 ]
 
