@@ -11,11 +11,11 @@ window exceeds the budget only if its first new turn does with what must stand
 before it.  Training loss counts on assistant texts only, and on each of them
 once: repeated turns are masked.
 
-Only DataFrame functions run on the executors.  A conversation's running sums
-are taken in blocks of turns, then over blocks, so no task sorts a long
-conversation as a whole; one row holds its turns' sizes to choose the windows.  NULL texts are empty, and NULL roles are the empty
-role; rows with equal turn numbers follow each other by role and text, those
-without a number come last.
+Only DataFrame functions run on the executors.  Turns are sorted in blocks, so no
+task sorts a long conversation as a whole.  The windows are chosen from the turns' sizes
+alone, which one row holds for a conversation.  Texts move twice: to their block, and on to
+their windows.  NULL texts are empty, and NULL roles are the empty role; rows with equal
+turn numbers follow each other by role and text, those without a number come last.
 """
 
 from __future__ import annotations
@@ -58,33 +58,50 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.char_length(text) / 4) + 4
 
 
-def placed_turns(turns: DataFrame) -> DataFrame:
-    """Turns with their number and the tokens before them in the conversation."""
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    blocks = turns.groupBy("conv_id", "block").agg(
-        F.sum("tokens").alias("block_tokens"), F.count(F.lit(1)).alias("block_turns"))
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        F.col("conv_id").alias("c"), F.col("block").alias("b"),
-        F.coalesce(F.sum("block_tokens").over(earlier), F.lit(0)).alias("tokens_before"),
-        F.coalesce(F.sum("block_turns").over(earlier), F.lit(0)).alias("turns_before"))
-    within = Window.partitionBy("conv_id", "block").orderBy(*order)
-    return (turns.join(blocks, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
-            .withColumn("number", F.col("turns_before") + F.row_number().over(within) - 1)
-            .withColumn("begin", F.col("tokens_before") - F.col("tokens") + F.sum("tokens").over(
-                within.rowsBetween(Window.unboundedPreceding, 0)))
-            .select("conv_id", "number", "begin", "tokens", "role", "text"))
+def numbered_turns(conversations: DataFrame, tokens_column: str | None = None) -> DataFrame:
+    """Turns by conversation and block of turn numbers: ``conv, block, place, begin, tokens, role, text``.
+
+    ``place`` counts from 1 in the block, and ``begin`` is the tokens before the turn there.
+    ``conv`` wraps the id, so that a NULL one is equal to itself.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    tokens = estimated_tokens(text)
+    if tokens_column:
+        tokens = F.coalesce(F.col(tokens_column).cast("long"), tokens)
+    turns = conversations.select(
+        F.struct("conv_id").alias("conv"),
+        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 62)).alias("block"), "turn",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), text.alias("text"),
+        tokens.alias("tokens"))
+    within = Window.partitionBy("conv", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    before = F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    return turns.select("conv", "block", F.row_number().over(within).alias("place"),
+                        F.coalesce(before, F.lit(0)).alias("begin"), "tokens", "role", "text")
 
 
 def chosen_windows(turns: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
-    """The turns of each window: ``conv_id, window, number, is_new``."""
-    turn = F.struct("number", "begin", (F.col("begin") + F.col("tokens")).alias("end"),
-                    (F.col("role") == "system").alias("is_system"))
-    sizes = (turns.groupBy("conv_id", F.floor(F.col("number") / BLOCK_TURNS).alias("block"))
-             .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-             .groupBy("conv_id").agg(F.flatten(F.array_sort(F.collect_list("turns"))).alias("turns")))
-    first = F.col("turns")[0]
-    sizes = sizes.select("conv_id", "turns", F.when(first["is_system"], first["end"])
+    """The windows of each turn, by blocks: ``conv, block, places``.
+
+    ``places`` lists, for each turn of the block in order, the windows that hold it, and
+    whether it is new there.
+    """
+    blocks = turns.groupBy("conv", "block").agg(
+        F.array_sort(F.collect_list(F.struct("place", "begin", "tokens", (F.col("role") == "system")
+                                             .alias("is_system")))).alias("turns"),
+        F.sum("tokens").alias("block_tokens"))
+    earlier = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("block_tokens").over(earlier), F.lit(0)))
+    sizes = blocks.select("conv", "block", F.transform("turns", lambda t: F.struct(
+        (F.col("before") + t["begin"]).alias("begin"),
+        (F.col("before") + t["begin"] + t["tokens"]).alias("end"), t["is_system"].alias("is_system"),
+        F.col("block").alias("block"))).alias("turns")).groupBy("conv").agg(
+            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block", "turns"))),
+                                  lambda b: b["turns"])).alias("turns"))
+    sizes = sizes.select("conv", F.transform("turns", lambda t, n: F.struct(
+        n.cast("long").alias("number"), t["begin"].alias("begin"), t["end"].alias("end"),
+        t["is_system"].alias("is_system"), t["block"].alias("block"))).alias("turns"))
+    leading = F.col("turns")[0]
+    sizes = sizes.select("conv", "turns", F.when(leading["is_system"], leading["end"])
                          .otherwise(F.lit(0).cast("long")).alias("system"))
 
     def window(first: Column, since: Column) -> Column:
@@ -105,64 +122,61 @@ def chosen_windows(turns: DataFrame, window_tokens: int, history_tokens: int) ->
             F.concat(so_far["windows"], window(turn["number"], since["number"])), since["begin"], recent))
 
     said = F.filter("turns", lambda t: t["begin"] >= F.col("system"))
-    chosen = sizes.select("conv_id", F.size("turns").alias("n_turns"), F.aggregate(
+    chosen = sizes.select("conv", "turns", "system", F.aggregate(
         said, state(window(F.lit(0), F.lit(0)), F.col("system"), F.slice("turns", 1, 0)), with_turn,
         lambda done: done["windows"]).alias("windows"))
-    return (chosen.select("conv_id", F.posexplode(F.transform("windows", lambda w, n: F.struct(
-                w["first"], w["since"],
-                (F.coalesce(F.get("windows", n + 1)["first"], F.col("n_turns")) - 1).alias("last"))))
-                          .alias("window", "w"))
-            .select("conv_id", "window", "w.first", F.explode(F.sequence("w.since", "w.last")).alias("number"))
-            .select("conv_id", "window", "number", (F.col("number") >= F.col("first")).alias("is_new")))
+
+    def members(w: Column, n: Column) -> Column:
+        """A window's first new turn and all of its turns; later windows begin with the system turn."""
+        end = F.coalesce(F.get("windows", n + 1)["first"], F.size("turns"))
+        lead = F.slice("turns", F.lit(1), F.when((n > 0) & (F.col("system") > 0), 1).otherwise(0))
+        own = F.slice("turns", (w["since"] + 1).cast("int"), (end - w["since"]).cast("int"))
+        return F.struct(w["first"].alias("first"), F.concat(lead, own).alias("turns"))
+
+    return (chosen.select("conv", F.posexplode(F.transform("windows", members)).alias("window", "w"))
+            .select("conv", "window", "w.first", F.explode("w.turns").alias("t"))
+            .groupBy("conv", "t.block", "t.number").agg(F.collect_list(F.struct(
+                "window", (F.col("t.number") >= F.col("first")).alias("is_new"))).alias("windows"))
+            .groupBy("conv", "block").agg(
+                F.array_sort(F.collect_list(F.struct("number", "windows"))).alias("places")))
 
 
 def formatted_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
-                      history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+                      history_tokens: int = HISTORY_TOKENS, tokens_column: str | None = None) -> DataFrame:
     """One row per window: ``conv_id, window, formatted, repeated, targets, tokens``.
 
     ``repeated`` is the number of turns at the start that an earlier window had
     as its own; ``targets`` lists start and length, in code points, of the texts
-    under the loss.
+    under the loss.  ``tokens_column`` names a column with each turn's tokens, its marks
+    included; without it, or where it is NULL, they are estimated.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    turns = placed_turns(conversations.select(
-        "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text.alias("text"), estimated_tokens(text).alias("tokens"),
-        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 62)).alias("block")))
-    is_system = (F.col("number") == 0) & (F.col("role") == "system")
+    turns = numbered_turns(conversations, tokens_column)
+    chosen = chosen_windows(turns, window_tokens, history_tokens)
     head = F.concat(F.lit(START), escaped_role(F.col("role")), F.lit("\n"))
     body = escaped(F.col("text"))
-    written = turns.select(
-        "conv_id", "number", "tokens", is_system.alias("is_system"),
+    rows = turns.join(chosen, ["conv", "block"]).select(
+        "conv", "tokens", "role", "text", F.element_at("places", F.col("place"))["number"].alias("number"),
+        F.explode(F.element_at("places", F.col("place"))["windows"]).alias("in")).select(
+        "conv", "in.window", "number", "in.is_new", "tokens",
         F.concat(head, body, F.lit(END)).alias("piece"), F.char_length(head).alias("head_chars"),
         F.when(F.col("role") == "assistant", F.char_length(body)).alias("target_chars"))
-    chosen = chosen_windows(turns, window_tokens, history_tokens).withColumnsRenamed({"conv_id": "c", "number": "k"})
-    rows = written.join(chosen, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("number") == F.col("k")))
-    before = (Window.partitionBy("conv_id", "window").orderBy("number")
+    before = (Window.partitionBy("conv", "window").orderBy("number")
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("chars_before", F.coalesce(
         F.sum(F.char_length("piece")).over(before), F.lit(0)))
-    windows = rows.groupBy("conv_id", "window").agg(
+    windows = rows.groupBy("conv", "window").agg(
         F.array_sort(F.collect_list(F.struct(
             "number", "piece", (~F.col("is_new")).alias("repeated"),
             F.when(F.col("is_new") & F.col("target_chars").isNotNull(), F.struct(
                 (F.col("chars_before") + F.col("head_chars")).alias("start"),
                 F.col("target_chars").alias("length"))).alias("target")))).alias("turns"),
         F.sum("tokens").alias("tokens"))
-    system = written.where("is_system").select(
-        F.col("conv_id").alias("c"), F.col("piece").alias("system"), F.col("tokens").alias("extra"))
-    repeats = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("window") > 0)
-    shift = F.coalesce(F.char_length("system"), F.lit(0))
-    return windows.join(system, repeats, "left").select(
-        "conv_id", "window",
-        F.concat(F.coalesce("system", F.lit("")),
-                 F.array_join(F.transform("turns", lambda t: t["piece"]), "")).alias("formatted"),
-        (F.size(F.filter("turns", lambda t: t["repeated"]))
-         + F.col("system").isNotNull().cast("int")).alias("repeated"),
-        F.transform(F.filter(F.transform("turns", lambda t: t["target"]), lambda t: t.isNotNull()),
-                    lambda t: F.struct((t["start"] + shift).alias("start"), t["length"].alias("length"))
-                    ).alias("targets"),
-        (F.col("tokens") + F.coalesce("extra", F.lit(0))).alias("tokens"))
+    return windows.select(
+        "conv.conv_id", "window",
+        F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
+        F.size(F.filter("turns", lambda t: t["repeated"])).alias("repeated"),
+        F.filter(F.transform("turns", lambda t: t["target"]), lambda t: t.isNotNull()).alias("targets"),
+        "tokens")
 
 
 def read_turns(formatted: Column) -> Column:

@@ -150,6 +150,15 @@ def test_chat_windows_keep_the_question_and_the_budget(spark):
     assert new == {conv: len(own) for conv, own in sizes.items()}
 
 
+def test_chat_windows_count_given_tokens(spark):
+    """Made-up turns; the last one has no count of its own, and no conversation id is a conversation."""
+    rows = [(None, n, "user", "ka", 30 if n < 5 else None) for n in range(6)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, size int")
+    got = chat.formatted_windows(turns, window_tokens=90, history_tokens=0, tokens_column="size")
+    assert [(r.conv_id, r.repeated, r.tokens) for r in got.orderBy("window").collect()] == [
+        (None, 0, 90), (None, 1, 90), (None, 1, 35)]
+
+
 def test_entropy_levels_match_counting():
     text = np.frombuffer(re.sub("[aeiou]", "e", prose(4, 60)).encode(), np.uint8)
     size = rare_features.WINDOW
