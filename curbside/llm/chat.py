@@ -13,8 +13,8 @@ once: repeated turns are masked.
 
 Only DataFrame functions run on the executors.  Turns are sorted in blocks, so no
 task sorts a long conversation as a whole.  The windows are chosen from the turns' sizes
-alone, which one row holds for a conversation.  Texts move twice: to their block, and on to
-their windows.  NULL texts are empty, and NULL roles are the empty role; rows with equal
+alone, which one row holds for a conversation.  Texts move to be put in order, to meet
+their windows and to be joined there.  NULL texts are empty, and NULL roles are the empty role; rows with equal
 turn numbers follow each other by role and text, those without a number come last.
 """
 
