@@ -3,7 +3,8 @@
 Words are labelled from labelled documents: a word or stem is toxic evidence if
 it occurs in toxic documents far more often than chance allows.  The field learns
 from the sentences around such words how strongly each one speaks for a toxic
-span and how spans begin and end.  Forward and backward passes give every word
+span, how much such words on either side do, and how spans begin and end.  A word between two
+of them belongs to their span, so words that are no evidence themselves can be toxic too.  Forward and backward passes give every word
 its probability of being toxic, and the words above one half are the offending
 spans.  The document's score is learned from how many words are expected to be
 toxic and how densely they stand, since a stray one occurs in clean text too.
@@ -44,8 +45,8 @@ WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class Field:
-    """``evidence``: number of each telling word or stem; ``weights``: their log-odds of being
-    toxic, at 0 those of all other words; ``moves``: scores of going from state to state;
+    """``evidence``: number of each telling word or stem; ``weights``: log-odds of being toxic
+    by what ``word_runs`` makes of a word; ``moves``: scores of going from state to state;
     ``summary``: what a document's features and a constant add to its log-odds."""
 
     evidence: dict[str, int]
@@ -120,12 +121,18 @@ class Numbers(Remembered):
                                           default=0))
 
 
+def beside_evidence(numbers: np.ndarray) -> np.ndarray:
+    """Four times each word's number, plus 1 if evidence stands before it and 2 if after it."""
+    is_evidence = np.concatenate([[0], numbers > 0, [0]]).astype(np.int32)
+    return 4 * numbers + is_evidence[:-2] + 2 * is_evidence[2:]
+
+
 def word_runs(text: str, numbers: Numbers, filler: int = 0) -> np.ndarray:
-    """Evidence numbers of a text's words, in rows of equal length filled up with ``filler``."""
+    """A text's words as ``beside_evidence`` has them, in rows of equal length filled up with ``filler``."""
     words = WORD.findall(text)
     rows = -(-len(words) // RUN_WORDS)
     runs = np.full(rows * RUN_WORDS, filler, np.int32)
-    runs[:len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+    runs[:len(words)] = beside_evidence(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
     return runs.reshape(rows, RUN_WORDS)
 
 
@@ -221,33 +228,39 @@ def summary_features(words: np.ndarray) -> np.ndarray:
 def learned_field(texts: list[tuple[str, int]]) -> Field:
     """The field that best explains the word labels of ``(text, toxic)`` documents."""
     if len({toxic for _, toxic in texts}) < 2:
-        return Field({}, np.zeros(1), np.zeros((2, 2)), np.zeros(3))
+        return Field({}, np.zeros(4), np.zeros((2, 2)), np.zeros(3))
     evidence = {word: n for n, word in enumerate(toxic_evidence(texts), 1)}
     numbers = Numbers(evidence)
-    weights, moves = np.full(len(evidence) + 1, -2.0), np.zeros((2, 2))
+    own_weights, side_weights, moves = np.full(len(evidence) + 1, -2.0), np.zeros(4), np.zeros((2, 2))
     runs, labels = [np.zeros((1, RUN_WORDS), np.int32)], [np.zeros((1, RUN_WORDS), np.int64)]
     for text, toxic in texts:
         own = word_runs(text, numbers)
         own = own[own.any(axis=1)]
         runs.append(own)
-        labels.append((own > 0) * toxic)
+        labels.append((own >= 3) * toxic)       # evidence itself, or between two such words
     x, y = np.concatenate(runs), np.concatenate(labels)
     before = np.concatenate([np.zeros((len(y), 1), np.int64), y[:, :-1]], axis=1)
-    seen_words = np.bincount(x.ravel(), y.ravel(), len(weights))
+    seen_words = np.bincount(x.ravel(), y.ravel(), 4 * len(own_weights))
     seen_moves = np.bincount((before * 2 + y).ravel(), minlength=4).reshape(2, 2)
-    sums = [np.zeros_like(weights), np.zeros_like(moves)]
+    learned = (own_weights, side_weights, moves)
+    sums = [np.zeros_like(values) for values in learned]
     for _ in range(STEPS if evidence else 0):
+        weights = np.add.outer(own_weights, side_weights).ravel()
         forward, backward, scores = passes(x, weights, moves)
         both = forward * backward
         toxic = (both[:, :, 1] / both.sum(axis=2)).T
         previous = np.concatenate([np.broadcast_to([[[1.0, 0.0]]], (1, len(x), 2)), forward[:-1]])
         pairs = (previous[:, :, :, None] * np.exp(moves) * (scores * backward)[:, :, None, :])
         pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        gradients = (seen_words - np.bincount(x.ravel(), toxic.ravel(), len(weights)) - 0.01 * weights,
-                     seen_moves - pairs.sum(axis=(0, 1)) - 0.01 * moves)
-        for values, gradient, total in zip((weights, moves), gradients, sums, strict=True):
+        missing = (seen_words - np.bincount(x.ravel(), toxic.ravel(), len(weights))).reshape(-1, 4)
+        # Without neighbours that are evidence, a word's own weight says all.
+        gradients = (missing.sum(axis=1), missing.sum(axis=0) * [0, 1, 1, 1],
+                     seen_moves - pairs.sum(axis=(0, 1)))
+        for values, gradient, total in zip(learned, gradients, sums, strict=True):
+            gradient = gradient - 0.01 * values
             total += gradient**2
             values += gradient / np.sqrt(total + 1e-9)
+    weights = np.add.outer(own_weights, side_weights).ravel()
     return Field(evidence, weights, moves, summary_weights(
         np.array([summary_features(w) for w in word_marginals([t for t, _ in texts], numbers,
                                                               weights, moves)]),

@@ -85,17 +85,36 @@ def test_marginals_match_enumeration():
 def test_probabilities_do_not_depend_on_where_a_run_ends():
     """One pass over each whole text, however it lies in the runs, gives the same."""
     import numpy as np
-    weights, moves = np.array([-1.0, 2.0, 0.5]), np.array([[1.5, -2.0], [-1.0, 2.5]])
+    weights = np.add.outer([-1.0, 2.0, 0.5], [0.0, 0.7, 0.4, 1.3]).ravel()
+    moves = np.array([[1.5, -2.0], [-1.0, 2.5]])
     numbers = toxicity.Numbers({"bad": 1, "worse": 2})
     rng = np.random.default_rng(3)
     said = np.array(["ka", "bad", "worse"])
     texts = [" ".join(said[rng.choice(3, n, p=[0.8, 0.1, 0.1])]) for n in (0, 1, 63, 64, 65, 130, 700, 5)]
     got = toxicity.word_marginals(texts, numbers, weights, moves)
     for text, words in zip(texts, got, strict=True):
-        whole = np.array([[numbers[w] for w in text.split()]], np.int32).reshape(1, -1)
+        own = [0, *(numbers[w] for w in text.split()), 0]
+        whole = np.array([[4 * n + (before > 0) + 2 * (after > 0)
+                           for before, n, after in zip(own, own[1:], own[2:], strict=False)]], np.int32)
         assert np.allclose(words, toxicity.marginals(whole, weights, moves)[0])
 
 
+def test_neighbours_decide_on_a_word():
+    """A made-up word that is clean alone is toxic between two toxic ones, also in new texts."""
+    bad, plain = ["zorgle", "quivvex"], prose(11, 4_000).split()
+    texts = []
+    for n in range(60):
+        own = plain[n * 60:n * 60 + 60]
+        texts.append((" ".join(own), 0))
+        texts.append((" ".join([*own[:30], bad[0], own[n % 30], bad[1], *own[30:]]), 1))
+    field = toxicity.learned_field(texts)
+    assert set(field.evidence) == set(bad)
+    text = f"ka lo zorgle mitur quivvex ven mitur {' '.join(plain[-40:])}"
+    (score, spans), (clean, none) = toxicity.tagged([text, "ka mitur ven"], field)
+    assert [text[a:b] for a, b in spans] == ["zorgle", "mitur", "quivvex"]
+    assert score > 0.7 > clean and not none
+
+
 def test_numerals_and_fractions_are_no_letters():
     classifier = language_id.Classifier({"xa": prose(1, 300).encode(), "xb": prose(2, 300, "xb").encode()})
     for text in ("\u00bd \u00b2 \u2460 \u2167", "12 _ 3", "\u0663"):
