@@ -88,7 +88,7 @@ def _part(column: str, start: int, bits: int) -> Column:
 def _pairs(keyed: DataFrame, keys: list[str], max_bits: int) -> DataFrame:
     other = keyed.withColumnRenamed("print", "other")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits
-    return (keyed.join(other, keys).where((F.col("print") < F.col("other")) & near)
+    return (keyed.join(other.hint("merge"), keys).where((F.col("print") < F.col("other")) & near)
             .select("print", "other"))
 
 
@@ -104,7 +104,8 @@ def near_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     variants = (prints.repartition(tasks, "print").select("print", F.explode(halves).alias("v"))
                 .select("print", "v.*"))
     sharing = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    shared = saved(variants.join(sharing, key))
+    # Spark takes exploded rows to be as few as before, and would send them all through the driver.
+    shared = saved(variants.join(sharing.hint("merge"), key))
     few = _pairs(shared.where(F.col("sharing") <= crowded).drop("sharing"), key, MAX_BITS)
     # The fingerprints of a crowded variant agree in one half but for a bit; the
     # other half's quarters differ in at most one bit in one of them.

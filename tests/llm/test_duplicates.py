@@ -60,6 +60,18 @@ def test_no_link_is_lost(spark, crowded):
     assert {tuple(r) for r in simhash.near_pairs(rows, crowded).collect()} == want
 
 
+def test_fingerprint_variants_never_pass_through_the_driver(spark, monkeypatch, capsys):
+    """There are 64 of each fingerprint, so even those of a small table are many."""
+    def explained(df):
+        df.explain()
+        return df.checkpoint()
+
+    monkeypatch.setattr(simhash, "saved", explained)
+    simhash.near_pairs(spark.range(100).select(F.col("id").alias("print"))).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_components_of_a_long_chain(spark):
     links = [(n, n + 1) for n in range(60)] + [(100, 103), (103, 101)]
     got = dict(simhash.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
