@@ -30,6 +30,11 @@ LINE_SCHEMA = f"load BIGINT, file STRING, {TRIP_SCHEMA}, {QUARANTINE_SCHEMA}"
 FILE_KEY = ["load", "feed", "file"]
 
 
+def _number(folder: str) -> int:
+    """The number of the load in a folder."""
+    return int(folder.rsplit("/", 1)[1].split("-")[0])
+
+
 class TripHistory:
     """The table in a folder; one process at a time may load into it."""
 
@@ -44,10 +49,13 @@ class TripHistory:
     def load(self, spark: SparkSession, feed: str, path: str) -> None:
         """Take in the files of one feed that lie in a folder."""
         loads = self._loads(spark)
-        number = 1 + max((int(name.rsplit("/", 1)[1].split("-")[0]) for name in loads), default=0)
+        number = 1 + max(map(_number, loads), default=0)
         folder = f"{self.folder}/{number:012d}-{uuid.uuid4().hex}"
         lines = cleaning.convert(read_csv(spark, path, CSV_SCHEMAS[feed], "file"), feed, keep=("file",))
-        named = lines.withColumns({"feed": F.lit(feed), "load": F.lit(number).cast("long")})
+        # Only quarantined lines need their texts.
+        texts = {name: F.when(F.col("failed_field").isNotNull(), F.col(name))
+                 for name in ("location_text", "pickup_text")}
+        named = lines.withColumns({"feed": F.lit(feed), "load": F.lit(number).cast("long"), **texts})
         absent = {name: F.lit(None).cast(kind) for name, kind in (f.split() for f in LINE_SCHEMA.split(", "))
                   if name not in named.columns}
         names = [f.split()[0] for f in LINE_SCHEMA.split(", ")]
@@ -64,7 +72,10 @@ class TripHistory:
             return spark.createDataFrame([], LINE_SCHEMA)
         files = spark.read.schema("load BIGINT, feed STRING, file STRING").parquet(*[f"{f}/files" for f in loads])
         last = files.groupBy("feed", "file").agg(F.max("load").alias("load"))
-        lines = spark.read.schema(LINE_SCHEMA).parquet(*[f"{f}/lines" for f in loads])
+        # Loads whose files have all been delivered again are not read.
+        needed = {row["load"] for row in last.select("load").distinct().collect()}
+        lines = spark.read.schema(LINE_SCHEMA).parquet(
+            *[f"{f}/lines" for f in loads if _number(f) in needed or f == loads[-1]])
         return lines.join(last, FILE_KEY, "left_semi")
 
     def trips(self, spark: SparkSession) -> DataFrame:

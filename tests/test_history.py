@@ -40,3 +40,14 @@ def test_last_delivery_counts(spark, tmp_path):
     (tmp_path / "table" / sorted(p.name for p in (tmp_path / "table").iterdir())[-1] / "files" / "_SUCCESS").unlink()
     (tmp_path / "table" / sorted(p.name for p in (tmp_path / "table").iterdir())[-2] / "files" / "_SUCCESS").unlink()
     assert found(spark, table) == [(1, 1), (2, 2), (3, 3), (9, 9)]
+
+
+def test_replaced_loads_are_not_read(spark, tmp_path):
+    table = TripHistory(str(tmp_path / "table"))
+    for n in (1, 2, 3):
+        table.load(spark, "fhv", deliver(tmp_path / str(n), a=[f"{n}@01", "x@02"]))
+    assert {path.split("/table/")[1].split("-")[0] for path in table.trips(spark).inputFiles()
+            if "/lines/" in path} == {f"{3:012d}"}
+    assert found(spark, table) == [(3, 1)]
+    assert [(r.location_text, r.pickup_text) for r in table.quarantine(spark).collect()] == [
+        ("x", "2019-01-05 10:02:00")]
