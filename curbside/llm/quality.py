@@ -13,7 +13,6 @@ NULL and empty texts have no feature and get the score of the bias alone.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,17 +30,17 @@ EPOCHS = 5
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-@lru_cache(maxsize=200_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1
+def _word_hashes(words: list[str]) -> np.ndarray:
+    """A 63-bit hash of each word; hashing is about as fast as looking words up, and remembers none."""
+    return (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64) >> 1).view(np.int64)
 
 
-REPEAT = _word_hash("\0repeat")
+REPEAT = _word_hashes(["\0repeat"])[0]
 
 
 def slots_of(text: str) -> tuple[np.ndarray, float]:
     """Slots of a text's words and word pairs, repeats included, and the weight of each."""
-    words = np.fromiter(map(_word_hash, TOKEN.findall(text.lower())), np.int64)
+    words = _word_hashes(TOKEN.findall(text.lower()))
     if not len(words):
         return words, 0.0
     words[1:][words[1:] == words[:-1]] = REPEAT
