@@ -43,8 +43,13 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
     The parser stops after the first value.  Inside brackets, whatever follows
     it makes the text something other than an array of one.
+    Nothing can follow an object whose first closing brace ends the text, as in
+    most messages, so those are not parsed again.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
+    in_brackets = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
+    ends_at_first_brace = (F.octet_length(F.substring_index(text, "}", 1))
+                           == F.octet_length(text) - F.lit(1))
+    alone = F.when(ends_at_first_brace, F.lit(True)).otherwise(in_brackets)
     return (F.when(parsed.isNull(), F.lit(False))
             .when(parsed.getField(CORRUPT).isNull(), alone)
             .otherwise(F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull() & alone))

@@ -27,6 +27,9 @@ VALUES = [
     ('', False, None, None),
     (None, False, None, None),
     ('{"pickup_location_id": 1.0}', True, None, "bad_location"),
+    ('{"pickup_location_id": 13, "x": {"y": "}"}}', True, 13, "ok"),
+    ('{"pickup_location_id": 14} ', True, 14, "ok"),
+    ('{"pickup_location_id": 15} x}', False, None, "not_object"),
 ]
 
 
